@@ -27,6 +27,7 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.localShuffleReader.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
 }
 
@@ -60,3 +61,13 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     """A fresh, unique folder under the shared checkpoint folder."""
     base = ensure_checkpoint_dir(spark)
     return os.path.join(base, f"{label}-{uuid.uuid4().hex[:12]}")
+
+
+def stable_path(spark: SparkSession, label: str, source: str) -> str:
+    """A folder under the shared checkpoint folder that is the same on every
+    run over the same ``source``, for jobs whose reruns must replace their
+    earlier output rather than add to it."""
+    import hashlib
+    base = ensure_checkpoint_dir(spark)
+    tag = hashlib.sha1(source.encode("utf-8")).hexdigest()[:12]
+    return os.path.join(base, label, tag)
