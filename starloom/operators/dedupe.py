@@ -1,9 +1,11 @@
 """Keep one row per key, re-key duplicates and number rows in a total order.
 
-All three are written to survive a key that holds a large share of the rows:
-the choice of the surviving row is an aggregate (partially combined on the
-map side before the shuffle), and the survivor is joined back on a unique row
-id, so no task ever has to hold all rows of one key.
+All of these are written to survive a key that holds a large share of the
+rows: the choice of the surviving row is an aggregate (partially combined on
+the map side before the shuffle), exact copies are collapsed to one row with
+a count before anything is joined, and no step depends on the physical
+order or position of rows, so recomputing a lost partition gives the same
+result.
 """
 
 from __future__ import annotations
@@ -14,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-ROW_ID = "_row_id"
+COPIES = "_copies"
 
 
 def _sortable(df: DataFrame, name: str, ascending: bool) -> Column:
@@ -32,30 +34,19 @@ def _sortable(df: DataFrame, name: str, ascending: bool) -> Column:
     raise TypeError(f"descending order on {dtype} is not supported for {name}")
 
 
-def with_row_id(df: DataFrame) -> DataFrame:
-    """Attach a unique, deterministic row id (partition index and position)."""
-    return df.withColumn(ROW_ID, F.monotonically_increasing_id())
-
-
-def winner_flags(df: DataFrame, keys: Sequence[str], order: Sequence[tuple[str, bool]]) -> DataFrame:
-    """Flag exactly one row per key: the first in ``order``, ties by row id.
+def first_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[tuple[str, bool]]) -> DataFrame:
+    """One row per key: the first row in ``order`` (a list of ``(column, ascending)``).
 
-    ``order`` is a list of ``(column, ascending)``.  NULLs sort first.  The
-    result has every input row plus a boolean ``_first`` column.
+    The survivor is the minimum of a struct of the order columns followed by
+    the other columns, so rows that tie on ``order`` are decided by their
+    remaining values and the result is fully determined.  NULLs sort first.
     """
-    tagged = with_row_id(df)
-    ranking = F.struct(*[_sortable(tagged, c, asc).alias(f"_o{i}") for i, (c, asc) in enumerate(order)],
-                       F.col(ROW_ID).alias("_rid"))
-    firsts = (tagged.groupBy(*keys).agg(F.min(ranking).alias("_w"))
-              .select(F.col("_w._rid").alias(ROW_ID), F.lit(True).alias("_first")))
-    return (tagged.join(firsts, ROW_ID, "left")
-            .withColumn("_first", F.coalesce(F.col("_first"), F.lit(False))))
-
-
-def first_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[tuple[str, bool]]) -> DataFrame:
-    """One row per key: the first row in ``order`` (ties: any one of them)."""
-    cols = df.columns
-    return winner_flags(df, keys, order).filter("_first").select(*cols)
+    others = [c for c in df.columns if c not in keys]
+    ranking = F.struct(*[_sortable(df, c, asc).alias(f"_o{i}") for i, (c, asc) in enumerate(order)],
+                       *[F.col(c) for c in others])
+    return (df.groupBy(*keys).agg(F.min(ranking).alias("_w"))
+            .select(*keys, *[F.col(f"_w.{c}").alias(c) for c in others])
+            .select(*df.columns))
 
 
 def max_value(df: DataFrame, col: str):
@@ -63,27 +54,67 @@ def max_value(df: DataFrame, col: str):
     return df.agg(F.max(col)).first()[0]
 
 
+def split_first_and_rest(df: DataFrame, key: str, order: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """Rows of each key split into the first (by ``order``, ascending) and the rest.
+
+    Rows are collapsed to distinct rows with their number of copies, and the
+    first ``order`` value of each key is an aggregate over those; a distinct
+    row equal to it on ``order`` keeps one copy, every other copy is "rest".
+    Returns ``(first, rest)``: ``first`` has one row per key, ``rest`` has
+    the other rows as distinct rows with a ``_copies`` count.  Rows that tie
+    on ``key`` and ``order`` must be identical.
+    """
+    cols = df.columns
+    distinct = df.groupBy(*cols).agg(F.count(F.lit(1)).alias(COPIES))
+    winners = (distinct.groupBy(key)
+               .agg(F.min(F.struct(*[F.col(c) for c in order])).alias("_w"))
+               .select(key, *[F.col(f"_w.{c}").alias(f"_w_{c}") for c in order]))
+    tagged = distinct.join(winners, key)
+    is_first = None
+    for c in order:
+        cond = F.col(c).eqNullSafe(F.col(f"_w_{c}"))
+        is_first = cond if is_first is None else is_first & cond
+    tagged = tagged.withColumn("_first", is_first).drop(*[f"_w_{c}" for c in order])
+    first = tagged.where("_first").select(*cols)
+    rest = (tagged.select(*cols, (F.col(COPIES) - F.when(F.col("_first"), 1).otherwise(0)).alias(COPIES))
+            .where(F.col(COPIES) > 0))
+    return first, rest
+
+
+def expand_copies(df: DataFrame, index: str | None = None) -> DataFrame:
+    """Turn distinct rows with a ``_copies`` count back into that many rows.
+
+    With ``index`` the copies are numbered 1..n in that column, which lets a
+    sort split many identical rows over several tasks.
+    """
+    out = df.withColumn("_i", F.explode(F.sequence(F.lit(1), F.col(COPIES).cast("int")))).drop(COPIES)
+    return out.withColumnRenamed("_i", index) if index else out.drop("_i")
+
+
 def rekey_duplicates(df: DataFrame, key: str, order: Sequence[tuple[str, bool]],
                      unique: bool = False, max_key=None) -> DataFrame:
     """Give every row but the first of each key a new key above the maximum.
 
-    The first row of a key (by ``order``) keeps it.  With ``unique=False`` all
-    other rows share the single key ``max + 1``; with ``unique=True`` they get
-    ``max + 1, max + 2, ...`` in the order of (key, order columns).
+    The first row of a key (by ``order``, all ascending) keeps it.  With
+    ``unique=False`` all other rows share the single key ``max + 1``; with
+    ``unique=True`` they get ``max + 1, max + 2, ...`` in the order of
+    (key, order columns).
     """
+    if any(not asc for _, asc in order):
+        raise ValueError("rekey_duplicates orders ascending only")
     cols = df.columns
     top = max_key if max_key is not None else max_value(df, key)
     if top is None:
         return df
-    flagged = winner_flags(df, [key], order)
-    keep = flagged.filter("_first").select(*cols)
-    rest = flagged.filter(~F.col("_first"))
+    names = [c for c, _ in order]
+    first, rest = split_first_and_rest(df, key, names)
+    key_type = df.schema[key].dataType
     if not unique:
-        moved = rest.withColumn(key, F.lit(top + 1).cast(df.schema[key].dataType)).select(*cols)
-        return keep.unionByName(moved)
-    numbered = sequence_by(rest, [(key, True), *order, (ROW_ID, True)], "_seq")
-    moved = numbered.withColumn(key, (F.lit(top) + F.col("_seq")).cast(df.schema[key].dataType)).select(*cols)
-    return keep.unionByName(moved)
+        moved = expand_copies(rest).withColumn(key, F.lit(top + 1).cast(key_type)).select(*cols)
+        return first.unionByName(moved)
+    numbered = sequence_by(expand_copies(rest, "_copy"), [(key, True), *order, ("_copy", True)], "_seq")
+    moved = numbered.withColumn(key, (F.lit(top) + F.col("_seq")).cast(key_type)).select(*cols)
+    return first.unionByName(moved)
 
 
 def sequence_by(df: DataFrame, order: Sequence[tuple[str, bool]], name: str = "seq") -> DataFrame:

@@ -1 +1,242 @@
-"""Incremental maintenance of warehouse tables (filled in below)."""
+"""Incremental maintenance: merging order batches into the sales fact, daily
+order totals, and upserting customer records.
+
+Every store here keeps the raw batches it has seen in a log (one folder per
+batch, replaced if the batch is applied again) and its output as versioned
+partitions (see :mod:`starloom.operators.versioned`).  A batch rewrites only
+the partitions it can change, recomputed exactly from the log, so after any
+sequence of batches the output equals a full rebuild over everything seen,
+and applying a batch twice changes nothing.
+
+Sales fact, by month of order date.  A month's fact rows depend only on the
+cleaned orders dated in that month, and cleaning an order row depends on
+the other rows with its order id (which one keeps the id) and on the
+largest order id M seen (the shared new id M + 1 of the others).  A batch
+therefore changes: the months of its own rows; the months of earlier rows
+sharing an order id with it; and, only if order lines exist for the old or
+new shared id M + 1, the months of every re-keyed row.
+"""
+
+from __future__ import annotations
+
+import os
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from starloom.functions.formats import year_month_key
+from starloom.operators.dedupe import first_per_key
+from starloom.operators.versioned import BATCH, append_log, read_current, read_log, write_batch
+from starloom.plans import sales as S
+from starloom.session import stable_path
+from starloom.sources import SCHEMAS, read_table
+
+ORDER_SCHEMA = SCHEMAS["order_headers"]
+MONTH = "order_time_id"
+
+
+def _conform(batch: DataFrame) -> DataFrame:
+    """A batch of order headers in the declared column order and types."""
+    return batch.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in ORDER_SCHEMA.fields])
+
+
+class SalesFactStore:
+    """The sales fact kept current as batches of order headers arrive.
+
+    ``lines``, ``customers`` (cleaned), ``nation`` and ``promotions`` are
+    the static inputs of the fact; ``path`` holds the order log and the fact.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, lines: DataFrame, customers: DataFrame,
+                 nation: DataFrame, promotions: DataFrame):
+        self.spark = spark
+        self.log_path = os.path.join(path, "order_log")
+        self.fact_path = os.path.join(path, "sales_fact")
+        self.lines, self.customers, self.nation, self.promotions = lines, customers, nation, promotions
+
+    def current(self) -> DataFrame:
+        """The fact as of the last applied batch."""
+        fact = read_current(self.spark, self.fact_path, [MONTH])
+        if fact is None:
+            empty = self.spark.createDataFrame([], ORDER_SCHEMA)
+            return S.sales_order_fact(empty, self.lines, self.customers, self.nation, self.promotions)
+        return fact.select(*S.SALES_FACT_KEYS, "total_sales")
+
+    def _lines_exist(self, ids) -> bool:
+        return bool(ids) and not self.lines.where(F.col("order_id").isin(*ids)).isEmpty()
+
+    def changed_months(self, log: DataFrame, batch_id: int) -> DataFrame:
+        """Months whose fact rows the batch can change (see the module text)."""
+        batch = log.where(F.col(BATCH) == batch_id)
+        before = log.where(F.col(BATCH) != batch_id)
+        m_before = before.agg(F.max("order_id")).first()[0]
+        m_after = log.agg(F.max("order_id")).first()[0]
+        ids = batch.select("order_id").distinct()
+        months = (log.join(ids, "order_id", "left_semi").select(year_month_key("order_date").alias(MONTH))
+                  .unionByName(batch.select(year_month_key("order_date").alias(MONTH))))
+        shared_ids = [m + 1 for m in (m_before, m_after) if m is not None]
+        if m_before != m_after and self._lines_exist(shared_ids):
+            repeated = log.groupBy("order_id").agg(F.count(F.lit(1)).alias("_n")).where("_n > 1")
+            months = months.unionByName(log.join(repeated.select("order_id"), "order_id", "left_semi")
+                                        .select(year_month_key("order_date").alias(MONTH)))
+        return months.where(F.col(MONTH).isNotNull()).distinct()
+
+    def rebuild_months(self, log: DataFrame, months: DataFrame) -> DataFrame:
+        """Exact fact rows of ``months`` from everything logged.
+
+        The month list is bounded by the calendar, so it is broadcast.  Only
+        the order ids dated in those months are cleaned, with every version
+        of each id and the global largest id.
+        """
+        orders = log.drop(BATCH)
+        top = orders.agg(F.max("order_id")).first()[0]
+        wanted = F.broadcast(months)
+        in_months = orders.withColumn(MONTH, year_month_key("order_date")).join(wanted, MONTH, "left_semi")
+        versions = orders.join(in_months.select("order_id").distinct(), "order_id", "left_semi")
+        cleaned = (S.clean_order_headers(versions, max_order_id=top)
+                   .withColumn(MONTH, year_month_key("order_date"))
+                   .join(wanted, MONTH, "left_semi").drop(MONTH))
+        return S.sales_order_fact(cleaned, self.lines, self.customers, self.nation, self.promotions)
+
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        """Merge one batch of order headers; the same batch again changes nothing."""
+        append_log(_conform(batch), self.log_path, batch_id)
+        log = read_log(self.spark, self.log_path, ORDER_SCHEMA)
+        months = self.changed_months(log, batch_id)
+        months = months.checkpoint(eager=True)
+        write_batch(self.rebuild_months(log, months), months, self.fact_path, batch_id)
+
+
+def sales_store(spark: SparkSession, root: str, path: str) -> SalesFactStore:
+    """A sales fact store over the static sources of ``root``."""
+    return SalesFactStore(spark, path, read_table(spark, root, "order_lines"),
+                          S.clean_customer_accounts(read_table(spark, root, "customer_accounts")),
+                          read_table(spark, root, "nation"), read_table(spark, root, "promotions"))
+
+
+MERGE_CUTOFF = "2023-01-01 00:00:00"
+
+
+def incremental_sales_fact_merge(spark: SparkSession, root: str, cutoff: str = MERGE_CUTOFF) -> DataFrame:
+    """Build the fact from orders entered before ``cutoff``, then merge the rest.
+
+    The existing fact is read back after the first batch, the second batch
+    rewrites only the months it changes, and the merged fact is returned.
+    """
+    store = sales_store(spark, root, stable_path(spark, "sales_fact_merge", f"{root}|{cutoff}"))
+    orders = read_table(spark, root, "order_headers")
+    cut = F.lit(cutoff).cast("timestamp_ntz")
+    store.apply(orders.where(F.col("entered_at") < cut), 0)
+    store.current()
+    store.apply(orders.where(F.col("entered_at") >= cut), 1)
+    return store.current()
+
+
+# ---------------------------------------------------------------- daily order totals
+
+DAY = "order_date"
+
+
+class DailyTotalsStore:
+    """Daily order counts and totals, each order counted in its latest version."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.log_path = os.path.join(path, "order_log")
+        self.totals_path = os.path.join(path, "daily_totals")
+
+    def current(self) -> DataFrame:
+        totals = read_current(self.spark, self.totals_path, [DAY])
+        if totals is None:
+            return daily_totals(self.spark.createDataFrame([], ORDER_SCHEMA))
+        return totals.select(DAY, "orders", "total_sales", "late_orders")
+
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        """Merge one batch: recompute the days it touches, old versions' days included."""
+        append_log(_conform(batch), self.log_path, batch_id)
+        log = read_log(self.spark, self.log_path, ORDER_SCHEMA)
+        ids = log.where(F.col(BATCH) == batch_id).select("order_id").distinct()
+        days = (log.join(ids, "order_id", "left_semi").select(DAY)
+                .where(F.col(DAY).isNotNull()).distinct().checkpoint(eager=True))
+        orders = log.drop(BATCH)
+        in_days = orders.join(F.broadcast(days), DAY, "left_semi").select("order_id").distinct()
+        latest = latest_versions(orders.join(in_days, "order_id", "left_semi"))
+        rows = daily_totals(latest.join(F.broadcast(days), DAY, "left_semi"))
+        write_batch(rows, days, self.totals_path, batch_id)
+
+
+def latest_versions(orders: DataFrame) -> DataFrame:
+    """Each order id once, in its row with the latest ``entered_at``."""
+    return first_per_key(orders, ["order_id"], [("entered_at", False)])
+
+
+def daily_totals(latest: DataFrame) -> DataFrame:
+    """Orders, total price and late orders per order date."""
+    day_start = F.col(DAY).cast("timestamp_ntz")
+    late = F.col("entered_at") >= day_start + F.expr("INTERVAL 2 DAYS")
+    return (latest.groupBy(DAY)
+            .agg(F.count(F.lit(1)).alias("orders"),
+                 F.sum("total_price").cast("decimal(22,2)").alias("total_sales"),
+                 F.count_if(late).alias("late_orders")))
+
+
+# ---------------------------------------------------------------- customer upserts
+
+CUSTOMER_SCHEMA = SCHEMAS["customer_accounts"]
+BUCKETS = 64
+BUCKET = "_bucket"
+
+
+class CustomerTable:
+    """The cleaned customer table, maintained by upserts keyed on customer_id.
+
+    Rows are spread over ``buckets`` hash buckets of the key; an upsert
+    rewrites only the buckets its keys fall into, as a new version.  A
+    record replaces the stored one when its ``updated_at`` is later; a new
+    key is inserted.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, buckets: int = BUCKETS):
+        self.spark = spark
+        self.path = path
+        self.buckets = buckets
+
+    def _bucket(self):
+        return F.pmod(F.xxhash64("customer_id"), F.lit(self.buckets)).cast("int")
+
+    def current(self) -> DataFrame:
+        table = read_current(self.spark, self.path, [BUCKET])
+        if table is None:
+            return self.spark.createDataFrame([], CUSTOMER_SCHEMA)
+        return table.select(*CUSTOMER_SCHEMA.fieldNames())
+
+    def upsert(self, batch: DataFrame, batch_id: int) -> None:
+        """Merge ``batch`` by customer_id; the same batch again changes nothing."""
+        batch = batch.select([F.col(f.name).cast(f.dataType) for f in CUSTOMER_SCHEMA.fields])
+        batch = batch.withColumn(BUCKET, self._bucket()).checkpoint(eager=True)
+        touched = batch.select(BUCKET).distinct()
+        stored = self.current().withColumn(BUCKET, self._bucket()).join(F.broadcast(touched), BUCKET, "left_semi")
+        merged = upsert_latest(stored, batch).checkpoint(eager=True)
+        write_batch(merged, touched, self.path, batch_id)
+
+
+def upsert_latest(stored: DataFrame, updates: DataFrame) -> DataFrame:
+    """Stored records merged with updates: per customer_id the latest record wins.
+
+    Keeping the latest record per key is associative and commutative, so
+    merging many batches in day order gives the same table as merging them
+    one by one; equal records (same key and time) are identical copies.
+    """
+    return first_per_key(stored.unionByName(updates), ["customer_id"], [("updated_at", False)])
+
+
+def customer_accounts_upsert(spark: SparkSession, root: str) -> DataFrame:
+    """The customer table after merging the day batches of customer_accounts.
+
+    The day batches are merged in one pass: each key's records are folded in
+    day order by "later record wins", which keeps the latest record of the
+    key, so the single pass equals merging the batches one after another.
+    """
+    table = CustomerTable(spark, stable_path(spark, "customer_table", root))
+    table.upsert(read_table(spark, root, "customer_accounts"), 0)
+    return table.current()

@@ -340,6 +340,7 @@ SALES_REFERENCE_SQL = {
     "report_cumulative_city_salary": REPORT_CUMULATIVE_CITY_SALARY_SQL,
     "report_moving_product_sales": REPORT_MOVING_PRODUCT_SALES_SQL,
     "reconcile_sales_fact": RECONCILE_SALES_FACT_SQL,
+    "rekey_duplicate_orders_unique": REKEY_DUPLICATE_ORDERS_UNIQUE_SQL,
     "staff_management_chain": STAFF_MANAGEMENT_CHAIN_SQL,
     "customer_accounts_upsert": CUSTOMER_ACCOUNTS_UPSERT_SQL,
     "incremental_sales_fact_merge": INCREMENTAL_SALES_FACT_MERGE_SQL,

@@ -71,3 +71,21 @@ def stable_path(spark: SparkSession, label: str, source: str) -> str:
     base = ensure_checkpoint_dir(spark)
     tag = hashlib.sha1(source.encode("utf-8")).hexdigest()[:12]
     return os.path.join(base, label, tag)
+
+
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists on the cluster's file system (local, HDFS or object store)."""
+    fs, hpath = _fs(spark, path)
+    return bool(fs.exists(hpath))
+
+
+def touch(spark: SparkSession, path: str) -> None:
+    """Create an empty marker file at ``path`` on the cluster's file system."""
+    fs, hpath = _fs(spark, path)
+    fs.create(hpath, True).close()
