@@ -32,10 +32,14 @@ def trip_weighted_dim(trips: DataFrame, destinations: DataFrame) -> DataFrame:
 
 
 def store_cost_allocation(fact: DataFrame, trip_dim: DataFrame, destinations: DataFrame) -> DataFrame:
-    """Delivery cost per store, repeated per store and allocated by weight."""
+    """Delivery cost per store, repeated per store and allocated by weight.
+
+    A destination without a store (NULL store id) is no store: it neither
+    counts in the trip's weight nor receives cost.
+    """
     return (fact.select("trip_id", "total_delivery_cost")
             .join(trip_dim.select("trip_id", "weight_factor"), "trip_id")
-            .join(destinations.select("trip_id", "store_id"), "trip_id")
+            .join(destinations.select("trip_id", "store_id").where(F.col("store_id").isNotNull()), "trip_id")
             .groupBy("store_id")
             .agg(F.sum("total_delivery_cost").alias("unweighted_cost"),
                  F.sum(F.col("total_delivery_cost") * F.col("weight_factor")).alias("weighted_cost")))

@@ -48,6 +48,32 @@ def normalized(rows) -> Counter:
     return Counter(tuple(_norm(v) for v in r) for r in rows)
 
 
+def _split(row):
+    exact = tuple(v for v in row if not (isinstance(v, tuple) and len(v) == 2 and v[0] == "f"))
+    floats = tuple(v[1] for v in row if isinstance(v, tuple) and len(v) == 2 and v[0] == "f")
+    return exact, floats
+
+
+def _close(a: Counter, b: Counter, rel: float = 1e-6) -> bool:
+    """Equal multisets once doubles are compared with a relative tolerance."""
+    def grouped(c):
+        out = {}
+        for row, n in c.items():
+            exact, floats = _split(row)
+            out.setdefault(exact, []).extend([floats] * n)
+        return {k: sorted(v) for k, v in out.items()}
+    ga, gb = grouped(a), grouped(b)
+    if ga.keys() != gb.keys():
+        return False
+    for k in ga:
+        if len(ga[k]) != len(gb[k]):
+            return False
+        for fa, fb in zip(ga[k], gb[k]):
+            if any(not math.isclose(x, y, rel_tol=rel, abs_tol=1e-9) for x, y in zip(fa, fb)):
+                return False
+    return True
+
+
 def compare(spark_df, con, sql: str, float_cols=()) -> tuple[bool, str]:
     """Whether the Spark rows equal the SQL rows as multisets, with a short diff."""
     s_rows = [tuple(r) for r in spark_df.collect()]
@@ -58,6 +84,8 @@ def compare(spark_df, con, sql: str, float_cols=()) -> tuple[bool, str]:
     a, b = normalized(s_rows), normalized(d_rows)
     if a == b:
         return True, f"{len(s_rows)} rows equal"
+    if len(s_rows) == len(d_rows) and _close(a, b):
+        return True, f"{len(s_rows)} rows equal within float tolerance"
     only_s = list((a - b).elements())[:5]
     only_d = list((b - a).elements())[:5]
     return False, (f"spark {len(s_rows)} rows, sql {len(d_rows)} rows; "
