@@ -258,7 +258,7 @@ def approx_credit_limit_quartiles(spark: SparkSession, root: str) -> DataFrame:
 
 
 def approx_online_orders_by_season(spark: SparkSession, root: str) -> DataFrame:
-    """Approximate distinct online orders by year and season (exact below 100)."""
+    """Approximate distinct online orders by year and season (exact below an estimate of 1000)."""
     details = (SalesSources(spark, root).details.where(F.col("order_mode") == "online")
                .select(F.substring("order_time_id", 1, 4).alias("year"), "season_id", "order_id"))
     return approx_distinct_exact_small(details, ["year", "season_id"], "order_id", "approx_orders")
@@ -324,3 +324,9 @@ def sales_warehouse_v1_build(spark: SparkSession, root: str) -> DataFrame:
 
 def sales_warehouse_v2_build(spark: SparkSession, root: str) -> DataFrame:
     return build_warehouse(spark, root, scratch_path(spark, "warehouse_v2"), 2)
+
+
+def report_customer_credit_cube(spark: SparkSession, root: str) -> DataFrame:
+    """Customers by region, country and credit band, with all subtotals."""
+    src = SalesSources(spark, root)
+    return R.customer_credit_cube(src.customer_fact, src.raw["nation"], src.raw["region"])

@@ -117,3 +117,19 @@ def moving_product_sales(fact: DataFrame, product_dim: DataFrame, inventories: D
     return with_moving.select("product_name", "warehouse_name", "order_time_id",
                               format_money("_sum", 0).alias("total_sales"),
                               format_money("_mov", 0).alias("moving_3_month_sales"))
+
+
+def customer_credit_cube(customer_fact: DataFrame, nation: DataFrame, region: DataFrame) -> DataFrame:
+    """Customers by region, country and credit band with every subtotal.
+
+    Rolled-up keys are labelled 'All Regions', 'All Countries' and 'All
+    Credit Types'; a real NULL credit band (unknown limit) stays NULL.
+    """
+    rows = (customer_fact.join(countries(nation), "country_id").join(regions(region), "region_id")
+            .select("region_name", "country_name", "credit_type", "no_of_customers"))
+    cubed = subtotals(rows, ["region_name", "country_name", "credit_type"],
+                      [F.sum("no_of_customers").alias("customers")], kind="cube",
+                      labels={"region_name": ("region", "All Regions"),
+                              "country_name": ("country", "All Countries"),
+                              "credit_type": ("credit_band", "All Credit Types")})
+    return cubed.select("region", "country", "credit_band", F.col("customers").cast("bigint"))

@@ -314,6 +314,22 @@ SELECT strftime(order_date, '%Y') AS year, CAST(season_id AS INTEGER) AS season_
        count(DISTINCT order_id) AS exact_orders
 FROM sales_detail WHERE order_mode = 'online' GROUP BY ALL"""
 
+REPORT_CUSTOMER_CREDIT_CUBE_SQL = f"""
+WITH {CLEAN_CUSTOMERS_CTE}, {CUSTOMER_FACT_CTE},
+rows_ AS (SELECT r.r_name AS region_name, n.n_name AS country_name, f.credit_type, f.no_of_customers
+          FROM customer_fact f JOIN nation n ON f.country_id = n.n_nationkey
+          JOIN region r ON n.n_regionkey = r.r_regionkey)
+SELECT CASE WHEN grouping(region_name) = 1 THEN 'All Regions' ELSE region_name END AS region,
+       CASE WHEN grouping(country_name) = 1 THEN 'All Countries' ELSE country_name END AS country,
+       CASE WHEN grouping(credit_type) = 1 THEN 'All Credit Types' ELSE credit_type END AS credit_band,
+       CAST(sum(no_of_customers) AS BIGINT) AS customers
+FROM rows_ GROUP BY CUBE (region_name, country_name, credit_type)"""
+
+ORDER_CLEANING_COUNTS_SQL = """
+SELECT count(*) - count(DISTINCT order_id) AS rows_rekeyed,
+       count(*) FILTER (WHERE order_mode = 'direct' AND sales_rep_id IS NULL) AS rows_dropped
+FROM order_headers"""
+
 # Reference SQL of each job that has one, by job name.
 SALES_REFERENCE_SQL = {
     "clean_order_headers": CLEAN_ORDER_HEADERS_SQL,
@@ -341,6 +357,8 @@ SALES_REFERENCE_SQL = {
     "report_moving_product_sales": REPORT_MOVING_PRODUCT_SALES_SQL,
     "reconcile_sales_fact": RECONCILE_SALES_FACT_SQL,
     "rekey_duplicate_orders_unique": REKEY_DUPLICATE_ORDERS_UNIQUE_SQL,
+    "report_customer_credit_cube": REPORT_CUSTOMER_CREDIT_CUBE_SQL,
+    "order_cleaning_counts": ORDER_CLEANING_COUNTS_SQL,
     "staff_management_chain": STAFF_MANAGEMENT_CHAIN_SQL,
     "customer_accounts_upsert": CUSTOMER_ACCOUNTS_UPSERT_SQL,
     "incremental_sales_fact_merge": INCREMENTAL_SALES_FACT_MERGE_SQL,
