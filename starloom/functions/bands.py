@@ -11,7 +11,6 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 
 def _c(col) -> Column:
@@ -162,38 +161,44 @@ def _minutes_text(m: int) -> str:
     return f"{m // 60:02d}:{m % 60:02d}"
 
 
+def literal_table(spark: SparkSession, rows, schema: str) -> DataFrame:
+    """A small table of literal rows, planned in the JVM (no Python rows shipped).
+
+    ``schema`` is a DDL string such as ``"k int, name string"``; values are
+    cast to its types.
+    """
+    fields = [f.strip().split(" ", 1) for f in schema.split(",")]
+    structs = [F.struct(*[F.lit(v).cast(t.strip()).alias(n) for (n, t), v in zip(fields, row)]) for row in rows]
+    return spark.range(1).select(F.inline(F.array(*structs)))
+
+
 def credit_type_dim(spark: SparkSession) -> DataFrame:
     """Literal credit band dimension (3 rows)."""
-    return spark.createDataFrame([(b.key, b.label) for b in CREDIT_BANDS],
-                                 "credit_type string, credit_desc string")
+    return literal_table(spark, [(b.key, b.label) for b in CREDIT_BANDS], "credit_type string, credit_desc string")
 
 
 def season_dim(spark: SparkSession) -> DataFrame:
     """Literal sales season dimension (4 rows, keys 1-4)."""
-    return spark.createDataFrame([(k, d) for k, d, _ in SALES_SEASONS],
-                                 "season_id int, season_desc string")
+    return literal_table(spark, [(k, d) for k, d, _ in SALES_SEASONS], "season_id int, season_desc string")
 
 
 def truck_season_dim(spark: SparkSession) -> DataFrame:
     """Literal truck season dimension (4 rows, keys '1'-'4')."""
-    return spark.createDataFrame([(k, d) for k, d, _ in TRUCK_SEASONS],
-                                 "season_id string, season_period string")
+    return literal_table(spark, [(k, d) for k, d, _ in TRUCK_SEASONS], "season_id string, season_period string")
 
 
 def semester_dim(spark: SparkSession) -> DataFrame:
     """Literal semester dimension with month-day bounds as 'MMdd' text."""
     rows = [("s1", "Semester 1", "0101", "0715"), ("s2", "Semester 2", "0716", "1231")]
-    return spark.createDataFrame(rows, "sem_id string, sem_desc string, begin_md string, end_md string")
+    return literal_table(spark, rows, "sem_id string, sem_desc string, begin_md string, end_md string")
 
 
 def lab_time_dim(spark: SparkSession) -> DataFrame:
     """Literal lab-time dimension with 'HH:mm' bounds."""
     rows = [(k, d, _minutes_text(lo), _minutes_text(hi)) for k, d, lo, hi in LAB_TIMES]
-    return spark.createDataFrame(rows, "time_id int, time_desc string, begin_time string, end_time string")
+    return literal_table(spark, rows, "time_id int, time_desc string, begin_time string, end_time string")
 
 
 def rating_dim_labels(spark: SparkSession) -> DataFrame:
     """Literal table of rating descriptions (6 rows)."""
-    schema = T.StructType([T.StructField("stars", T.IntegerType()),
-                           T.StructField("rating_desc", T.StringType())])
-    return spark.createDataFrame(list(RATING_LABELS), schema)
+    return literal_table(spark, list(RATING_LABELS), "stars int, rating_desc string")

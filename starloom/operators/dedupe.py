@@ -54,31 +54,24 @@ def max_value(df: DataFrame, col: str):
     return df.agg(F.max(col)).first()[0]
 
 
-def split_first_and_rest(df: DataFrame, key: str, order: Sequence[str]) -> tuple[DataFrame, DataFrame]:
-    """Rows of each key split into the first (by ``order``, ascending) and the rest.
-
-    Rows are collapsed to distinct rows with their number of copies, and the
-    first ``order`` value of each key is an aggregate over those; a distinct
-    row equal to it on ``order`` keeps one copy, every other copy is "rest".
-    Returns ``(first, rest)``: ``first`` has one row per key, ``rest`` has
-    the other rows as distinct rows with a ``_copies`` count.  Rows that tie
-    on ``key`` and ``order`` must be identical.
+def tag_first_copies(df: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
+    """Distinct rows with their number of copies and whether they are the first of their key.
+
+    Rows are collapsed to distinct rows with a ``_copies`` count, and the
+    first ``order`` value of each key is an aggregate over those; the
+    distinct row equal to it on ``order`` gets ``_first`` true.  Rows that
+    tie on ``key`` and ``order`` must be identical.
     """
-    cols = df.columns
-    distinct = df.groupBy(*cols).agg(F.count(F.lit(1)).alias(COPIES))
+    distinct = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias(COPIES))
     winners = (distinct.groupBy(key)
                .agg(F.min(F.struct(*[F.col(c) for c in order])).alias("_w"))
                .select(key, *[F.col(f"_w.{c}").alias(f"_w_{c}") for c in order]))
-    tagged = distinct.join(winners, key)
     is_first = None
     for c in order:
         cond = F.col(c).eqNullSafe(F.col(f"_w_{c}"))
         is_first = cond if is_first is None else is_first & cond
-    tagged = tagged.withColumn("_first", is_first).drop(*[f"_w_{c}" for c in order])
-    first = tagged.where("_first").select(*cols)
-    rest = (tagged.select(*cols, (F.col(COPIES) - F.when(F.col("_first"), 1).otherwise(0)).alias(COPIES))
-            .where(F.col(COPIES) > 0))
-    return first, rest
+    return (distinct.join(winners, key).withColumn("_first", is_first)
+            .drop(*[f"_w_{c}" for c in order]))
 
 
 def expand_copies(df: DataFrame, index: str | None = None) -> DataFrame:
@@ -98,7 +91,8 @@ def rekey_duplicates(df: DataFrame, key: str, order: Sequence[tuple[str, bool]],
     The first row of a key (by ``order``, all ascending) keeps it.  With
     ``unique=False`` all other rows share the single key ``max + 1``; with
     ``unique=True`` they get ``max + 1, max + 2, ...`` in the order of
-    (key, order columns).
+    (key, order columns).  Each copy of a distinct row is emitted once, in
+    one pass: the first copy of the first row keeps the key.
     """
     if any(not asc for _, asc in order):
         raise ValueError("rekey_duplicates orders ascending only")
@@ -106,13 +100,14 @@ def rekey_duplicates(df: DataFrame, key: str, order: Sequence[tuple[str, bool]],
     top = max_key if max_key is not None else max_value(df, key)
     if top is None:
         return df
-    names = [c for c, _ in order]
-    first, rest = split_first_and_rest(df, key, names)
     key_type = df.schema[key].dataType
+    copies = expand_copies(tag_first_copies(df, key, [c for c, _ in order]), "_copy")
+    keeps = F.col("_first") & (F.col("_copy") == 1)
     if not unique:
-        moved = expand_copies(rest).withColumn(key, F.lit(top + 1).cast(key_type)).select(*cols)
-        return first.unionByName(moved)
-    numbered = sequence_by(expand_copies(rest, "_copy"), [(key, True), *order, ("_copy", True)], "_seq")
+        return copies.withColumn(key, F.when(keeps, F.col(key)).otherwise(F.lit(top + 1).cast(key_type))).select(*cols)
+    first = copies.where(keeps).select(*cols)
+    rest = copies.where(~keeps)
+    numbered = sequence_by(rest, [(key, True), *order, ("_copy", True)], "_seq")
     moved = numbered.withColumn(key, (F.lit(top) + F.col("_seq")).cast(key_type)).select(*cols)
     return first.unionByName(moved)
 

@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starloom.functions.bands import rating_label
+from starloom.functions.bands import literal_table, rating_label
 from starloom.functions.formats import month_text, month_year_key, year_text
 from starloom.operators.windows import rows_at_max
 from starloom.sources.sinks import write_tables
@@ -33,8 +33,7 @@ def store_dim(sales: DataFrame) -> DataFrame:
 
 def rating_dim(reviews: DataFrame) -> DataFrame:
     """Every star value reviewed, plus 0 for unreviewed books, with its description."""
-    spark = reviews.sparkSession
-    zero = spark.createDataFrame([(0,)], "stars int")
+    zero = literal_table(reviews.sparkSession, [(0,)], "stars int")
     stars = reviews.select(F.col("stars").cast("int")).where(F.col("stars").isNotNull())
     return (stars.unionByName(zero).distinct()
             .select("stars", rating_label("stars").alias("rating_desc")))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,13 +27,19 @@ def write_table(df: DataFrame, path: str, order: Sequence[str] | None = None,
 
 
 def write_tables(tables: Mapping[str, DataFrame], target: str,
-                 orders: Mapping[str, Sequence[str]] | None = None) -> dict[str, str]:
-    """Write several tables under ``target``; returns name -> path."""
-    paths = {}
-    for name, df in tables.items():
-        path = os.path.join(target, name)
-        write_table(df, path, (orders or {}).get(name))
-        paths[name] = path
+                 orders: Mapping[str, Sequence[str]] | None = None, parallel: int = 8) -> dict[str, str]:
+    """Write several tables under ``target``; returns name -> path.
+
+    The writes are independent Spark jobs, so up to ``parallel`` of them are
+    submitted at once: small dimension jobs run on executors left idle by
+    the large fact jobs instead of waiting for them.
+    """
+    paths = {name: os.path.join(target, name) for name in tables}
+    with ThreadPoolExecutor(max_workers=max(1, min(parallel, len(paths)))) as pool:
+        futures = [pool.submit(write_table, df, paths[name], (orders or {}).get(name))
+                   for name, df in tables.items()]
+        for f in futures:
+            f.result()
     return paths
 
 
