@@ -35,12 +35,13 @@ def approx_distinct_exact_small(df: DataFrame, keys: Sequence[str], value: str,
 
     HyperLogLog++ (relative standard deviation ``rsd``) estimates every group.
     Groups whose estimate is below ``exact_below`` are then counted exactly
-    from their own rows only (a semi-join on the few small group keys), so
-    small counts are exact while large ones never need a distinct shuffle.
+    from their own rows only (a semi-join on the small groups' keys, planned
+    by size like any join), so small counts are exact while large groups
+    never need a distinct shuffle.
     """
     estimates = df.groupBy(*keys).agg(F.approx_count_distinct(value, rsd).alias("_est"))
     small = estimates.where(F.col("_est") < exact_below).select(*keys)
-    exact = (df.join(F.broadcast(small), list(keys), "left_semi")
+    exact = (df.join(small, list(keys), "left_semi")
              .groupBy(*keys).agg(F.countDistinct(value).alias("_exact")))
     return (estimates.join(exact, list(keys), "left")
             .select(*keys, F.coalesce(F.col("_exact"), F.col("_est")).cast("double").alias(name)))

@@ -127,12 +127,12 @@ def order_failures(orders: DataFrame, customers: DataFrame, promotions: DataFram
     """Every order row with ``reasons``: the rules it fails, in rule order.
 
     Membership in customers, promotions and staff is a left join with the
-    distinct parent keys, so no order row is multiplied; the (small)
-    promotions keys are broadcast, the others are joined as Spark's size
-    estimates and adaptive execution decide.
+    distinct parent keys, so no order row is multiplied.  The key sets grow
+    with the data, so whether one is broadcast is left to Spark's size
+    estimates and adaptive execution.
     """
     cust = customers.select(F.col("customer_id")).distinct().withColumn("_cust", F.lit(True))
-    promo = F.broadcast(promotions.select("promotion_id").distinct().withColumn("_promo", F.lit(True)))
+    promo = promotions.select("promotion_id").distinct().withColumn("_promo", F.lit(True))
     reps = (staff.select(F.col("employee_id").alias("sales_rep_id")).distinct()
             .withColumn("_rep", F.lit(True)))
     joined = (orders.join(cust, "customer_id", "left")

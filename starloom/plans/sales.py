@@ -241,7 +241,11 @@ def sales_order_fact(orders_clean: DataFrame, lines: DataFrame, customers_clean:
 
 
 def product_month_sales(fact: DataFrame) -> DataFrame:
-    """The sales fact summed to product and month, before crossing a bridge."""
+    """Sales summed to product and month, before crossing a bridge.
+
+    ``fact`` is the sales fact or the detail rows it sums; both have
+    product_id, order_time_id and total_sales.
+    """
     return fact.groupBy("product_id", "order_time_id").agg(F.sum("total_sales").alias("total_sales"))
 
 

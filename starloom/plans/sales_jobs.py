@@ -164,9 +164,19 @@ def employee_salary_fact(spark: SparkSession, root: str) -> DataFrame:
     return _written(spark, SalesSources(spark, root).employee_fact, "employee_fact")
 
 
+def _fact_lines(src: SalesSources) -> DataFrame:
+    """The detail rows the sales fact sums, as (product_id, order_time_id, total_sales).
+
+    Summing them to product x month gives the same totals as summing the
+    fact rows (NULL prices are skipped either way) with one shuffle fewer,
+    for reports that only need those two keys.
+    """
+    return src.details.select("product_id", "order_time_id", F.col("total_price").alias("total_sales"))
+
+
 def weighted_warehouse_sales(spark: SparkSession, root: str) -> DataFrame:
     src = SalesSources(spark, root)
-    return S.weighted_warehouse_sales(src.sales_fact, src.product_dim, src.raw["inventories"])
+    return S.weighted_warehouse_sales(_fact_lines(src), src.product_dim, src.raw["inventories"])
 
 
 # ---------------------------------------------------------------- reports
@@ -213,7 +223,7 @@ def report_cumulative_city_salary(spark: SparkSession, root: str) -> DataFrame:
 
 def report_moving_product_sales(spark: SparkSession, root: str) -> DataFrame:
     src = SalesSources(spark, root)
-    return R.moving_product_sales(src.sales_fact, src.product_dim, src.raw["inventories"],
+    return R.moving_product_sales(_fact_lines(src), src.product_dim, src.raw["inventories"],
                                   S.clean_warehouses(src.raw["warehouses"]))
 
 
