@@ -85,3 +85,29 @@ def decode_value(col, pairs, default=None) -> Column:
 def concat_skip_null(*cols) -> Column:
     """Concatenate text skipping NULL parts; an empty result is NULL."""
     return F.nullif(F.concat_ws("", *[_c(c) for c in cols]), F.lit(""))
+
+
+# Date masks of the source SQL and the Spark patterns that read them.
+DATE_MASKS = {
+    "DD-MON-YYYY": "dd-MMM-yyyy",
+    "DD-MON-YY": "dd-MMM-yy",
+    "YYYYMM": "yyyyMM",
+    "YYYY-MM-DD": "yyyy-MM-dd",
+    "HH24:MI": "HH:mm",
+}
+
+
+def parse_date(col, mask: str) -> Column:
+    """Read text in one of the source date masks as a date (or, for a time mask, a timestamp).
+
+    Month names match in any case ('14-APR-2013', '14-Apr-2013').  A time of
+    day without a date reads as that time on 1970-01-01, so only its hours
+    and minutes are meaningful.  Text that does not match gives NULL.
+    """
+    pattern = DATE_MASKS[mask.upper()]
+    text = _c(col)
+    if "MMM" in pattern:
+        text = F.initcap(F.lower(text))
+    if "HH" in pattern:
+        return F.try_to_timestamp(text, F.lit(pattern))
+    return F.to_date(F.try_to_timestamp(text, F.lit(pattern)))

@@ -52,3 +52,18 @@ def table_counts(spark: SparkSession, paths: Mapping[str, str]) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def insert_rows(target: DataFrame, rows) -> DataFrame:
+    """``target`` with literal ``rows`` appended by position, coerced to its types.
+
+    Each row is a tuple in the target's column order; values are cast to the
+    target's types (so '5' goes into an integer column as 5, and a value
+    that does not fit fails instead of being silently dropped).
+    """
+    fields = target.schema.fields
+    structs = [F.struct(*[F.lit(v).cast(f.dataType).alias(f.name) for f, v in zip(fields, row)]) for row in rows]
+    if not structs:
+        return target
+    added = target.sparkSession.range(1).select(F.inline(F.array(*structs)))
+    return target.unionByName(added)
