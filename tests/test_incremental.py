@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from oracle import normalized
 from starloom.plans import sales as S
 from starloom.plans.maintenance import CustomerTable, DailyTotalsStore, daily_totals, latest_versions, sales_store
-from starloom.plans.streams import refresh_daily_totals
+from starloom.streaming.order_streams import refresh_daily_totals
 from starloom.sources import read_table
 
 
