@@ -167,6 +167,8 @@ def literal_table(spark: SparkSession, rows, schema: str) -> DataFrame:
     ``schema`` is a DDL string such as ``"k int, name string"``; values are
     cast to its types.
     """
+    if not rows:
+        return spark.createDataFrame([], schema)
     fields = [f.strip().split(" ", 1) for f in schema.split(",")]
     structs = [F.struct(*[F.lit(v).cast(t.strip()).alias(n) for (n, t), v in zip(fields, row)]) for row in rows]
     return spark.range(1).select(F.inline(F.array(*structs)))

@@ -24,6 +24,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starloom.functions.bands import literal_table
 from starloom.functions.formats import year_month_key
 from starloom.operators.dedupe import first_per_key
 from starloom.operators.versioned import BATCH, append_log, read_current, read_log, write_batch
@@ -65,12 +66,16 @@ class SalesFactStore:
     def _lines_exist(self, ids) -> bool:
         return bool(ids) and not self.lines.where(F.col("order_id").isin(*ids)).isEmpty()
 
-    def changed_months(self, log: DataFrame, batch_id: int) -> DataFrame:
-        """Months whose fact rows the batch can change (see the module text)."""
+    def changed_months(self, log: DataFrame, batch_id: int) -> tuple[list[str], int | None]:
+        """Months whose fact rows the batch can change (see the module text),
+        and the largest order id logged.
+
+        The months are returned as a list: there is at most one per calendar
+        month, whatever the size of the data.
+        """
         batch = log.where(F.col(BATCH) == batch_id)
-        before = log.where(F.col(BATCH) != batch_id)
-        m_before = before.agg(F.max("order_id")).first()[0]
-        m_after = log.agg(F.max("order_id")).first()[0]
+        m_before, m_after = log.agg(F.max(F.when(F.col(BATCH) != batch_id, F.col("order_id"))),
+                                    F.max("order_id")).first()
         ids = batch.select("order_id").distinct()
         months = (log.join(ids, "order_id", "left_semi").select(year_month_key("order_date").alias(MONTH))
                   .unionByName(batch.select(year_month_key("order_date").alias(MONTH))))
@@ -79,32 +84,28 @@ class SalesFactStore:
             repeated = log.groupBy("order_id").agg(F.count(F.lit(1)).alias("_n")).where("_n > 1")
             months = months.unionByName(log.join(repeated.select("order_id"), "order_id", "left_semi")
                                         .select(year_month_key("order_date").alias(MONTH)))
-        return months.where(F.col(MONTH).isNotNull()).distinct()
+        found = [r[0] for r in months.where(F.col(MONTH).isNotNull()).distinct().collect()]
+        return sorted(found), m_after
 
-    def rebuild_months(self, log: DataFrame, months: DataFrame) -> DataFrame:
+    def rebuild_months(self, log: DataFrame, months: list[str], top) -> DataFrame:
         """Exact fact rows of ``months`` from everything logged.
 
-        The month list is bounded by the calendar, so it is broadcast.  Only
-        the order ids dated in those months are cleaned, with every version
-        of each id and the global largest id.
+        Only the order ids dated in those months are cleaned, with every
+        version of each id and the largest logged id ``top``.
         """
         orders = log.drop(BATCH)
-        top = orders.agg(F.max("order_id")).first()[0]
-        wanted = F.broadcast(months)
-        in_months = orders.withColumn(MONTH, year_month_key("order_date")).join(wanted, MONTH, "left_semi")
-        versions = orders.join(in_months.select("order_id").distinct(), "order_id", "left_semi")
-        cleaned = (S.clean_order_headers(versions, max_order_id=top)
-                   .withColumn(MONTH, year_month_key("order_date"))
-                   .join(wanted, MONTH, "left_semi").drop(MONTH))
+        in_months = year_month_key("order_date").isin(*months)
+        versions = orders.join(orders.where(in_months).select("order_id").distinct(), "order_id", "left_semi")
+        cleaned = S.clean_order_headers(versions, max_order_id=top).where(in_months)
         return S.sales_order_fact(cleaned, self.lines, self.customers, self.nation, self.promotions)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         """Merge one batch of order headers; the same batch again changes nothing."""
         append_log(_conform(batch), self.log_path, batch_id)
         log = read_log(self.spark, self.log_path, ORDER_SCHEMA)
-        months = self.changed_months(log, batch_id)
-        months = months.checkpoint(eager=True)
-        write_batch(self.rebuild_months(log, months), months, self.fact_path, batch_id)
+        months, top = self.changed_months(log, batch_id)
+        parts = literal_table(self.spark, [(m,) for m in months], f"{MONTH} string")
+        write_batch(self.rebuild_months(log, months, top), parts, self.fact_path, batch_id)
 
 
 def sales_store(spark: SparkSession, root: str, path: str) -> SalesFactStore:
@@ -152,17 +153,23 @@ class DailyTotalsStore:
         return totals.select(DAY, "orders", "total_sales", "late_orders")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        """Merge one batch: recompute the days it touches, old versions' days included."""
+        """Merge one batch: recompute the days it touches, old versions' days included.
+
+        The touched days are a list on the driver: at most one per calendar
+        day, whatever the size of the data.
+        """
         append_log(_conform(batch), self.log_path, batch_id)
         log = read_log(self.spark, self.log_path, ORDER_SCHEMA)
         ids = log.where(F.col(BATCH) == batch_id).select("order_id").distinct()
-        days = (log.join(ids, "order_id", "left_semi").select(DAY)
-                .where(F.col(DAY).isNotNull()).distinct().checkpoint(eager=True))
+        days = sorted(r[0] for r in log.join(ids, "order_id", "left_semi").select(DAY)
+                      .where(F.col(DAY).isNotNull()).distinct().collect())
         orders = log.drop(BATCH)
-        in_days = orders.join(F.broadcast(days), DAY, "left_semi").select("order_id").distinct()
-        latest = latest_versions(orders.join(in_days, "order_id", "left_semi"))
-        rows = daily_totals(latest.join(F.broadcast(days), DAY, "left_semi"))
-        write_batch(rows, days, self.totals_path, batch_id)
+        in_days = F.col(DAY).isin(*days)
+        touched = orders.where(in_days).select("order_id").distinct()
+        latest = latest_versions(orders.join(touched, "order_id", "left_semi"))
+        rows = daily_totals(latest.where(in_days))
+        parts = literal_table(self.spark, [(d,) for d in days], f"{DAY} date")
+        write_batch(rows, parts, self.totals_path, batch_id)
 
 
 def latest_versions(orders: DataFrame) -> DataFrame:
