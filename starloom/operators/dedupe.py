@@ -25,8 +25,10 @@ def _sortable(df: DataFrame, name: str, ascending: bool) -> Column:
     if ascending:
         return col
     dtype = df.schema[name].dataType
-    if isinstance(dtype, (T.TimestampNTZType, T.TimestampType)):
-        return -F.unix_micros(col.cast("timestamp"))
+    if isinstance(dtype, T.TimestampNTZType):
+        return -_local_micros(col)
+    if isinstance(dtype, T.TimestampType):
+        return -F.unix_micros(col)
     if isinstance(dtype, T.DateType):
         return -F.unix_date(col)
     if isinstance(dtype, T.NumericType):
@@ -34,6 +36,19 @@ def _sortable(df: DataFrame, name: str, ascending: bool) -> Column:
     raise TypeError(f"descending order on {dtype} is not supported for {name}")
 
 
+def _local_micros(col: Column) -> Column:
+    """Microseconds since 1970 of a local time, from its own fields.
+
+    Built from the date and the time of day, so the result does not depend
+    on the session time zone (a conversion to an instant would move times
+    in a daylight-saving gap by an hour and break their order).
+    """
+    seconds = F.hour(col) * 3600 + F.minute(col) * 60
+    return (F.unix_date(F.to_date(col)).cast("long") * 86_400_000_000
+            + seconds.cast("long") * 1_000_000
+            + (F.date_part(F.lit("SECOND"), col) * 1_000_000).cast("long"))
+
+
 def first_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[tuple[str, bool]]) -> DataFrame:
     """One row per key: the first row in ``order`` (a list of ``(column, ascending)``).
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from starloom.functions.formats import format_amount, month_unpadded, year_month_key, year_text
 from starloom.operators.olap import subtotals
 from starloom.operators.windows import cumulative, moving, rank_rows, top_n, top_percent
-from starloom.session import scratch_path
+from starloom.session import stable_path
 from starloom.sources import read_table
 from starloom.sources.sinks import table_counts, write_tables
 
@@ -75,7 +75,7 @@ def charter_star(flights: DataFrame) -> dict[str, DataFrame]:
 
 def charter_star_build(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     """Write the charter star (replacing earlier tables); one row count per table."""
-    target = target or scratch_path(spark, "charter_star")
+    target = target or stable_path(spark, "charter_star", root)
     paths = write_tables(charter_star(load_flights(spark, root)), target)
     return table_counts(spark, paths)
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from starloom.functions.bands import credit_type_dim, season_dim
 from starloom.operators.approx import approx_distinct_exact_small, approx_quartiles
-from starloom.session import scratch_path
+from starloom.session import stable_path
 from starloom.sources import read_table, read_tables
 from starloom.sources.sinks import table_counts, write_table, write_tables
 from starloom.plans import sales as S
@@ -25,8 +25,13 @@ def _read(spark, root, *names):
     return read_tables(spark, root, names)
 
 
-def _written(spark: SparkSession, df: DataFrame, label: str, order=None) -> DataFrame:
-    path = scratch_path(spark, label)
+def _written(spark: SparkSession, root: str, df: DataFrame, label: str, order=None) -> DataFrame:
+    """Write ``df`` as table ``label`` of the sources in ``root`` and read it back.
+
+    The folder is the same on every run over ``root``, so a rerun replaces
+    the table instead of adding another copy.
+    """
+    path = stable_path(spark, label, root)
     write_table(df, path, order)
     return spark.read.parquet(path)
 
@@ -92,13 +97,13 @@ class SalesSources:
 def clean_customer_accounts(spark: SparkSession, root: str) -> DataFrame:
     """Cleaned customers (latest record per customer), written ordered by key."""
     df = S.clean_customer_accounts(read_table(spark, root, "customer_accounts"))
-    return _written(spark, df, "customers", ["customer_id"])
+    return _written(spark, root, df, "clean_customers", ["customer_id"])
 
 
 def clean_order_headers(spark: SparkSession, root: str) -> DataFrame:
     """Cleaned orders (re-keyed duplicates, no direct order without rep), written ordered."""
     df = S.clean_order_headers(read_table(spark, root, "order_headers"))
-    return _written(spark, df, "orders", ["order_id"])
+    return _written(spark, root, df, "clean_orders", ["order_id"])
 
 
 def order_cleaning_counts(spark: SparkSession, root: str) -> DataFrame:
@@ -109,7 +114,7 @@ def order_cleaning_counts(spark: SparkSession, root: str) -> DataFrame:
 def clean_staff(spark: SparkSession, root: str) -> DataFrame:
     """Repaired staff, written ordered by employee id."""
     df = S.clean_staff(read_table(spark, root, "staff"))
-    return _written(spark, df, "staff", ["employee_id"])
+    return _written(spark, root, df, "clean_staff", ["employee_id"])
 
 
 def rekey_duplicate_orders_unique(spark: SparkSession, root: str) -> DataFrame:
@@ -120,19 +125,19 @@ def rekey_duplicate_orders_unique(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------------------- dimensions
 
 def order_time_dim(spark: SparkSession, root: str) -> DataFrame:
-    return _written(spark, S.order_time_dim(SalesSources(spark, root).orders), "order_time_dim")
+    return _written(spark, root, S.order_time_dim(SalesSources(spark, root).orders), "order_time_dim")
 
 
 def job_time_dim(spark: SparkSession, root: str) -> DataFrame:
-    return _written(spark, S.job_time_dim(SalesSources(spark, root).staff), "job_time_dim")
+    return _written(spark, root, S.job_time_dim(SalesSources(spark, root).staff), "job_time_dim")
 
 
 def order_type_dim(spark: SparkSession, root: str) -> DataFrame:
-    return _written(spark, S.order_type_dim(SalesSources(spark, root).orders), "order_type_dim")
+    return _written(spark, root, S.order_type_dim(SalesSources(spark, root).orders), "order_type_dim")
 
 
 def product_weighted_dim(spark: SparkSession, root: str) -> DataFrame:
-    return _written(spark, SalesSources(spark, root).product_dim, "product_dim")
+    return _written(spark, root, SalesSources(spark, root).product_dim, "product_dim")
 
 
 def observed_credit_bands(spark: SparkSession, root: str) -> DataFrame:
@@ -141,27 +146,27 @@ def observed_credit_bands(spark: SparkSession, root: str) -> DataFrame:
 
 def geography_flat_dim(spark: SparkSession, root: str) -> DataFrame:
     r = _read(spark, root, "locations", "nation", "region")
-    return _written(spark, S.geography_flat_dim(r["locations"], r["nation"], r["region"]), "location_dim")
+    return _written(spark, root, S.geography_flat_dim(r["locations"], r["nation"], r["region"]), "location_dim")
 
 
 def product_price_history_dim(spark: SparkSession, root: str) -> DataFrame:
     src = SalesSources(spark, root)
     df = S.product_price_history_dim(src.raw["order_lines"], src.orders, src.raw["promotions"])
-    return _written(spark, df, "product_history_dim")
+    return _written(spark, root, df, "product_history_dim")
 
 
 # ---------------------------------------------------------------- facts
 
 def sales_order_fact(spark: SparkSession, root: str) -> DataFrame:
-    return _written(spark, SalesSources(spark, root).sales_fact, "sales_fact")
+    return _written(spark, root, SalesSources(spark, root).sales_fact, "sales_fact")
 
 
 def customer_credit_fact(spark: SparkSession, root: str) -> DataFrame:
-    return _written(spark, SalesSources(spark, root).customer_fact, "customer_fact")
+    return _written(spark, root, SalesSources(spark, root).customer_fact, "customer_fact")
 
 
 def employee_salary_fact(spark: SparkSession, root: str) -> DataFrame:
-    return _written(spark, SalesSources(spark, root).employee_fact, "employee_fact")
+    return _written(spark, root, SalesSources(spark, root).employee_fact, "employee_fact")
 
 
 def _fact_lines(src: SalesSources) -> DataFrame:
@@ -233,7 +238,7 @@ def reconcile_sales_fact(spark: SparkSession, root: str) -> DataFrame:
     """Write the sales fact, read it back and compare it month by month with its detail rows."""
     src = SalesSources(spark, root)
     details = src.details
-    path = scratch_path(spark, "sales_fact")
+    path = stable_path(spark, "reconciled_sales_fact", root)
     write_table(S.sales_fact_from_details(details), path)
     written = spark.read.parquet(path)
     return reconcile_fact(details, written)
@@ -329,11 +334,11 @@ def build_warehouse(spark: SparkSession, root: str, target: str, version: int) -
 
 
 def sales_warehouse_v1_build(spark: SparkSession, root: str) -> DataFrame:
-    return build_warehouse(spark, root, scratch_path(spark, "warehouse_v1"), 1)
+    return build_warehouse(spark, root, stable_path(spark, "warehouse_v1", root), 1)
 
 
 def sales_warehouse_v2_build(spark: SparkSession, root: str) -> DataFrame:
-    return build_warehouse(spark, root, scratch_path(spark, "warehouse_v2"), 2)
+    return build_warehouse(spark, root, stable_path(spark, "warehouse_v2", root), 2)
 
 
 def report_customer_credit_cube(spark: SparkSession, root: str) -> DataFrame:

@@ -168,3 +168,17 @@ def test_unknown_discount_label_gives_null_price(spark):
         "promotion_id bigint, pro_desc string, discount string, start_date date, end_date date")
     out = {(r.product_id, r.discount): r.price for r in product_price_history_dim(lines, orders, promos).collect()}
     assert out[(5, "20% off")] == Decimal("8.0000") and out[(5, "half off")] is None and out[(6, "20% off")] is None
+
+
+def test_latest_row_does_not_depend_on_the_session_time_zone(spark):
+    df = spark.createDataFrame([(1, "gap", dt.datetime(2021, 3, 14, 2, 30)),
+                                (1, "after", dt.datetime(2021, 3, 14, 3, 10, 0, 5)),
+                                (2, "a", dt.datetime(1960, 1, 1, 0, 0, 0, 1)), (2, "b", dt.datetime(1960, 1, 1))],
+                               "k int, v string, t timestamp_ntz")
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        out = {r.k: r.v for r in first_per_key(df, ["k"], [("t", False)]).collect()}
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert out == {1: "after", 2: "a"}
