@@ -11,7 +11,6 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 _L, _I, _S, _D = T.LongType(), T.IntegerType(), T.StringType(), T.DateType()
@@ -74,22 +73,18 @@ def table_path(root: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read one source table and cast it to its declared schema.
+    """Read one source table with its declared schema.
 
-    Tables without a declared schema are read as stored.  The cast is a no-op
-    projection when the stored types already match, so it costs nothing in
-    the scan and keeps pushed filters intact.
+    Giving the reader the schema skips schema inference (a Spark job per
+    table read) and fixes every job's types whatever a new extract holds;
+    the reader prunes to the columns a job uses and pushes its filters into
+    the scan.  A declared column missing from the files reads as NULL.
+    Tables without a declared schema are read as stored.
     """
-    df = spark.read.parquet(table_path(root, name))
     schema = SCHEMAS.get(name)
     if schema is None:
-        return df
-    present = set(df.columns)
-    return df.select([
-        (F.col(f.name).cast(f.dataType) if f.name in present
-         else F.lit(None).cast(f.dataType)).alias(f.name)
-        for f in schema.fields
-    ])
+        return spark.read.parquet(table_path(root, name))
+    return spark.read.schema(schema).parquet(table_path(root, name))
 
 
 def read_tables(spark: SparkSession, root: str, names) -> dict[str, DataFrame]:
