@@ -1,8 +1,9 @@
 """Runnable sales-warehouse jobs: each takes a session and a source folder.
 
-Jobs that the warehouse keeps as tables write them (replacing earlier runs)
-to a fresh folder under the shared checkpoint folder and return what they
-wrote, read back from storage.
+Jobs that the warehouse keeps as tables write them under the shared
+checkpoint folder, in a folder fixed per source folder so that a rerun
+replaces the earlier table, and return what they wrote, read back from
+storage.
 """
 
 from __future__ import annotations
