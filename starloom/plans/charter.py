@@ -95,10 +95,12 @@ def _fuel() -> Column:
 
 
 def fuel_slice(flights: DataFrame) -> DataFrame:
+    """Fuel of the slice (licence COM, model C-90A, October to December 1995) by month."""
     return (fuel_slice_rows(flights).groupBy("time_month", "pil_license", "mod_code").agg(_fuel()))
 
 
 def fuel_cube_flags(flights: DataFrame) -> DataFrame:
+    """Every subtotal level of the fuel slice, with 0/1 flags for rolled-up keys."""
     keys = ["time_month", "pil_license", "mod_code"]
     out = subtotals(fuel_slice_rows(flights), keys, [_fuel()], kind="cube", flags=SUBTOTAL_FLAGS)
     return out.select(*keys, "total_fuel", "month_agg", "license_agg", "model_agg")
@@ -111,18 +113,22 @@ def _labelled(flights: DataFrame, kind: str, keys, fixed=()) -> DataFrame:
 
 
 def fuel_cube_labelled(flights: DataFrame) -> DataFrame:
+    """Every subtotal level of the fuel slice, rolled-up keys labelled 'All ...'."""
     return _labelled(flights, "cube", ["time_month", "pil_license", "mod_code"])
 
 
 def fuel_rollup(flights: DataFrame) -> DataFrame:
+    """The fuel slice rolled up from month to licence to model, labelled."""
     return _labelled(flights, "rollup", ["time_month", "pil_license", "mod_code"])
 
 
 def fuel_partial_cube(flights: DataFrame) -> DataFrame:
+    """The fuel slice by model with a cube over month and licence, labelled."""
     return _labelled(flights, "cube", ["time_month", "pil_license"], fixed=["mod_code"])
 
 
 def fuel_partial_rollup(flights: DataFrame) -> DataFrame:
+    """The fuel slice by model with a rollup over month then licence, labelled."""
     return _labelled(flights, "rollup", ["time_month", "pil_license"], fixed=["mod_code"])
 
 
@@ -154,6 +160,7 @@ def hours_rankings(flights: DataFrame) -> DataFrame:
 
 
 def hours_rank_by_model(flights: DataFrame) -> DataFrame:
+    """Months of 1996 ranked by charter hours within each model, smallest first."""
     out = rank_rows(_hours_1996(flights), [("total_hours", True)], "rank_by_model", partition=["mod_code"])
     return out.select("mod_code", "time_id", "total_hours", F.col("rank_by_model").cast("int"))
 
@@ -194,16 +201,19 @@ def _revenue_1995(flights: DataFrame) -> DataFrame:
 
 
 def cumulative_revenue(flights: DataFrame) -> DataFrame:
+    """Monthly revenue of 1995 with its running total."""
     out = cumulative(_revenue_1995(flights), "revenue", ["time_id"], "_cum")
     return out.select("time_id", "revenue", format_amount("_cum", 0).alias("cumulative_rev"))
 
 
 def moving_avg_revenue(flights: DataFrame) -> DataFrame:
+    """Monthly revenue of 1995 with a three-month moving average."""
     out = moving(_revenue_1995(flights), "revenue", ["time_id"], "_mov", rows=3, agg="avg")
     return out.select("time_id", "revenue", format_amount("_mov", 0).alias("moving_3_month"))
 
 
 def cumulative_fuel_two_ways(flights: DataFrame) -> DataFrame:
+    """Fuel per year and model with running totals within each year and each model."""
     sums = _fuel_by_year_model(flights).withColumnRenamed("total", "total_fuel")
     out = cumulative(sums, "total_fuel", ["mod_code"], "_by_year", partition=["time_year"])
     out = cumulative(out, "total_fuel", ["time_year"], "_by_model", partition=["mod_code"])

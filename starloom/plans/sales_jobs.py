@@ -126,31 +126,38 @@ def rekey_duplicate_orders_unique(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------------------- dimensions
 
 def order_time_dim(spark: SparkSession, root: str) -> DataFrame:
+    """Months in which a cleaned order was placed ('yyyyMM', year, month), written."""
     return _written(spark, root, S.order_time_dim(SalesSources(spark, root).orders), "order_time_dim")
 
 
 def job_time_dim(spark: SparkSession, root: str) -> DataFrame:
+    """Months in which some employee was hired ('yyyyMM', year, month), written."""
     return _written(spark, root, S.job_time_dim(SalesSources(spark, root).staff), "job_time_dim")
 
 
 def order_type_dim(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct order modes of the cleaned orders, exactly as stored, written."""
     return _written(spark, root, S.order_type_dim(SalesSources(spark, root).orders), "order_type_dim")
 
 
 def product_weighted_dim(spark: SparkSession, root: str) -> DataFrame:
+    """Stocked products with 1 / stock rows and their ordered warehouse list, written."""
     return _written(spark, root, SalesSources(spark, root).product_dim, "product_dim")
 
 
 def observed_credit_bands(spark: SparkSession, root: str) -> DataFrame:
+    """The credit bands some cleaned customer falls into."""
     return S.observed_credit_bands(SalesSources(spark, root).customers)
 
 
 def geography_flat_dim(spark: SparkSession, root: str) -> DataFrame:
+    """Each location with its city, country and region in one row, written."""
     r = _read(spark, root, "locations", "nation", "region")
     return _written(spark, root, S.geography_flat_dim(r["locations"], r["nation"], r["region"]), "location_dim")
 
 
 def product_price_history_dim(spark: SparkSession, root: str) -> DataFrame:
+    """Each product's unit prices under each promotion with the discounted price, written."""
     src = SalesSources(spark, root)
     df = S.product_price_history_dim(src.raw["order_lines"], src.orders, src.raw["promotions"])
     return _written(spark, root, df, "product_history_dim")
@@ -159,14 +166,17 @@ def product_price_history_dim(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------------------- facts
 
 def sales_order_fact(spark: SparkSession, root: str) -> DataFrame:
+    """Sales fact by order mode, product, month, region and season, written."""
     return _written(spark, root, SalesSources(spark, root).sales_fact, "sales_fact")
 
 
 def customer_credit_fact(spark: SparkSession, root: str) -> DataFrame:
+    """Customers by country and credit band, written."""
     return _written(spark, root, SalesSources(spark, root).customer_fact, "customer_fact")
 
 
 def employee_salary_fact(spark: SparkSession, root: str) -> DataFrame:
+    """Salary cost and headcount by hire month, job, department and location, written."""
     return _written(spark, root, SalesSources(spark, root).employee_fact, "employee_fact")
 
 
@@ -181,6 +191,7 @@ def _fact_lines(src: SalesSources) -> DataFrame:
 
 
 def weighted_warehouse_sales(spark: SparkSession, root: str) -> DataFrame:
+    """Sales allocated to warehouses by each product's weight factor, per month."""
     src = SalesSources(spark, root)
     return S.weighted_warehouse_sales(_fact_lines(src), src.product_dim, src.raw["inventories"])
 
@@ -188,15 +199,18 @@ def weighted_warehouse_sales(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------------------- reports
 
 def report_online_orders_cube(spark: SparkSession, root: str) -> DataFrame:
+    """Online sales fact rows by year and season with every subtotal."""
     return R.online_orders_cube(SalesSources(spark, root).sales_fact)
 
 
 def report_average_sales_rollup(spark: SparkSession, root: str) -> DataFrame:
+    """Mean sales per fact row by year, then region, with subtotals, as money."""
     src = SalesSources(spark, root)
     return R.average_sales_rollup(src.sales_fact, src.raw["region"])
 
 
 def report_season_region_rank(spark: SparkSession, root: str) -> DataFrame:
+    """Total sales by season and region, ranked highest first, as money."""
     src = SalesSources(spark, root)
     return R.season_region_rank(src.sales_fact, src.raw["region"])
 
@@ -208,26 +222,31 @@ def season_region_sales_end_to_end(spark: SparkSession, root: str) -> DataFrame:
 
 
 def report_high_credit_regions(spark: SparkSession, root: str) -> DataFrame:
+    """Regions percent-ranked by their number of high-credit customers."""
     src = SalesSources(spark, root)
     return R.high_credit_regions(src.customer_fact, src.raw["nation"], src.raw["region"])
 
 
 def report_job_headcount_rank(spark: SparkSession, root: str) -> DataFrame:
+    """Job titles ranked by headcount within each department."""
     src = SalesSources(spark, root)
     return R.job_headcount_rank(src.employee_fact, src.raw["departments"], src.raw["jobs"])
 
 
 def report_job_salary_rank(spark: SparkSession, root: str) -> DataFrame:
+    """Job titles ranked by salary cost within each department, as money."""
     src = SalesSources(spark, root)
     return R.job_salary_rank(src.employee_fact, src.raw["departments"], src.raw["jobs"])
 
 
 def report_cumulative_city_salary(spark: SparkSession, root: str) -> DataFrame:
+    """Salary cost by city with a running total over each country's cities."""
     src = SalesSources(spark, root)
     return R.cumulative_city_salary(src.employee_fact, src.raw["locations"], src.raw["nation"])
 
 
 def report_moving_product_sales(spark: SparkSession, root: str) -> DataFrame:
+    """Sales by product name, warehouse and month with a three-row moving sum."""
     src = SalesSources(spark, root)
     return R.moving_product_sales(_fact_lines(src), src.product_dim, src.raw["inventories"],
                                   S.clean_warehouses(src.raw["warehouses"]))
@@ -335,10 +354,12 @@ def build_warehouse(spark: SparkSession, root: str, target: str, version: int) -
 
 
 def sales_warehouse_v1_build(spark: SparkSession, root: str) -> DataFrame:
+    """Build the snowflaked warehouse (17 tables); one row count per table."""
     return build_warehouse(spark, root, stable_path(spark, "warehouse_v1", root), 1)
 
 
 def sales_warehouse_v2_build(spark: SparkSession, root: str) -> DataFrame:
+    """Build the star warehouse (16 tables); one row count per table."""
     return build_warehouse(spark, root, stable_path(spark, "warehouse_v2", root), 2)
 
 
