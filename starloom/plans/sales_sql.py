@@ -330,6 +330,45 @@ SELECT count(*) - count(DISTINCT order_id) AS rows_rekeyed,
        count(*) FILTER (WHERE order_mode = 'direct' AND sales_rep_id IS NULL) AS rows_dropped
 FROM order_headers"""
 
+def _counted(tables: dict[str, str]) -> str:
+    return "\nUNION ALL ".join(f"SELECT '{name}' AS table_name, count(*) AS row_count FROM ({body})"
+                              for name, body in tables.items())
+
+
+_SHARED_TABLES = {
+    "promotion_dim": "SELECT * FROM promotions",
+    "order_type_dim": "SELECT DISTINCT order_mode FROM clean_orders",
+    "order_time_dim": "SELECT DISTINCT strftime(order_date, '%Y%m') FROM clean_orders WHERE order_date IS NOT NULL",
+    "product_dim": "SELECT * FROM product_dim",
+    "credit_type_dim": "SELECT * FROM (VALUES (1), (2), (3)) v(x)",
+    "job_type_dim": "SELECT DISTINCT job_id, job_title FROM jobs",
+    "department_dim": "SELECT * FROM departments",
+    "job_time_dim": "SELECT DISTINCT strftime(hire_date, '%Y%m') FROM clean_staff WHERE hire_date IS NOT NULL",
+    "inventory_bridge": "SELECT * FROM inventories",
+    "season_dim": "SELECT * FROM (VALUES (1), (2), (3), (4)) v(x)",
+    "customer_fact": "SELECT * FROM customer_fact",
+    "employee_fact": "SELECT * FROM employee_fact",
+    "sales_fact": "SELECT * FROM sales_fact",
+}
+
+_WAREHOUSE_CTES = (f"{CLEAN_ORDERS_CTE}, {CLEAN_CUSTOMERS_CTE}, {CLEAN_STAFF_CTE}, {SALES_DETAIL_CTE}, "
+                   f"{SALES_FACT_CTE}, {CUSTOMER_FACT_CTE}, {EMPLOYEE_FACT_CTE}, {PRODUCT_DIM_CTE}")
+
+SALES_WAREHOUSE_V1_BUILD_SQL = f"""
+WITH {_WAREHOUSE_CTES}
+""" + _counted({**_SHARED_TABLES,
+                "country_dim": "SELECT * FROM nation",
+                "region_dim": "SELECT * FROM region",
+                "location_dim": "SELECT DISTINCT location_id, city, country_id FROM locations",
+                "warehouse_dim": "SELECT * FROM warehouses"})
+
+SALES_WAREHOUSE_V2_BUILD_SQL = f"""
+WITH {_WAREHOUSE_CTES}
+""" + _counted({**_SHARED_TABLES,
+                "location_dim": GEOGRAPHY_FLAT_DIM_SQL,
+                "product_history_dim": PRODUCT_PRICE_HISTORY_DIM_SQL.replace(f"WITH {CLEAN_ORDERS_CTE}", ""),
+                "warehouse_dim": "SELECT * FROM warehouses"})
+
 # Reference SQL of each job that has one, by job name.
 SALES_REFERENCE_SQL = {
     "clean_order_headers": CLEAN_ORDER_HEADERS_SQL,
@@ -359,6 +398,8 @@ SALES_REFERENCE_SQL = {
     "rekey_duplicate_orders_unique": REKEY_DUPLICATE_ORDERS_UNIQUE_SQL,
     "report_customer_credit_cube": REPORT_CUSTOMER_CREDIT_CUBE_SQL,
     "order_cleaning_counts": ORDER_CLEANING_COUNTS_SQL,
+    "sales_warehouse_v1_build": SALES_WAREHOUSE_V1_BUILD_SQL,
+    "sales_warehouse_v2_build": SALES_WAREHOUSE_V2_BUILD_SQL,
     "staff_management_chain": STAFF_MANAGEMENT_CHAIN_SQL,
     "customer_accounts_upsert": CUSTOMER_ACCOUNTS_UPSERT_SQL,
     "incremental_sales_fact_merge": INCREMENTAL_SALES_FACT_MERGE_SQL,
