@@ -89,13 +89,33 @@ def tag_first_copies(df: DataFrame, key: str, order: Sequence[str]) -> DataFrame
             .drop(*[f"_w_{c}" for c in order]))
 
 
-def expand_copies(df: DataFrame, index: str | None = None) -> DataFrame:
+# Largest number of copies of one row expanded by a single generator call.
+COPY_CHUNK = 1 << 20
+
+
+def expand_copies(df: DataFrame, index: str | None = None, chunk: int = COPY_CHUNK) -> DataFrame:
     """Turn distinct rows with a ``_copies`` count back into that many rows.
 
-    With ``index`` the copies are numbered 1..n in that column, which lets a
-    sort split many identical rows over several tasks.
+    Rows with at most ``chunk`` copies are expanded where they are.  A row
+    with more copies (an exact copy making up a large share of the table) is
+    first split into chunks of at most ``chunk`` copies, the chunks are
+    spread over tasks, and each task expands its own chunks, so neither the
+    memory of one generator call nor the output of one task grows with the
+    number of copies.  With ``index`` the copies are numbered 1..n in that
+    column, which lets a later sort split identical rows over tasks too.
     """
-    out = df.withColumn("_i", F.explode(F.sequence(F.lit(1), F.col(COPIES).cast("int")))).drop(COPIES)
+    def expand(rows: DataFrame, first, count) -> DataFrame:
+        out = rows.withColumn("_i", F.explode(F.sequence(F.lit(0), (count - 1).cast("int"))))
+        return out.withColumn("_i", first + F.col("_i") + 1)
+
+    copies = F.col(COPIES)
+    small = expand(df.where(copies <= chunk), F.lit(0).cast("long"), copies)
+    big = df.where(copies > chunk)
+    big = (big.withColumn("_chunk", F.explode(F.sequence(F.lit(0).cast("long"),
+                                                         F.floor((copies - 1) / chunk).cast("long"))))
+           .repartition("_chunk", *df.columns))
+    big = expand(big, F.col("_chunk") * chunk, F.least(F.lit(chunk).cast("long"), copies - F.col("_chunk") * chunk))
+    out = small.unionByName(big.drop("_chunk")).drop(COPIES)
     return out.withColumnRenamed("_i", index) if index else out.drop("_i")
 
 

@@ -182,3 +182,19 @@ def test_latest_row_does_not_depend_on_the_session_time_zone(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
     assert out == {1: "after", 2: "a"}
+
+
+def test_many_copies_expand_in_chunks(spark):
+    from starloom.operators.dedupe import COPIES, expand_copies
+    df = spark.createDataFrame([("a", 7), ("b", 2), ("c", 1)], f"v string, {COPIES} long")
+    out = expand_copies(df, "n", chunk=3).collect()
+    got = sorted((r.v, r.n) for r in out)
+    assert got == [("a", i) for i in range(1, 8)] + [("b", 1), ("b", 2), ("c", 1)]
+
+
+def test_rekey_with_a_hot_group_of_copies(spark):
+    rows = [_order(5, 1)] * 50 + [_order(5, 2)] * 3 + [_order(6, 1)]
+    out = rekey_duplicates(_orders(spark, rows), "order_id", [("customer_id", True), ("entered_at", True)],
+                           unique=True)
+    ids = sorted(r.order_id for r in out.collect())
+    assert ids == [5, 6] + list(range(7, 7 + 52))
