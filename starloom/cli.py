@@ -3,8 +3,8 @@
     python -m starloom <job> <source folder> [--out <folder>] [--show N]
 
 The source folder holds one parquet table per source.  With ``--out`` the
-result is written there as parquet (replacing an earlier result); otherwise
-the first rows are shown.  ``python -m starloom --list`` names the jobs.
+result is written there as parquet; an existing folder is never replaced,
+the run stops instead.  Without ``--out`` the first rows are shown.  ``python -m starloom --list`` names the jobs.
 """
 
 from __future__ import annotations
@@ -45,7 +45,7 @@ def main(argv=None) -> int:
     parser = argparse.ArgumentParser(prog="starloom", description="Run a warehouse or report job.")
     parser.add_argument("job", nargs="?", help="job name (see --list)")
     parser.add_argument("source", nargs="?", help="folder of source parquet tables")
-    parser.add_argument("--out", help="write the result here as parquet")
+    parser.add_argument("--out", help="write the result here as parquet (the folder must not exist)")
     parser.add_argument("--show", type=int, default=20, help="rows to show when not writing")
     parser.add_argument("--list", action="store_true", help="list the jobs and exit")
     args = parser.parse_args(argv)
@@ -66,7 +66,7 @@ def main(argv=None) -> int:
     ensure_checkpoint_dir(spark)
     result = available[args.job](spark, args.source)
     if args.out:
-        result.write.mode("overwrite").parquet(args.out)
+        result.write.mode("errorifexists").parquet(args.out)
     else:
         result.show(args.show, truncate=False)
     return 0

@@ -162,10 +162,10 @@ def split_orders(orders: DataFrame, customers: DataFrame, promotions: DataFrame,
     """
     spark = orders.sparkSession
     checked_path = f"{target}/_checked"
-    write_table(order_failures(orders, customers, promotions, staff), checked_path)
+    write_table(order_failures(orders, customers, promotions, staff), checked_path, replace=True)
     checked = spark.read.parquet(checked_path)
-    write_table(checked.where(F.size("reasons") == 0).drop("reasons"), f"{target}/accepted")
-    write_table(checked.where(F.size("reasons") > 0), f"{target}/quarantine")
+    write_table(checked.where(F.size("reasons") == 0).drop("reasons"), f"{target}/accepted", replace=True)
+    write_table(checked.where(F.size("reasons") > 0), f"{target}/quarantine", replace=True)
     return spark.read.parquet(f"{target}/accepted"), spark.read.parquet(f"{target}/quarantine")
 
 

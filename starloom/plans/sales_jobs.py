@@ -33,7 +33,7 @@ def _written(spark: SparkSession, root: str, df: DataFrame, label: str, order=No
     the table instead of adding another copy.
     """
     path = stable_path(spark, label, root)
-    write_table(df, path, order)
+    write_table(df, path, order, replace=True)
     return spark.read.parquet(path)
 
 
@@ -259,7 +259,7 @@ def reconcile_sales_fact(spark: SparkSession, root: str) -> DataFrame:
     src = SalesSources(spark, root)
     details = src.details
     path = stable_path(spark, "reconciled_sales_fact", root)
-    write_table(S.sales_fact_from_details(details), path)
+    write_table(S.sales_fact_from_details(details), path, replace=True)
     written = spark.read.parquet(path)
     return reconcile_fact(details, written)
 

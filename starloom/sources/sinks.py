@@ -11,8 +11,12 @@ from pyspark.sql import functions as F
 
 
 def write_table(df: DataFrame, path: str, order: Sequence[str] | None = None,
-                partition_by: Sequence[str] | None = None) -> None:
-    """Write ``df`` as a parquet table at ``path``, replacing an earlier one.
+                partition_by: Sequence[str] | None = None, replace: bool = False) -> None:
+    """Write ``df`` as a parquet table at ``path``.
+
+    An existing table at ``path`` makes the write fail unless ``replace`` is
+    set; the jobs set it only for the table folders they name themselves, so
+    that a rerun replaces its own earlier output.
 
     With ``order`` the rows are range-partitioned and sorted by those keys,
     so each file holds a contiguous, sorted key range (readers get min/max
@@ -20,15 +24,19 @@ def write_table(df: DataFrame, path: str, order: Sequence[str] | None = None,
     """
     if order:
         df = df.repartitionByRange(*order).sortWithinPartitions(*order)
-    writer = df.write.mode("overwrite")
+    writer = df.write.mode("overwrite" if replace else "errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
 
 
 def write_tables(tables: Mapping[str, DataFrame], target: str,
-                 orders: Mapping[str, Sequence[str]] | None = None, parallel: int = 8) -> dict[str, str]:
-    """Write several tables under ``target``; returns name -> path.
+                 orders: Mapping[str, Sequence[str]] | None = None, parallel: int = 8,
+                 replace: bool = True) -> dict[str, str]:
+    """Write several tables under ``target``, one folder per table name; returns name -> path.
+
+    With ``replace`` (the default) a table folder from an earlier run is
+    replaced; ``target`` itself and anything else in it is left alone.
 
     The writes are independent Spark jobs, so up to ``parallel`` of them are
     submitted at once: small dimension jobs run on executors left idle by
@@ -36,7 +44,7 @@ def write_tables(tables: Mapping[str, DataFrame], target: str,
     """
     paths = {name: os.path.join(target, name) for name in tables}
     with ThreadPoolExecutor(max_workers=max(1, min(parallel, len(paths)))) as pool:
-        futures = [pool.submit(write_table, df, paths[name], (orders or {}).get(name))
+        futures = [pool.submit(write_table, df, paths[name], (orders or {}).get(name), None, replace)
                    for name, df in tables.items()]
         for f in futures:
             f.result()

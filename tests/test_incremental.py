@@ -77,3 +77,17 @@ def test_customer_upserts_day_by_day_equal_one_pass(spark, tmp_path):
     assert _same(step.current(), once.current())
     got = {r.customer_id: r.credit_limit for r in once.current().collect()}
     assert got == {1: Decimal("200.00"), 2: Decimal("300.00"), 3: Decimal("1500.00")}
+
+
+def test_batch_rerun_after_a_failure_mid_batch(spark, data_dir, tmp_path):
+    from starloom.operators.versioned import append_log
+    from starloom.plans.maintenance import _conform
+    root = os.path.join(data_dir, "sf0.001")
+    orders = read_table(spark, root, "order_headers")
+    cut = F.lit("2020-01-01").cast("timestamp_ntz")
+    early, late = orders.where(F.col("entered_at") < cut), orders.where(F.col("entered_at") >= cut)
+    store = DailyTotalsStore(spark, str(tmp_path / "store"))
+    store.apply(early, 0)
+    append_log(_conform(late), store.log_path, 1)  # the batch was logged, then the job died
+    store.apply(late, 1)
+    assert _same(store.current(), daily_totals(latest_versions(orders)))
