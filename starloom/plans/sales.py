@@ -10,13 +10,14 @@ sizes) decides which side is broadcast.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions.bands import credit_band, observed_credit_band, sales_season
 from starloom.functions.formats import year_month_key
 from starloom.operators.dedupe import first_per_key, rekey_duplicates
 from starloom.operators.dims import time_dim, weighted_group_dim
+from starloom.operators.joins import allocate_through_bridge, join_validity
 from starloom.operators.mutation import delete_where
 
 ORDER_WINNER = [("customer_id", True), ("entered_at", True)]
@@ -211,10 +212,9 @@ def sales_detail_rows(orders_clean: DataFrame, lines: DataFrame, customers_clean
     order lines, so that join moves as few rows as possible.
     """
     promos = promotions.select("promotion_id", "start_date", "end_date")
-    orders = (orders_clean.select("order_id", "customer_id", "order_mode", "order_date",
-                                  "promotion_id", "total_price")
-              .join(promos, "promotion_id")
-              .where(F.col("order_date").between(F.col("start_date"), F.col("end_date")))
+    orders = (join_validity(orders_clean.select("order_id", "customer_id", "order_mode", "order_date",
+                                                "promotion_id", "total_price"),
+                            promos, "promotion_id", "order_date", "start_date", "end_date")
               .join(customers_clean.select("customer_id", "country_id"), "customer_id")
               .join(countries(nation).select("country_id", "region_id"), "country_id"))
     return (lines.select("order_id", "product_id")
@@ -255,15 +255,9 @@ def weighted_warehouse_sales(fact: DataFrame, product_dim: DataFrame, inventorie
     The fact is first summed to product x month (the bridge only needs
     those keys), so the bridge join multiplies far fewer rows.
     """
-    return (product_month_sales(fact)
-            .join(product_dim.select("product_id", "weight_factor"), "product_id")
-            .join(inventories.select("product_id", "warehouse_id"), "product_id")
-            .groupBy("warehouse_id", "order_time_id")
-            .agg(F.sum(F.col("total_sales") * F.col("weight_factor")).alias("allocated_sales")))
-
-
-def sales_sources(spark: SparkSession, root: str) -> dict[str, DataFrame]:
-    from starloom.sources import read_tables
-    return read_tables(spark, root, ["order_headers", "order_lines", "customer_accounts", "promotions",
-                                     "nation", "region", "products", "inventories", "warehouses",
-                                     "staff", "jobs", "departments", "locations"])
+    bridge = (inventories.select("product_id", "warehouse_id")
+              .join(product_dim.select("product_id", "weight_factor"), "product_id"))
+    allocated = allocate_through_bridge(product_month_sales(fact), bridge, "product_id", "total_sales",
+                                        weight="weight_factor", out="_allocated")
+    return (allocated.groupBy("warehouse_id", "order_time_id")
+            .agg(F.sum("_allocated").alias("allocated_sales")))

@@ -10,7 +10,6 @@ from __future__ import annotations
 
 import os
 import tempfile
-import uuid
 
 from pyspark.sql import SparkSession
 
@@ -57,12 +56,6 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return path
 
 
-def scratch_path(spark: SparkSession, label: str) -> str:
-    """A fresh, unique folder under the shared checkpoint folder."""
-    base = ensure_checkpoint_dir(spark)
-    return os.path.join(base, f"{label}-{uuid.uuid4().hex[:12]}")
-
-
 def stable_path(spark: SparkSession, label: str, source: str) -> str:
     """A folder under the shared checkpoint folder that is the same on every
     run over the same ``source``, for jobs whose reruns must replace their

@@ -198,3 +198,38 @@ def test_rekey_with_a_hot_group_of_copies(spark):
                            unique=True)
     ids = sorted(r.order_id for r in out.collect())
     assert ids == [5, 6] + list(range(7, 7 + 52))
+
+
+def test_column_changes_and_small_scalars(spark):
+    import pytest
+    from starloom.functions.bands import rating_dim_labels
+    from starloom.functions.formats import nvl, round_half_up
+    from starloom.operators.mutation import add_columns, drop_columns
+    df = spark.createDataFrame([(1, Decimal("2.5")), (2, None)], "k int, v decimal(5,2)")
+    added = add_columns(df, {"note": "string", "n": "bigint"})
+    assert added.columns == ["k", "v", "note", "n"] and added.where("note IS NULL AND n IS NULL").count() == 2
+    assert drop_columns(added, ["note"]).columns == ["k", "v", "n"]
+    with pytest.raises(ValueError):
+        drop_columns(df, ["missing"])
+    out = df.select(round_half_up("v").alias("r"), nvl("v", Decimal("0")).alias("z")).collect()
+    assert [r.r for r in out] == [Decimal("3"), None] and out[1].z == Decimal("0")
+    assert rating_dim_labels(spark).count() == 6
+
+
+def test_null_key_labels_differ_from_subtotal_labels(spark):
+    from starloom.operators.olap import label_null_keys
+    df = spark.createDataFrame([("x", 1), (None, 2)], "a string, v int")
+    rolled = subtotals(df, ["a"], [F.sum("v").alias("s")], kind="rollup", labels={"a": ("la", "All A")})
+    by_subtotal = sorted((r.la, r.s) for r in rolled.collect() if r.la is not None)
+    assert by_subtotal == [("All A", 3), ("x", 1)]
+    by_null = sorted((r.a, r.s) for r in label_null_keys(rolled, {"a": "All A"}).collect())
+    assert by_null == [("All A", 2), ("All A", 3), ("x", 1)]
+
+
+def test_validity_join_keeps_both_ends(spark):
+    from starloom.operators.joins import join_validity
+    facts = spark.createDataFrame([(1, dt.date(2020, 1, 1)), (1, dt.date(2020, 12, 31)), (1, dt.date(2021, 1, 1)),
+                                   (2, dt.date(2020, 6, 1))], "p int, d date")
+    periods = spark.createDataFrame([(1, dt.date(2020, 1, 1), dt.date(2020, 12, 31))], "p int, s date, e date")
+    out = sorted(r.d for r in join_validity(facts, periods, "p", "d", "s", "e").collect())
+    assert out == [dt.date(2020, 1, 1), dt.date(2020, 12, 31)]
