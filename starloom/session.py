@@ -56,13 +56,18 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return path
 
 
+# Layout version of the folders jobs keep between runs; a change of layout
+# takes new folders instead of reading ones written in the old layout.
+LAYOUT_VERSION = 1
+
+
 def stable_path(spark: SparkSession, label: str, source: str) -> str:
     """A folder under the shared checkpoint folder that is the same on every
     run over the same ``source``, for jobs whose reruns must replace their
     earlier output rather than add to it."""
     import hashlib
     base = ensure_checkpoint_dir(spark)
-    tag = hashlib.sha1(source.encode("utf-8")).hexdigest()[:12]
+    tag = hashlib.sha1(f"{LAYOUT_VERSION}|{source}".encode("utf-8")).hexdigest()[:12]
     return os.path.join(base, label, tag)
 
 
