@@ -293,9 +293,15 @@ def approx_credit_limit_quartiles(spark: SparkSession, root: str) -> DataFrame:
 
 
 def approx_online_orders_by_season(spark: SparkSession, root: str) -> DataFrame:
-    """Approximate distinct online orders by year and season (exact below an estimate of 1000)."""
+    """Approximate distinct online orders by year and season (exact below an estimate of 1000).
+
+    The three columns needed are checkpointed once, so the estimate and the
+    exact count of small groups both read them instead of running the joins
+    of the sales fact twice.
+    """
     details = (SalesSources(spark, root).details.where(F.col("order_mode") == "online")
-               .select(F.substring("order_time_id", 1, 4).alias("year"), "season_id", "order_id"))
+               .select(F.substring("order_time_id", 1, 4).alias("year"), "season_id", "order_id")
+               .checkpoint(eager=True))
     return approx_distinct_exact_small(details, ["year", "season_id"], "order_id", "approx_orders")
 
 
