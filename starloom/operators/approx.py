@@ -37,7 +37,8 @@ def approx_distinct_exact_small(df: DataFrame, keys: Sequence[str], value: str,
     Groups whose estimate is below ``exact_below`` are then counted exactly
     from their own rows only (a semi-join on the small groups' keys, planned
     by size like any join), so small counts are exact while large groups
-    never need a distinct shuffle.
+    never need a distinct shuffle.  ``df`` is read twice; a costly input is
+    best checkpointed first.
     """
     estimates = df.groupBy(*keys).agg(F.approx_count_distinct(value, rsd).alias("_est"))
     small = estimates.where(F.col("_est") < exact_below).select(*keys)
