@@ -45,3 +45,28 @@ def test_weight_times_list_length_is_one(spark, data_dir):
     dim = sales.product_weighted_dim(read_table(spark, root, "products"), read_table(spark, root, "inventories"))
     for r in dim.collect():
         assert abs(r.weight_factor * len(r.warehouse_list_agg.split("_")) - 1) < 1e-12
+
+
+def test_warehouse_allocation_adds_back_up_to_the_fact(spark, data_dir):
+    from starloom.plans.sales_jobs import SalesSources, weighted_warehouse_sales
+    root = os.path.join(data_dir, "odd")
+    src = SalesSources(spark, root)
+    stocked = src.raw["inventories"].select("product_id").distinct()
+    fact = {r[0]: float(r[1]) for r in src.sales_fact.join(stocked, "product_id")
+            .groupBy("order_time_id").agg(F.sum("total_sales")).collect() if r[1] is not None}
+    allocated = {r[0]: r[1] for r in weighted_warehouse_sales(spark, root)
+                 .groupBy("order_time_id").agg(F.sum("allocated_sales")).collect()}
+    assert fact.keys() == allocated.keys()
+    for month, total in fact.items():
+        assert abs(allocated[month] - total) <= 1e-6 * max(1.0, abs(total))
+
+
+def test_online_cube_subtotals_equal_the_sums_they_cover(spark, data_dir):
+    from starloom.plans.sales_jobs import report_online_orders_cube
+    rows = report_online_orders_cube(spark, os.path.join(data_dir, "odd")).collect()
+    base = {(r.years, r.season): r.online_orders for r in rows
+            if r.years != "All Years" and r.season != "All Seasons"}
+    cells = {(r.years, r.season): r.online_orders for r in rows}
+    for (y, q), n in cells.items():
+        covered = [v for (by, bq), v in base.items() if (y == "All Years" or by == y) and (q == "All Seasons" or bq == q)]
+        assert sum(covered) == n
