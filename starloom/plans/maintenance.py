@@ -23,6 +23,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from starloom.functions.bands import literal_table
 from starloom.functions.formats import year_month_key
@@ -35,6 +36,15 @@ from starloom.sources import SCHEMAS, read_table
 ORDER_SCHEMA = SCHEMAS["order_headers"]
 MONTH = "order_time_id"
 
+# Stored schemas of the kept outputs.
+FACT_SCHEMA = T.StructType([
+    T.StructField("order_mode", T.StringType()), T.StructField("product_id", T.LongType()),
+    T.StructField(MONTH, T.StringType()), T.StructField("region_id", T.IntegerType()),
+    T.StructField("season_id", T.IntegerType()), T.StructField("total_sales", T.DecimalType(22, 2))])
+DAILY_SCHEMA = T.StructType([
+    T.StructField("order_date", T.DateType()), T.StructField("orders", T.LongType()),
+    T.StructField("total_sales", T.DecimalType(22, 2)), T.StructField("late_orders", T.LongType())])
+
 
 def _conform(batch: DataFrame) -> DataFrame:
     """A batch of order headers in the declared column order and types."""
@@ -57,7 +67,7 @@ class SalesFactStore:
 
     def current(self) -> DataFrame:
         """The fact as of the last applied batch."""
-        fact = read_current(self.spark, self.fact_path, [MONTH])
+        fact = read_current(self.spark, self.fact_path, [MONTH], FACT_SCHEMA)
         if fact is None:
             empty = self.spark.createDataFrame([], ORDER_SCHEMA)
             return S.sales_order_fact(empty, self.lines, self.customers, self.nation, self.promotions)
@@ -105,7 +115,7 @@ class SalesFactStore:
         log = read_log(self.spark, self.log_path, ORDER_SCHEMA)
         months, top = self.changed_months(log, batch_id)
         parts = literal_table(self.spark, [(m,) for m in months], f"{MONTH} string")
-        write_batch(self.rebuild_months(log, months, top), parts, self.fact_path, batch_id)
+        write_batch(self.rebuild_months(log, months, top), parts, self.fact_path, batch_id, [MONTH])
 
 
 def sales_store(spark: SparkSession, root: str, path: str) -> SalesFactStore:
@@ -147,7 +157,7 @@ class DailyTotalsStore:
         self.totals_path = os.path.join(path, "daily_totals")
 
     def current(self) -> DataFrame:
-        totals = read_current(self.spark, self.totals_path, [DAY])
+        totals = read_current(self.spark, self.totals_path, [DAY], DAILY_SCHEMA)
         if totals is None:
             return daily_totals(self.spark.createDataFrame([], ORDER_SCHEMA))
         return totals.select(DAY, "orders", "total_sales", "late_orders")
@@ -169,7 +179,7 @@ class DailyTotalsStore:
         latest = latest_versions(orders.join(touched, "order_id", "left_semi"))
         rows = daily_totals(latest.where(in_days))
         parts = literal_table(self.spark, [(d,) for d in days], f"{DAY} date")
-        write_batch(rows, parts, self.totals_path, batch_id)
+        write_batch(rows, parts, self.totals_path, batch_id, [DAY])
 
 
 def latest_versions(orders: DataFrame) -> DataFrame:
@@ -212,7 +222,8 @@ class CustomerTable:
         return F.pmod(F.xxhash64("customer_id"), F.lit(self.buckets)).cast("int")
 
     def current(self) -> DataFrame:
-        table = read_current(self.spark, self.path, [BUCKET])
+        schema = T.StructType(list(CUSTOMER_SCHEMA.fields) + [T.StructField(BUCKET, T.IntegerType())])
+        table = read_current(self.spark, self.path, [BUCKET], schema)
         if table is None:
             return self.spark.createDataFrame([], CUSTOMER_SCHEMA)
         return table.select(*CUSTOMER_SCHEMA.fieldNames())
@@ -224,7 +235,7 @@ class CustomerTable:
         touched = batch.select(BUCKET).distinct()
         stored = self.current().withColumn(BUCKET, self._bucket()).join(F.broadcast(touched), BUCKET, "left_semi")
         merged = upsert_latest(stored, batch).checkpoint(eager=True)
-        write_batch(merged, touched, self.path, batch_id)
+        write_batch(merged, touched, self.path, batch_id, [BUCKET])
 
 
 def upsert_latest(stored: DataFrame, updates: DataFrame) -> DataFrame:
