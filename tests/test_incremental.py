@@ -91,3 +91,15 @@ def test_batch_rerun_after_a_failure_mid_batch(spark, data_dir, tmp_path):
     append_log(_conform(late), store.log_path, 1)  # the batch was logged, then the job died
     store.apply(late, 1)
     assert _same(store.current(), daily_totals(latest_versions(orders)))
+
+
+def test_quarantine_splits_the_input_and_reruns_give_the_same_tables(spark, data_dir, tmp_path):
+    from starloom.plans.checks import split_orders
+    root = os.path.join(data_dir, "odd")
+    t = {n: read_table(spark, root, n) for n in ("order_headers", "customer_accounts", "promotions", "staff")}
+    target = str(tmp_path / "quarantine")
+    accepted, quarantined = split_orders(t["order_headers"], t["customer_accounts"], t["promotions"], t["staff"], target)
+    first = (normalized(accepted.collect()), normalized(quarantined.collect()))
+    assert sum(first[0].values()) + sum(first[1].values()) == t["order_headers"].count()
+    accepted, quarantined = split_orders(t["order_headers"], t["customer_accounts"], t["promotions"], t["staff"], target)
+    assert (normalized(accepted.collect()), normalized(quarantined.collect())) == first
