@@ -20,7 +20,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starloom.llm.graph import components
@@ -95,19 +95,25 @@ def _set_batches(size: int):
     return run
 
 
+def _may_be_similar(na: Column, wa: Column, nb: Column, wb: Column, percent: int) -> Column:
+    """False where set sizes or narrow sketches show that two sets miss the threshold.
+
+    A similarity of ``percent`` / 100 allows a symmetric difference of at most
+    (100 - percent) / (100 + percent) of the two sizes together.
+    """
+    differing = F.aggregate(F.zip_with(wa, wb, lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0),
+                            lambda total, x: total + x)
+    return ((100 * F.least(na, nb) >= percent * F.greatest(na, nb))
+            & ((100 + percent) * differing <= (100 - percent) * (na + nb)))
+
+
 def _similar(pairs: DataFrame, sketches: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs (a, b) whose sets reach the threshold."""
     light = sketches.select("id", "n", "narrow")
     left = light.select(F.col("id").alias("a"), F.col("n").alias("na"), F.col("narrow").alias("wa"))
     right = light.select(F.col("id").alias("b"), F.col("n").alias("nb"), F.col("narrow").alias("wb"))
-    differing = F.aggregate(F.zip_with("wa", "wb", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0),
-                            lambda total, x: total + x)
-    # similarity >= percent / 100 allows a symmetric difference of at most
-    # (100 - percent) / (100 + percent) of the two sizes together
     near = (pairs.join(left, "a").join(right, "b")
-            .where((100 * F.least("na", "nb") >= percent * F.greatest("na", "nb"))
-                   & ((100 + percent) * differing <= (100 - percent) * (F.col("na") + F.col("nb"))))
-            .select("a", "b"))
+            .where(_may_be_similar(F.col("na"), F.col("wa"), F.col("nb"), F.col("wb"), percent)).select("a", "b"))
     shared = F.size(F.array_intersect("sa", "sb"))
     return (near.join(sets.select(F.col("id").alias("a"), F.col("shingles").alias("sa")), "a")
             .join(sets.select(F.col("id").alias("b"), F.col("shingles").alias("sb")), "b")
@@ -159,12 +165,13 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     # large groups are dealt out to parts of about a thousand rows
     part = F.pmod(F.xxhash64("id", "key"), F.ceil(F.col("size") / 1000))
     window = Window.partitionBy("key", "part").orderBy("order", "id").rowsBetween(-_NEIGHBOURS, -1)
-    across = (placed.join(mixed, "key", "left_semi")
+    candidate = lambda o: (o["component"] != F.col("component")) & _may_be_similar(
+        F.col("n"), F.col("narrow"), o["n"], o["narrow"], percent)
+    across = (placed.join(mixed, "key", "left_semi").join(heads.select("id", "n", "narrow"), "id")
               .withColumns({"part": part, "order": F.xxhash64("key", "id")})
-              .withColumn("near", F.collect_list(F.struct("id", "component")).over(window))
-              .select("id", "component", F.explode("near").alias("other"))
-              .where("component <> other.component")
-              .select(F.greatest("id", "other.id").alias("a"), F.least("id", "other.id").alias("b"))
+              .withColumn("near", F.collect_list(F.struct("id", "component", "n", "narrow")).over(window))
+              .select("id", F.explode(F.transform(F.filter("near", candidate), lambda o: o["id"])).alias("other"))
+              .select(F.greatest("id", "other").alias("a"), F.least("id", "other").alias("b"))
               .distinct().join(to_lead, ["a", "b"], "left_anti"))
     found = components(links.unionByName(_similar(across, heads, sets, percent)))
 
