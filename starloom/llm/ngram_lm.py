@@ -13,6 +13,7 @@ of the corpus is therefore one entry per chunk, not a hot key.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -22,15 +23,36 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.llm.tables import keep
-from starloom.llm.words import WHITE_SPACE, hash_words, mix
+from starloom.llm.words import WHITE_SPACE, hash_words, mix, slices
 
-CHUNK_BYTES = 12 << 20
+CHUNK_BYTES = 8 << 20
 #: One chunk in so many is used to learn the mixture weights.
 WEIGHT_FOLD = 8
 _END, _START = np.uint64(0x656E64), np.uint64(0x7374617274)
 _BUCKETS = 64
 
 
+def _packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Documents for one chunk as compressed Arrow streams, which halves what is shuffled."""
+    options = pa.ipc.IpcWriteOptions(compression="zstd")
+    for batch in slices(batches, "text"):
+        batch = batch.take(pc.sort_indices(batch.column("chunk")))
+        chunks = batch.column("chunk").to_numpy()
+        distinct, starts = np.unique(chunks, return_index=True)
+        streams = []
+        for a, b in zip(starts, [*starts[1:], len(chunks)]):
+            sink = pa.BufferOutputStream()
+            with pa.ipc.new_stream(sink, batch.schema, options=options) as writer:
+                writer.write_batch(batch.slice(a, b - a))
+            streams.append(sink.getvalue().to_pybytes())
+        yield pa.RecordBatch.from_arrays([pa.array(distinct, pa.int32()), pa.array(streams, pa.binary())],
+                                         ["chunk", "stream"])
+
+
+def _unpacked(table: pa.Table) -> pa.Table:
+    return pa.concat_tables([pa.ipc.open_stream(s.as_buffer()).read_all() for s in table.column("stream")]).combine_chunks()
+
+
 @dataclass
 class ChunkTokens:
     """The tokens of a chunk of documents, and its distinct words and pairs in
@@ -47,8 +69,7 @@ class ChunkTokens:
 
     @classmethod
     def read(cls, table: pa.Table, parts: int) -> ChunkTokens:
-        texts = table.column("text").combine_chunks()
-        hashes, first = hash_words(texts if isinstance(texts, pa.Array) else texts.chunk(0), WHITE_SPACE)
+        hashes, first = hash_words(table.column("text").chunk(0), WHITE_SPACE)
         counts = np.diff(first) + 1
         document = np.repeat(np.arange(len(counts)), counts)
         ends = np.cumsum(counts) - 1
@@ -81,7 +102,7 @@ class ChunkTokens:
 def _ask(parts: int):
     """A chunk's distinct words and pairs with their training counts, a row per part."""
     def run(table: pa.Table) -> pa.Table:
-        chunk = ChunkTokens.read(table, parts)
+        chunk = ChunkTokens.read(_unpacked(table), parts)
         word_counts = np.bincount(chunk.word_of[chunk.training], minlength=len(chunk.words)).astype(np.int64)
         pair_counts = np.bincount(chunk.pair_of[chunk.training], minlength=len(chunk.pairs)).astype(np.int64)
         part_ids = np.arange(parts + 1, dtype=np.uint64)
@@ -139,7 +160,7 @@ def _events(parts: int, tokens: int, known: int):
     """How often training tokens, each deleted from the counts, meet each
     combination of context bucket and rounded likelihood ratios to the uniform share."""
     def run(table: pa.Table, answers: pa.Table) -> pa.Table:
-        chunk, (words, pairs) = ChunkTokens.read(table, parts), _totals(answers)
+        chunk, (words, pairs) = ChunkTokens.read(_unpacked(table), parts), _totals(answers)
         train = chunk.training
         word, pair = words[chunk.word_of[train]] - 1, pairs[chunk.pair_of[train]] - 1
         context = words[chunk.context_of[train]] - 1
@@ -174,6 +195,7 @@ def mixture_weights(cells: np.ndarray, n: np.ndarray, passes: int = 50) -> np.nd
 
 def _score(parts: int, tokens: int, known: int, weights: np.ndarray):
     def run(table: pa.Table, answers: pa.Table) -> pa.Table:
+        table = _unpacked(table)
         chunk, (words, pairs) = ChunkTokens.read(table, parts), _totals(answers)
         word, context = words[chunk.word_of], words[chunk.context_of]
         mixed = weights[_bucket(context)]
@@ -203,7 +225,8 @@ def score_documents(docs: DataFrame, held_out: Column, id_column: str = "doc_id"
                          F.coalesce(held_out, F.lit(False)).alias("held_out"))
     size = source.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
     chunks, parts = int(size // CHUNK_BYTES + 1), int(size // (2 * CHUNK_BYTES) + 1)
-    chunked = source.withColumn("chunk", F.pmod(F.xxhash64("id"), F.lit(chunks)).cast("int"))
+    chunked = (source.withColumn("chunk", F.pmod(F.xxhash64("id"), F.lit(chunks)).cast("int"))
+               .mapInArrow(_packed, "chunk int, stream binary"))
     answers = keep(chunked.groupBy("chunk")
                    .applyInArrow(_ask(parts), "part int, chunk int, words binary, word_counts binary, "
                                               "pairs binary, pair_counts binary")
