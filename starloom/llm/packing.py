@@ -28,7 +28,7 @@ from starloom.llm.words import slices
 
 #: How this kind of vocabulary splits text before merging bytes.
 SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-_CACHED_CHUNKS = 500_000
+_CACHED_CHUNKS = 300_000
 _encoders: dict[str, "TextEncoder"] = {}
 
 
@@ -191,12 +191,13 @@ def pack_documents(docs: DataFrame, tokenizer: str, limit: int = 2048, end: int
     counts = np.zeros(limit + 1, dtype=np.int64)
     counts[histogram["length"].to_numpy(dtype=np.int64)] = histogram["n"]
     in_group = F.row_number().over(Window.partitionBy("length", "part").orderBy("id", "piece")) - 1
-    numbered = (grouped.withColumn("number", in_group)
+    numbered = (grouped.drop("ids").withColumn("number", in_group)
                 .join(before.select("length", "part", "before"), ["length", "part"])
-                .withColumn("number", F.col("number") + F.coalesce("before", F.lit(0)))
-                .drop("part", "before", *([] if with_ids else ["ids"])))
-    columns = [c for c in ("id", "piece", "start", "length", "ids_crc32", "ids") if with_ids or c != "ids"]
-    schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in numbered.select(columns).schema)
-    return (numbered.select(*columns, "number")
-            .mapInPandas(_place(packing_plan(counts, limit)), f"{schema}, sequence_id bigint, offset bigint")
-            .withColumnRenamed("id", id_column))
+                .select("id", "piece", "start", "length", "ids_crc32",
+                        (F.col("number") + F.coalesce("before", F.lit(0))).alias("number")))
+    placed = numbered.mapInPandas(
+        _place(packing_plan(counts, limit)),
+        f"id {id_type}, piece int, start bigint, length bigint, ids_crc32 bigint, sequence_id bigint, offset bigint")
+    if with_ids:
+        placed = placed.join(pieces.select("id", "piece", "ids"), ["id", "piece"])
+    return placed.withColumnRenamed("id", id_column)
