@@ -199,8 +199,3 @@ def lab_time_dim(spark: SparkSession) -> DataFrame:
     """Literal lab-time dimension with 'HH:mm' bounds."""
     rows = [(k, d, _minutes_text(lo), _minutes_text(hi)) for k, d, lo, hi in LAB_TIMES]
     return literal_table(spark, rows, "time_id int, time_desc string, begin_time string, end_time string")
-
-
-def rating_dim_labels(spark: SparkSession) -> DataFrame:
-    """Literal table of rating descriptions (6 rows)."""
-    return literal_table(spark, list(RATING_LABELS), "stars int, rating_desc string")

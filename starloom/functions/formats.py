@@ -39,11 +39,6 @@ def month_year_key(col) -> Column:
     return F.date_format(_c(col), "MMyyyy")
 
 
-def round_half_up(col, scale: int = 0) -> Column:
-    """Round half away from zero (``round``, not the banker's ``bround``)."""
-    return F.round(_c(col), scale)
-
-
 def format_amount(col, scale: int = 0, currency: str = "") -> Column:
     """Show an amount rounded half away from zero with ',' between thousands.
 
@@ -62,11 +57,6 @@ def format_money(col, scale: int = 0) -> Column:
     return format_amount(col, scale, "$")
 
 
-def nvl(col, default) -> Column:
-    """Replace NULL by a default."""
-    return F.coalesce(_c(col), default if isinstance(default, Column) else F.lit(default))
-
-
 def decode_value(col, pairs, default=None) -> Column:
     """Value switch in which NULL matches NULL (``DECODE``)."""
     col = _c(col)
@@ -82,11 +72,6 @@ def decode_value(col, pairs, default=None) -> Column:
     return expr
 
 
-def concat_skip_null(*cols) -> Column:
-    """Concatenate text skipping NULL parts; an empty result is NULL."""
-    return F.nullif(F.concat_ws("", *[_c(c) for c in cols]), F.lit(""))
-
-
 # Date masks of the source SQL and the Spark patterns that read them.
 DATE_MASKS = {
     "DD-MON-YYYY": "dd-MMM-yyyy",

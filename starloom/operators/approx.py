@@ -1,7 +1,7 @@
 """Approximate aggregates for reviews over very large inputs.
 
 Both keep their working state per group small and fixed (a quantile sketch or
-a HyperLogLog++ register set) and merge it map-side, so a group holding a
+a theta sketch) and merge it map-side, so a group holding a
 large share of the rows never has to be gathered in one place.
 """
 
@@ -29,20 +29,11 @@ def approx_quartiles(df: DataFrame, group: str, value: str, count_name: str,
                     F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("median"), F.col("_q")[2].alias("q3")))
 
 
-def approx_distinct_exact_small(df: DataFrame, keys: Sequence[str], value: str, name: str,
-                                rsd: float = 0.01, exact_below: int = 1000) -> DataFrame:
-    """Approximate distinct count of ``value`` per group, exact for small groups.
+def approx_distinct(df: DataFrame, keys: Sequence[str], value: str, name: str) -> DataFrame:
+    """Approximate distinct count of ``value`` per group, in one pass.
 
-    HyperLogLog++ (relative standard deviation ``rsd``) estimates every group.
-    Groups whose estimate is below ``exact_below`` are then counted exactly
-    from their own rows only (a semi-join on the small groups' keys, planned
-    by size like any join), so small counts are exact while large groups
-    never need a distinct shuffle.  ``df`` is read twice; a costly input is
-    best checkpointed first.
+    A theta sketch of 2^16 hashes counts smaller groups exactly and larger
+    ones with a relative standard error of about 0.4 %.
     """
-    estimates = df.groupBy(*keys).agg(F.approx_count_distinct(value, rsd).alias("_est"))
-    small = estimates.where(F.col("_est") < exact_below).select(*keys)
-    exact = (df.join(small, list(keys), "left_semi")
-             .groupBy(*keys).agg(F.countDistinct(value).alias("_exact")))
-    return (estimates.join(exact, list(keys), "left")
-            .select(*keys, F.coalesce(F.col("_exact"), F.col("_est")).cast("double").alias(name)))
+    sketch = F.theta_sketch_estimate(F.theta_sketch_agg(value, 16))
+    return df.groupBy(*keys).agg(sketch.cast("double").alias(name))

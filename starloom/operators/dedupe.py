@@ -74,49 +74,37 @@ def tag_first_copies(df: DataFrame, key: str, order: Sequence[str]) -> DataFrame
 
     Rows are collapsed to distinct rows with a ``_copies`` count, and the
     first ``order`` value of each key is an aggregate over those; the
-    distinct row equal to it on ``order`` gets ``_first`` true.  Rows that
-    tie on ``key`` and ``order`` must be identical.
+    distinct row equal to it on ``order`` gets ``_first`` true.  NULL is a
+    key like any other.  Rows that tie on ``key`` and ``order`` must be
+    identical.
     """
     distinct = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias(COPIES))
-    winners = (distinct.groupBy(key)
-               .agg(F.min(F.struct(*[F.col(c) for c in order])).alias("_w"))
-               .select(key, *[F.col(f"_w.{c}").alias(f"_w_{c}") for c in order]))
-    is_first = None
-    for c in order:
-        cond = F.col(c).eqNullSafe(F.col(f"_w_{c}"))
-        is_first = cond if is_first is None else is_first & cond
-    return (distinct.join(winners, key).withColumn("_first", is_first)
-            .drop(*[f"_w_{c}" for c in order]))
+    winners = (distinct.groupBy(F.col(key).alias("_key"))
+               .agg(F.min(F.struct(*[F.col(c).alias(c) for c in order])).alias("_w")))
+    same = F.struct(*[F.col(c).alias(c) for c in order]).eqNullSafe(F.col("_w"))
+    return (distinct.join(winners, F.col(key).eqNullSafe(F.col("_key")))
+            .withColumn("_first", same).drop("_key", "_w"))
 
 
-# Largest number of copies of one row expanded by a single generator call.
-COPY_CHUNK = 1 << 20
+# Copies that one generator call writes out.
+COPIES_PER_CALL = 1 << 16
 
 
-def expand_copies(df: DataFrame, index: str | None = None, chunk: int = COPY_CHUNK) -> DataFrame:
+def expand_copies(df: DataFrame, index: str | None = None, per_call: int = COPIES_PER_CALL) -> DataFrame:
     """Turn distinct rows with a ``_copies`` count back into that many rows.
 
-    Rows with at most ``chunk`` copies are expanded where they are.  A row
-    with more copies (an exact copy making up a large share of the table) is
-    first split into chunks of at most ``chunk`` copies, the chunks are
-    spread over tasks, and each task expands its own chunks, so neither the
-    memory of one generator call nor the output of one task grows with the
-    number of copies.  With ``index`` the copies are numbered 1..n in that
-    column, which lets a later sort split identical rows over tasks too.
+    A row's copies are dealt out in stretches of at most ``per_call``, which
+    are spread over tasks before they are written out, so no call and no task
+    grows with the number of copies.  With ``index`` the copies are numbered
+    1..n in that column, which lets a later sort split identical rows too.
     """
-    def expand(rows: DataFrame, first, count) -> DataFrame:
-        out = rows.withColumn("_i", F.explode(F.sequence(F.lit(0), (count - 1).cast("int"))))
-        return out.withColumn("_i", first + F.col("_i") + 1)
-
-    copies = F.col(COPIES)
-    small = expand(df.where(copies <= chunk), F.lit(0).cast("long"), copies)
-    big = df.where(copies > chunk)
-    big = (big.withColumn("_chunk", F.explode(F.sequence(F.lit(0).cast("long"),
-                                                         F.floor((copies - 1) / chunk).cast("long"))))
-           .repartition("_chunk", *df.columns))
-    big = expand(big, F.col("_chunk") * chunk, F.least(F.lit(chunk).cast("long"), copies - F.col("_chunk") * chunk))
-    out = small.unionByName(big.drop("_chunk")).drop(COPIES)
-    return out.withColumnRenamed("_i", index) if index else out.drop("_i")
+    number = index or "_i"
+    before = F.col("_stretch") * per_call
+    stretches = (df.withColumn("_stretch", F.explode(F.sequence(
+                     F.lit(0).cast("long"), F.floor((F.col(COPIES) - 1) / per_call).cast("long"))))
+                 .repartition("_stretch", *[c for c in df.columns if c != COPIES]))
+    out = stretches.withColumn(number, F.explode(F.sequence(before + 1, F.least(before + per_call, F.col(COPIES)))))
+    return out.drop("_stretch", COPIES, *([] if index else ["_i"]))
 
 
 def rekey_duplicates(df: DataFrame, key: str, order: Sequence[tuple[str, bool]],
@@ -126,25 +114,30 @@ def rekey_duplicates(df: DataFrame, key: str, order: Sequence[tuple[str, bool]],
     The first row of a key (by ``order``, all ascending) keeps it.  With
     ``unique=False`` all other rows share the single key ``max + 1``; with
     ``unique=True`` they get ``max + 1, max + 2, ...`` in the order of
-    (key, order columns).  Each copy of a distinct row is emitted once, in
-    one pass: the first copy of the first row keeps the key.
+    (key, order columns).  NULL is a key like any other.
+
+    One count per key finds the repeated ones; only their rows are compared
+    with each other, all others pass through as they are.
     """
     if any(not asc for _, asc in order):
         raise ValueError("rekey_duplicates orders ascending only")
     cols = df.columns
     top = max_key if max_key is not None else max_value(df, key)
     if top is None:
-        return df
+        top = 0
     key_type = df.schema[key].dataType
-    copies = expand_copies(tag_first_copies(df, key, [c for c, _ in order]), "_copy")
+    repeated = (df.groupBy(F.col(key).alias("_repeated")).agg(F.count(F.lit(1)).alias("_n"))
+                .where("_n > 1").select("_repeated"))
+    same = F.col(key).eqNullSafe(F.col("_repeated"))
+    single = df.join(repeated, same, "left_anti")
+    copies = expand_copies(tag_first_copies(df.join(repeated, same, "left_semi"), key, [c for c, _ in order]), "_copy")
     keeps = F.col("_first") & (F.col("_copy") == 1)
     if not unique:
-        return copies.withColumn(key, F.when(keeps, F.col(key)).otherwise(F.lit(top + 1).cast(key_type))).select(*cols)
-    first = copies.where(keeps).select(*cols)
-    rest = copies.where(~keeps)
-    numbered = sequence_by(rest, [(key, True), *order, ("_copy", True)], "_seq")
+        return single.unionByName(copies.withColumn(
+            key, F.when(keeps, F.col(key)).otherwise(F.lit(top + 1).cast(key_type))).select(*cols))
+    numbered = sequence_by(copies.where(~keeps), [(key, True), *order, ("_copy", True)], "_seq")
     moved = numbered.withColumn(key, (F.lit(top) + F.col("_seq")).cast(key_type)).select(*cols)
-    return first.unionByName(moved)
+    return single.unionByName(copies.where(keeps).select(*cols)).unionByName(moved)
 
 
 def sequence_by(df: DataFrame, order: Sequence[tuple[str, bool]], name: str = "seq") -> DataFrame:

@@ -33,26 +33,3 @@ def allocate_through_bridge(facts: DataFrame, bridge: DataFrame, key: str, measu
         return joined
     name = out or measure
     return joined.withColumn(name, F.col(measure) * F.col(weight))
-
-
-# Join strategies a user may ask for, as Spark join hints on the second side.
-JOIN_HINTS = {
-    "merge": "merge",                       # sort-merge join
-    "shuffle_hash": "shuffle_hash",         # shuffled hash join
-    "broadcast": "broadcast",               # broadcast hash join of the second side
-    "nested_loop": "shuffle_replicate_nl",  # nested loops; for a tiny second side only
-}
-
-
-def join_with_strategy(a: DataFrame, b: DataFrame, on, how: str = "inner", strategy: str = "auto") -> DataFrame:
-    """Join ``a`` and ``b``, optionally asking for a physical strategy.
-
-    ``auto`` leaves the choice to Spark's size estimates and adaptive
-    execution.  The other strategies are hints: they change how the join
-    runs, never its result.
-    """
-    if strategy == "auto":
-        return a.join(b, on, how)
-    if strategy not in JOIN_HINTS:
-        raise ValueError(f"unknown join strategy {strategy!r}")
-    return a.join(b.hint(JOIN_HINTS[strategy]), on, how)

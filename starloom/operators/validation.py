@@ -9,6 +9,7 @@ count per task, so no task ever holds all of its rows.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -35,19 +36,16 @@ def key_text(columns: Sequence[str]) -> Column:
 def duplicate_keys(df: DataFrame, table: str, key: Sequence[str]) -> DataFrame:
     """Key values occurring in two or more rows, or with a NULL part.
 
-    Rows are first collapsed to distinct whole rows with their multiplicity,
-    then those are grouped by key: ``occurrences`` is the row count and
-    ``distinct_rows`` the number of different rows (1 means exact copies).
+    ``occurrences`` is the row count and ``distinct_rows`` the number of
+    different rows (1 means exact copies).  One count over the key columns
+    finds the keys; whole rows are read again and compared for those only.
     """
-    cols = df.columns
-    whole = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_n"))
-    per_key = whole.groupBy(*key).agg(F.sum("_n").alias("occurrences"),
-                                      F.count(F.lit(1)).alias("distinct_rows"))
-    any_null = None
-    for c in key:
-        cond = F.col(c).isNull()
-        any_null = cond if any_null is None else any_null | cond
-    return (per_key.where((F.col("occurrences") > 1) | any_null)
+    parts = [F.col(c).alias(f"_k{i}") for i, c in enumerate(key)]
+    any_null = reduce(lambda a, b: a | b, [F.col(c).isNull() for c in key])
+    wanted = (df.groupBy(*key).agg(F.count(F.lit(1)).alias("_n")).where((F.col("_n") > 1) | any_null).select(*parts))
+    same = reduce(lambda a, b: a & b, [F.col(c).eqNullSafe(F.col(f"_k{i}")) for i, c in enumerate(key)])
+    whole = df.join(wanted, same, "left_semi").groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
+    return (whole.groupBy(*key).agg(F.sum("_n").alias("occurrences"), F.count(F.lit(1)).alias("distinct_rows"))
             .select(F.lit(table).alias("table_name"), key_text(key).alias("key_value"),
                     F.col("occurrences").cast("bigint"), F.col("distinct_rows").cast("bigint")))
 

@@ -28,7 +28,7 @@ from pyspark.sql import types as T
 from starloom.functions.bands import literal_table
 from starloom.functions.formats import year_month_key
 from starloom.operators.dedupe import first_per_key
-from starloom.operators.versioned import BATCH, append_log, read_current, read_log, write_batch
+from starloom.operators.versioned import BATCH, append_log, read_current, read_log, write_version
 from starloom.plans import sales as S
 from starloom.session import stable_path
 from starloom.sources import SCHEMAS, read_table
@@ -54,7 +54,7 @@ def _conform(batch: DataFrame) -> DataFrame:
 class SalesFactStore:
     """The sales fact kept current as batches of order headers arrive.
 
-    ``lines``, ``customers`` (cleaned), ``nation`` and ``promotions`` are
+    ``lines``, ``customers`` (one row each, with country), ``nation`` and ``promotions`` are
     the static inputs of the fact; ``path`` holds the order log and the fact.
     """
 
@@ -115,13 +115,13 @@ class SalesFactStore:
         log = read_log(self.spark, self.log_path, ORDER_SCHEMA)
         months, top = self.changed_months(log, batch_id)
         parts = literal_table(self.spark, [(m,) for m in months], f"{MONTH} string")
-        write_batch(self.rebuild_months(log, months, top), parts, self.fact_path, batch_id, [MONTH])
+        write_version(self.rebuild_months(log, months, top), parts, self.fact_path, [MONTH])
 
 
 def sales_store(spark: SparkSession, root: str, path: str) -> SalesFactStore:
     """A sales fact store over the static sources of ``root``."""
     return SalesFactStore(spark, path, read_table(spark, root, "order_lines"),
-                          S.clean_customer_accounts(read_table(spark, root, "customer_accounts")),
+                          S.customer_countries(read_table(spark, root, "customer_accounts")),
                           read_table(spark, root, "nation"), read_table(spark, root, "promotions"))
 
 
@@ -131,14 +131,13 @@ MERGE_CUTOFF = "2023-01-01 00:00:00"
 def incremental_sales_fact_merge(spark: SparkSession, root: str, cutoff: str = MERGE_CUTOFF) -> DataFrame:
     """Build the fact from orders entered before ``cutoff``, then merge the rest.
 
-    The existing fact is read back after the first batch, the second batch
-    rewrites only the months it changes, and the merged fact is returned.
+    The second batch rewrites only the months it changes; all others come from
+    the existing fact.
     """
     store = sales_store(spark, root, stable_path(spark, "sales_fact_merge", f"{root}|{cutoff}"))
     orders = read_table(spark, root, "order_headers")
     cut = F.lit(cutoff).cast("timestamp_ntz")
     store.apply(orders.where(F.col("entered_at") < cut), 0)
-    store.current()
     store.apply(orders.where(F.col("entered_at") >= cut), 1)
     return store.current()
 
@@ -146,10 +145,11 @@ def incremental_sales_fact_merge(spark: SparkSession, root: str, cutoff: str = M
 # ---------------------------------------------------------------- daily order totals
 
 DAY = "order_date"
+STORED_DAILY = T.StructType([*DAILY_SCHEMA.fields, T.StructField("month", T.StringType())])
 
 
 class DailyTotalsStore:
-    """Daily order counts and totals, each order counted in its latest version."""
+    """Daily order counts and totals, each order counted in its latest version, stored by month."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
@@ -157,29 +157,29 @@ class DailyTotalsStore:
         self.totals_path = os.path.join(path, "daily_totals")
 
     def current(self) -> DataFrame:
-        totals = read_current(self.spark, self.totals_path, [DAY], DAILY_SCHEMA)
+        totals = read_current(self.spark, self.totals_path, ["month"], STORED_DAILY)
         if totals is None:
             return daily_totals(self.spark.createDataFrame([], ORDER_SCHEMA))
         return totals.select(DAY, "orders", "total_sales", "late_orders")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        """Merge one batch: recompute the days it touches, old versions' days included.
+        """Merge one batch: recompute the months it touches, those of older versions of its orders included.
 
-        The touched days are a list on the driver: at most one per calendar
-        day, whatever the size of the data.
+        The months are a list on the driver: at most one per calendar month,
+        whatever the size of the data.
         """
         append_log(_conform(batch), self.log_path, batch_id)
         log = read_log(self.spark, self.log_path, ORDER_SCHEMA)
+        month = year_month_key(DAY)
         ids = log.where(F.col(BATCH) == batch_id).select("order_id").distinct()
-        days = sorted(r[0] for r in log.join(ids, "order_id", "left_semi").select(DAY)
-                      .where(F.col(DAY).isNotNull()).distinct().collect())
+        months = sorted(r[0] for r in log.join(ids, "order_id", "left_semi").select(month)
+                        .where(F.col(DAY).isNotNull()).distinct().collect())
         orders = log.drop(BATCH)
-        in_days = F.col(DAY).isin(*days)
-        touched = orders.where(in_days).select("order_id").distinct()
+        touched = orders.where(month.isin(*months)).select("order_id").distinct()
         latest = latest_versions(orders.join(touched, "order_id", "left_semi"))
-        rows = daily_totals(latest.where(in_days))
-        parts = literal_table(self.spark, [(d,) for d in days], f"{DAY} date")
-        write_batch(rows, parts, self.totals_path, batch_id, [DAY])
+        rows = daily_totals(latest.where(month.isin(*months))).withColumn("month", month)
+        parts = literal_table(self.spark, [(m,) for m in months], "month string")
+        write_version(rows.repartition("month"), parts, self.totals_path, ["month"])
 
 
 def latest_versions(orders: DataFrame) -> DataFrame:
@@ -228,14 +228,14 @@ class CustomerTable:
             return self.spark.createDataFrame([], CUSTOMER_SCHEMA)
         return table.select(*CUSTOMER_SCHEMA.fieldNames())
 
-    def upsert(self, batch: DataFrame, batch_id: int) -> None:
+    def upsert(self, batch: DataFrame) -> None:
         """Merge ``batch`` by customer_id; the same batch again changes nothing."""
         batch = batch.select([F.col(f.name).cast(f.dataType) for f in CUSTOMER_SCHEMA.fields])
         batch = batch.withColumn(BUCKET, self._bucket()).checkpoint(eager=True)
         touched = batch.select(BUCKET).distinct()
         stored = self.current().withColumn(BUCKET, self._bucket()).join(F.broadcast(touched), BUCKET, "left_semi")
         merged = upsert_latest(stored, batch).checkpoint(eager=True)
-        write_batch(merged, touched, self.path, batch_id, [BUCKET])
+        write_version(merged, touched, self.path, [BUCKET])
 
 
 def upsert_latest(stored: DataFrame, updates: DataFrame) -> DataFrame:
@@ -256,5 +256,5 @@ def customer_accounts_upsert(spark: SparkSession, root: str) -> DataFrame:
     key, so the single pass equals merging the batches one after another.
     """
     table = CustomerTable(spark, stable_path(spark, "customer_table", root))
-    table.upsert(read_table(spark, root, "customer_accounts"), 0)
+    table.upsert(read_table(spark, root, "customer_accounts"))
     return table.current()

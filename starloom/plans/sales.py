@@ -46,6 +46,12 @@ def clean_customer_accounts(customers: DataFrame) -> DataFrame:
     return first_per_key(customers, ["customer_id"], [("updated_at", False)])
 
 
+def customer_countries(customers: DataFrame) -> DataFrame:
+    """The country of each customer's latest record, for facts that need nothing else of it."""
+    return (customers.select("customer_id", "country_id", "updated_at")
+            .groupBy("customer_id").agg(F.max_by("country_id", "updated_at").alias("country_id")))
+
+
 def clean_order_headers(orders: DataFrame, max_order_id=None) -> DataFrame:
     """Re-key repeated order ids and drop direct orders without a sales rep.
 
@@ -152,17 +158,15 @@ def job_type_dim(jobs: DataFrame) -> DataFrame:
 def product_price_history_dim(lines: DataFrame, orders_clean: DataFrame, promotions: DataFrame) -> DataFrame:
     """Distinct unit prices of each product under each promotion, discounted.
 
-    Lines are reduced to distinct (order, product, unit price) before the
-    join with orders, and the result to distinct (product, promotion, unit
-    price) before promotions are attached, so the large shuffles carry only
-    the columns that matter.
+    Lines meet their orders with three columns, and the result is reduced to
+    distinct (product, promotion, unit price) before promotions are attached.
     """
     factor = None
     for label, value in DISCOUNT_FACTORS:
         cond = F.col("discount") == label
         val = F.lit(value).cast("decimal(2,1)")
         factor = F.when(cond, val) if factor is None else factor.when(cond, val)
-    priced = (lines.select("order_id", "product_id", "unit_price").distinct()
+    priced = (lines.select("order_id", "product_id", "unit_price")
               .join(orders_clean.select("order_id", "promotion_id"), "order_id")
               .select("product_id", "promotion_id", "unit_price").distinct()
               .join(promotions.select("promotion_id", "start_date", "end_date",

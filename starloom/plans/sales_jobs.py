@@ -14,8 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.functions.bands import credit_type_dim, season_dim
-from starloom.operators.approx import approx_distinct_exact_small, approx_quartiles
-from starloom.session import stable_path
+from starloom.operators.approx import approx_distinct, approx_quartiles
+from starloom.session import path_exists, stable_path
 from starloom.sources import read_table, read_tables
 from starloom.sources.sinks import table_counts, write_table, write_tables
 from starloom.plans import sales as S
@@ -57,6 +57,15 @@ class SalesSources:
     def orders(self) -> DataFrame:
         return self._get("orders", lambda: S.clean_order_headers(self.raw["order_headers"]))
 
+    @property
+    def kept_orders(self) -> DataFrame:
+        """The cleaned orders with their ids as entered: enough for their dates and modes."""
+        return S.drop_direct_without_rep(self.raw["order_headers"])
+
+    @property
+    def customer_countries(self) -> DataFrame:
+        return S.customer_countries(self.raw["customer_accounts"])
+
     @property
     def customers(self) -> DataFrame:
         return self._get("customers", lambda: S.clean_customer_accounts(self.raw["customer_accounts"]))
@@ -69,13 +78,13 @@ class SalesSources:
     def sales_fact(self) -> DataFrame:
         r = self.raw
         return self._get("sales_fact", lambda: S.sales_order_fact(
-            self.orders, r["order_lines"], self.customers, r["nation"], r["promotions"]))
+            self.orders, r["order_lines"], self.customer_countries, r["nation"], r["promotions"]))
 
     @property
     def details(self) -> DataFrame:
         r = self.raw
         return self._get("details", lambda: S.sales_detail_rows(
-            self.orders, r["order_lines"], self.customers, r["nation"], r["promotions"]))
+            self.orders, r["order_lines"], self.customer_countries, r["nation"], r["promotions"]))
 
     @property
     def customer_fact(self) -> DataFrame:
@@ -127,7 +136,7 @@ def rekey_duplicate_orders_unique(spark: SparkSession, root: str) -> DataFrame:
 
 def order_time_dim(spark: SparkSession, root: str) -> DataFrame:
     """Months in which a cleaned order was placed ('yyyyMM', year, month), written."""
-    return _written(spark, root, S.order_time_dim(SalesSources(spark, root).orders), "order_time_dim")
+    return _written(spark, root, S.order_time_dim(SalesSources(spark, root).kept_orders), "order_time_dim")
 
 
 def job_time_dim(spark: SparkSession, root: str) -> DataFrame:
@@ -137,7 +146,7 @@ def job_time_dim(spark: SparkSession, root: str) -> DataFrame:
 
 def order_type_dim(spark: SparkSession, root: str) -> DataFrame:
     """Distinct order modes of the cleaned orders, exactly as stored, written."""
-    return _written(spark, root, S.order_type_dim(SalesSources(spark, root).orders), "order_type_dim")
+    return _written(spark, root, S.order_type_dim(SalesSources(spark, root).kept_orders), "order_type_dim")
 
 
 def product_weighted_dim(spark: SparkSession, root: str) -> DataFrame:
@@ -255,13 +264,13 @@ def report_moving_product_sales(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------------------- checks on the built fact
 
 def reconcile_sales_fact(spark: SparkSession, root: str) -> DataFrame:
-    """Write the sales fact, read it back and compare it month by month with its detail rows."""
-    src = SalesSources(spark, root)
-    details = src.details
-    path = stable_path(spark, "reconciled_sales_fact", root)
-    write_table(S.sales_fact_from_details(details), path, replace=True)
-    written = spark.read.parquet(path)
-    return reconcile_fact(details, written)
+    """Compare the sales fact that :func:`sales_order_fact` wrote with its detail rows, month by month.
+
+    The fact is written first if that has not been done for ``root``.
+    """
+    path = stable_path(spark, "sales_fact", root)
+    fact = spark.read.parquet(path) if path_exists(spark, f"{path}/_SUCCESS") else sales_order_fact(spark, root)
+    return reconcile_fact(SalesSources(spark, root).details, fact)
 
 
 def reconcile_fact(details: DataFrame, fact: DataFrame) -> DataFrame:
@@ -293,16 +302,10 @@ def approx_credit_limit_quartiles(spark: SparkSession, root: str) -> DataFrame:
 
 
 def approx_online_orders_by_season(spark: SparkSession, root: str) -> DataFrame:
-    """Approximate distinct online orders by year and season (exact below an estimate of 1000).
-
-    The three columns needed are checkpointed once, so the estimate and the
-    exact count of small groups both read them instead of running the joins
-    of the sales fact twice.
-    """
+    """Approximate distinct online orders by year and season (exact for small counts)."""
     details = (SalesSources(spark, root).details.where(F.col("order_mode") == "online")
-               .select(F.substring("order_time_id", 1, 4).alias("year"), "season_id", "order_id")
-               .checkpoint(eager=True))
-    return approx_distinct_exact_small(details, ["year", "season_id"], "order_id", "approx_orders")
+               .select(F.substring("order_time_id", 1, 4).alias("year"), "season_id", "order_id"))
+    return approx_distinct(details, ["year", "season_id"], "order_id", "approx_orders")
 
 
 # ---------------------------------------------------------------- warehouse builds
@@ -312,8 +315,8 @@ def warehouse_tables(src: SalesSources, version: int) -> dict[str, DataFrame]:
     spark, r = src.spark, src.raw
     tables = {
         "promotion_dim": r["promotions"],
-        "order_type_dim": S.order_type_dim(src.orders),
-        "order_time_dim": S.order_time_dim(src.orders),
+        "order_type_dim": S.order_type_dim(src.kept_orders),
+        "order_time_dim": S.order_time_dim(src.kept_orders),
         "product_dim": src.product_dim,
         "credit_type_dim": credit_type_dim(spark),
         "job_type_dim": S.job_type_dim(r["jobs"]),

@@ -47,9 +47,16 @@ def build_session(master: str = "local[*]", app_name: str = "starloom",
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Return the shared checkpoint folder, creating a local one only if unset."""
+    """Return the shared checkpoint folder; a local session without one gets a temporary folder.
+
+    On a cluster executors cannot share the driver's temporary folder, so a
+    missing setting is an error there.
+    """
     path = spark.conf.get(CHECKPOINT_CONF, None)
     if not path:
+        master = spark.sparkContext.master
+        if master != "local" and not master.startswith("local["):
+            raise ValueError(f"set {CHECKPOINT_CONF} to a folder that all executors of {master} share")
         path = tempfile.mkdtemp(prefix="starloom-ckpt-")
         spark.conf.set(CHECKPOINT_CONF, path)
     spark.sparkContext.setCheckpointDir(path)
@@ -58,7 +65,7 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 
 # Layout version of the folders jobs keep between runs; a change of layout
 # takes new folders instead of reading ones written in the old layout.
-LAYOUT_VERSION = 1
+LAYOUT_VERSION = 2
 
 
 def stable_path(spark: SparkSession, label: str, source: str) -> str:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from starloom.functions.bands import (credit_band, lab_time_band, observed_credit_band, rating_label,
                                       sales_season, semester, truck_season)
-from starloom.functions.formats import (concat_skip_null, decode_value, format_amount, format_money,
+from starloom.functions.formats import (decode_value, format_amount, format_money,
                                         month_unpadded, month_year_key, year_month_key)
 
 
@@ -70,8 +70,3 @@ def test_money_rounds_half_away_from_zero_and_keeps_sign(spark):
 def test_decode_matches_null_to_null(spark):
     out = _one_col(spark, ["a", None, "b"], "string", lambda c: decode_value(c, [("a", "A"), (None, "none")], "other"))
     assert out == ["A", "none", "other"]
-
-
-def test_concat_skips_null_and_empty_is_null(spark):
-    df = spark.createDataFrame([("a", None), (None, None), ("", "")], "x string, y string")
-    assert [r[0] for r in df.select(concat_skip_null("x", "y")).collect()] == ["a", None, None]

@@ -68,12 +68,12 @@ def test_customer_upserts_day_by_day_equal_one_pass(spark, tmp_path):
             (1, "Ann", "a@x", 1, Decimal("50"), day[0])]
     df = _accounts(spark, rows)
     step = CustomerTable(spark, str(tmp_path / "step"), buckets=4)
-    for i, d in enumerate(day):
-        step.upsert(df.where(F.to_date("updated_at") == d.date()), i)
+    for d in day:
+        step.upsert(df.where(F.to_date("updated_at") == d.date()))
     once = CustomerTable(spark, str(tmp_path / "once"), buckets=4)
-    once.upsert(df, 0)
+    once.upsert(df)
     assert _same(step.current(), once.current())
-    step.upsert(df.where(F.to_date("updated_at") == day[1].date()), 1)
+    step.upsert(df.where(F.to_date("updated_at") == day[1].date()))
     assert _same(step.current(), once.current())
     got = {r.customer_id: r.credit_limit for r in once.current().collect()}
     assert got == {1: Decimal("200.00"), 2: Decimal("300.00"), 3: Decimal("1500.00")}
@@ -103,3 +103,53 @@ def test_quarantine_splits_the_input_and_reruns_give_the_same_tables(spark, data
     assert sum(first[0].values()) + sum(first[1].values()) == t["order_headers"].count()
     accepted, quarantined = split_orders(t["order_headers"], t["customer_accounts"], t["promotions"], t["staff"], target)
     assert (normalized(accepted.collect()), normalized(quarantined.collect())) == first
+
+
+def test_customers_survive_a_retry_that_dies_before_publishing(spark, tmp_path):
+    # Made-up customer records for the test.
+    import starloom.plans.maintenance as maintenance
+    day = dt.datetime(2020, 1, 1, 8)
+    first = _accounts(spark, [(1, "Ann", "a@x", 1, Decimal("100"), day), (2, "Bo", "b@x", 1, Decimal("5"), day)])
+    second = _accounts(spark, [(3, "Cy", "c@x", 1, Decimal("7"), day)])
+    table = CustomerTable(spark, str(tmp_path / "table"), buckets=1)
+    table.upsert(first)
+    table.upsert(second)
+    write = maintenance.write_version
+
+    def dies_after_the_rows(rows, changed, path, part_cols):
+        rows.limit(0).write.mode("overwrite").partitionBy(*part_cols).parquet(os.path.join(path, "rows", "version=2"))
+        raise OSError("lost")
+
+    maintenance.write_version = dies_after_the_rows
+    try:
+        table.upsert(second)
+    except OSError:
+        pass
+    finally:
+        maintenance.write_version = write
+    assert {r.customer_id for r in table.current().collect()} == {1, 2, 3}
+    table.upsert(second)
+    assert {r.customer_id for r in table.current().collect()} == {1, 2, 3}
+
+
+def test_an_older_batch_again_keeps_rows_that_a_later_one_moved(spark, tmp_path):
+    # Made-up orders: batch 1 raises the largest id to 5, batch 2 repeats that id,
+    # so its repeat gets id 6, for which a line exists.
+    from starloom.plans.maintenance import SalesFactStore
+    from starloom.sources import SCHEMAS
+    order = lambda key, customer, month: (key, customer, "online", dt.date(2020, month, 3), 1, 0, None, Decimal("20.00"),
+                                          dt.datetime(2020, month, customer, 9))
+    batches = [spark.createDataFrame(rows, SCHEMAS["order_headers"]) for rows in (
+        [order(1, 1, 1), order(1, 2, 2)], [order(5, 1, 3)], [order(5, 2, 4)])]
+    lines = spark.createDataFrame([(6, 1, 7, Decimal("1.00"), 1)], SCHEMAS["order_lines"])
+    customers = spark.createDataFrame([(1, 0), (2, 0)], "customer_id bigint, country_id int")
+    nation = spark.createDataFrame([(0, "N", 0)], "n_nationkey int, n_name string, n_regionkey int")
+    promotions = spark.createDataFrame([(0, dt.date(2016, 1, 1), dt.date(2023, 12, 31))],
+                                       "promotion_id bigint, start_date date, end_date date")
+    store = SalesFactStore(spark, str(tmp_path / "store"), lines, customers, nation, promotions)
+    for batch_id, batch in enumerate(batches):
+        store.apply(batch, batch_id)
+    before = normalized(store.current().collect())
+    store.apply(batches[1], 1)
+    assert normalized(store.current().collect()) == before
+    assert sorted(r.order_time_id for r in store.current().collect()) == ["202002", "202004"]

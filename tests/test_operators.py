@@ -184,14 +184,20 @@ def test_latest_row_does_not_depend_on_the_session_time_zone(spark):
     assert out == {1: "after", 2: "a"}
 
 
-def test_many_copies_expand_in_chunks(spark):
+def test_many_copies_expand_in_stretches(spark):
     from starloom.operators.dedupe import COPIES, expand_copies
     df = spark.createDataFrame([("a", 7), ("b", 2), ("c", 1)], f"v string, {COPIES} long")
-    out = expand_copies(df, "n", chunk=3).collect()
+    out = expand_copies(df, "n", per_call=3).collect()
     got = sorted((r.v, r.n) for r in out)
     assert got == [("a", i) for i in range(1, 8)] + [("b", 1), ("b", 2), ("c", 1)]
 
 
+def test_rekey_treats_null_as_a_key(spark):
+    rows = [_order(None, 1), _order(None, 2), _order(5, 1)]
+    out = rekey_duplicates(_orders(spark, rows), "order_id", [("customer_id", True), ("entered_at", True)])
+    assert sorted((r.order_id or 0, r.customer_id) for r in out.collect()) == [(0, 1), (5, 1), (6, 2)]
+
+
 def test_rekey_with_a_hot_group_of_copies(spark):
     rows = [_order(5, 1)] * 50 + [_order(5, 2)] * 3 + [_order(6, 1)]
     out = rekey_duplicates(_orders(spark, rows), "order_id", [("customer_id", True), ("entered_at", True)],
@@ -200,10 +206,8 @@ def test_rekey_with_a_hot_group_of_copies(spark):
     assert ids == [5, 6] + list(range(7, 7 + 52))
 
 
-def test_column_changes_and_small_scalars(spark):
+def test_column_changes(spark):
     import pytest
-    from starloom.functions.bands import rating_dim_labels
-    from starloom.functions.formats import nvl, round_half_up
     from starloom.operators.mutation import add_columns, drop_columns
     df = spark.createDataFrame([(1, Decimal("2.5")), (2, None)], "k int, v decimal(5,2)")
     added = add_columns(df, {"note": "string", "n": "bigint"})
@@ -211,9 +215,6 @@ def test_column_changes_and_small_scalars(spark):
     assert drop_columns(added, ["note"]).columns == ["k", "v", "n"]
     with pytest.raises(ValueError):
         drop_columns(df, ["missing"])
-    out = df.select(round_half_up("v").alias("r"), nvl("v", Decimal("0")).alias("z")).collect()
-    assert [r.r for r in out] == [Decimal("3"), None] and out[1].z == Decimal("0")
-    assert rating_dim_labels(spark).count() == 6
 
 
 def test_null_key_labels_differ_from_subtotal_labels(spark):

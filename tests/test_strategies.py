@@ -1,39 +1,15 @@
-"""Results do not depend on the join strategy asked for or on the number of
-shuffle partitions; literal rows and date masks read as the source meant."""
+"""Results do not depend on the number of shuffle partitions; literal rows and date masks read as the source meant."""
 
 import datetime as dt
 import os
 from decimal import Decimal
 
-import pytest
-from pyspark.sql import functions as F
-
 from oracle import normalized
 from starloom.functions.formats import parse_date
-from starloom.operators.joins import join_with_strategy
 from starloom.plans import sales_jobs
 from starloom.sources.sinks import insert_rows
 
 
-def _plan(df):
-    return df._jdf.queryExecution().executedPlan().toString()
-
-
-@pytest.mark.parametrize("strategy,node", [("merge", "SortMergeJoin"), ("shuffle_hash", "ShuffledHashJoin"),
-                                           ("broadcast", "BroadcastHashJoin"), ("nested_loop", "CartesianProduct")])
-def test_join_strategy_changes_the_plan_not_the_result(spark, strategy, node):
-    a = spark.range(0, 200).select((F.col("id") % 20).alias("k"), F.col("id").alias("v"))
-    b = spark.range(0, 20).select(F.col("id").alias("k"), (F.col("id") * 2).alias("w"))
-    auto = join_with_strategy(a, b, "k")
-    hinted = join_with_strategy(a, b, "k", strategy=strategy)
-    spark.conf.set("spark.sql.adaptive.enabled", "false")
-    try:
-        assert node in _plan(hinted)
-    finally:
-        spark.conf.set("spark.sql.adaptive.enabled", "true")
-    assert normalized(auto.collect()) == normalized(hinted.collect())
-
-
 def test_report_does_not_depend_on_shuffle_partitions(spark, data_dir):
     root = os.path.join(data_dir, "odd")
     before = spark.conf.get("spark.sql.shuffle.partitions")

@@ -1,4 +1,4 @@
-"""The truck mart on the five-trip delivery log, with results worked out by hand."""
+"""The truck mart on a small made-up delivery log, with results worked out by hand."""
 
 import datetime as dt
 from decimal import Decimal
@@ -7,39 +7,32 @@ from starloom.plans.trucks import delivery_cost_fact, store_cost_allocation, tri
 
 
 def _inputs(spark):
-    trucks = spark.createDataFrame(
-        [("Truck1", Decimal("1.20")), ("Truck2", Decimal("1.50")), ("Truck3", Decimal("0.80"))],
-        "truck_id string, cost_per_km decimal(5,2)")
-    april, july = dt.date(2013, 4, 14), dt.date(2013, 7, 15)
+    trucks = spark.createDataFrame([("Heron", Decimal("1.10")), ("Ibis", Decimal("2.00"))],
+                                   "truck_id string, cost_per_km decimal(5,2)")
     trips = spark.createDataFrame(
-        [("Trip1", april, "Truck1", 370), ("Trip2", april, "Truck2", 570), ("Trip3", april, "Truck3", 250),
-         ("Trip4", july, "Truck1", 450), ("Trip5", july, "Truck2", 175)],
+        [("N1", dt.date(2019, 1, 20), "Heron", 100), ("N2", dt.date(2019, 4, 2), "Ibis", 45),
+         ("N3", dt.date(2019, 10, 5), "Heron", 30)],
         "trip_id string, trip_date date, truck_id string, total_km int")
-    pairs = [("Trip1", s) for s in ("M1", "M2", "M3", "M4", "M8")] + [("Trip2", s) for s in ("M1", "M2", "M4")]
-    destinations = spark.createDataFrame(pairs, "trip_id string, store_id string")
+    destinations = spark.createDataFrame(
+        [("N1", "Q"), ("N1", "P"), *[("N2", store) for store in "TSRQ"]], "trip_id string, store_id string")
     return trucks, trips, destinations
 
 
 def test_delivery_cost_fact(spark):
     trucks, trips, _ = _inputs(spark)
     fact = {r.trip_id: (r.season_id, r.total_delivery_cost) for r in delivery_cost_fact(trucks, trips).collect()}
-    assert fact == {"Trip1": ("2", Decimal("444.00")), "Trip2": ("2", Decimal("855.00")),
-                    "Trip3": ("2", Decimal("200.00")), "Trip4": ("3", Decimal("540.00")),
-                    "Trip5": ("3", Decimal("262.50"))}
-    assert sum(v for _, v in fact.values()) == Decimal("2301.50")
+    assert fact == {"N1": ("1", Decimal("110.00")), "N2": ("2", Decimal("90.00")), "N3": ("4", Decimal("33.00"))}
 
 
 def test_weighted_trip_dimension(spark):
     _, trips, destinations = _inputs(spark)
-    dim = {r.trip_id: r for r in trip_weighted_dim(trips, destinations).collect()}
-    assert set(dim) == {"Trip1", "Trip2"}
-    assert dim["Trip1"].store_group_list == "M1_M2_M3_M4_M8" and abs(dim["Trip1"].weight_factor - 0.2) < 1e-12
-    assert dim["Trip2"].store_group_list == "M1_M2_M4" and abs(dim["Trip2"].weight_factor - 1 / 3) < 1e-12
+    dim = {r.trip_id: (r.store_group_list, r.weight_factor) for r in trip_weighted_dim(trips, destinations).collect()}
+    assert dim == {"N1": ("P_Q", 0.5), "N2": ("Q_R_S_T", 0.25)}
 
 
 def test_cost_through_the_bridge(spark):
     trucks, trips, destinations = _inputs(spark)
     fact = delivery_cost_fact(trucks, trips)
     rows = store_cost_allocation(fact, trip_weighted_dim(trips, destinations), destinations).collect()
-    assert sum(r.unweighted_cost for r in rows) == Decimal("4785.00")
-    assert abs(sum(r.weighted_cost for r in rows) - 1299.0) < 1e-9
+    assert sum(r.unweighted_cost for r in rows) == 2 * 110 + 4 * 90
+    assert abs(sum(r.weighted_cost for r in rows) - 200) < 1e-9
