@@ -10,7 +10,7 @@ sizes) decides which side is broadcast.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starloom.functions.bands import credit_band, observed_credit_band, sales_season
@@ -52,6 +52,22 @@ def customer_countries(customers: DataFrame) -> DataFrame:
             .groupBy("customer_id").agg(F.max_by("country_id", "updated_at").alias("country_id")))
 
 
+def customer_history(customers: DataFrame) -> DataFrame:
+    """Each customer's versions of country and credit limit, with the time each one held.
+
+    A record that changes neither continues the version before it.
+    """
+    by_time = Window.partitionBy("customer_id").orderBy("updated_at")
+    state = F.struct("country_id", "credit_limit")
+    records = customers.select("customer_id", "country_id", "credit_limit", "updated_at").distinct()
+    versions = (records.withColumns({"_before": F.lag(state).over(by_time), "_nth": F.row_number().over(by_time)})
+                .where((F.col("_nth") == 1) | ~state.eqNullSafe(F.col("_before"))))
+    until = F.lead("updated_at").over(by_time)
+    return versions.select("customer_id", F.col("updated_at").alias("valid_from"), until.alias("valid_to"),
+                           until.isNull().alias("is_current"), "country_id", "credit_limit",
+                           credit_band("credit_limit").alias("credit_type"))
+
+
 def clean_order_headers(orders: DataFrame, max_order_id=None) -> DataFrame:
     """Re-key repeated order ids and drop direct orders without a sales rep.
 
@@ -226,7 +242,7 @@ def sales_detail_rows(orders_clean: DataFrame, lines: DataFrame, customers_clean
             .select("order_id", "order_mode", "product_id", "order_date",
                     year_month_key("order_date").alias("order_time_id"),
                     "region_id", sales_season("order_date").alias("season_id"),
-                    "total_price"))
+                    "promotion_id", "total_price"))
 
 
 SALES_FACT_KEYS = ["order_mode", "product_id", "order_time_id", "region_id", "season_id"]

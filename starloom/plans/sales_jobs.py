@@ -261,6 +261,24 @@ def report_moving_product_sales(spark: SparkSession, root: str) -> DataFrame:
                                   S.clean_warehouses(src.raw["warehouses"]))
 
 
+def report_sales_by_promotion(spark: SparkSession, root: str) -> DataFrame:
+    """Sales by promotion label and year, adding up to the sales fact."""
+    src = SalesSources(spark, root)
+    return R.sales_by_promotion(src.details, src.raw["promotions"])
+
+
+def report_warehouse_stock_value(spark: SparkSession, root: str) -> DataFrame:
+    """Stock of each warehouse at list price, with the total of its region."""
+    r = _read(spark, root, "inventories", "products", "warehouses", "locations", "nation", "region")
+    return R.warehouse_stock_value(r["inventories"], r["products"], r["warehouses"],
+                                   S.geography_flat_dim(r["locations"], r["nation"], r["region"]))
+
+
+def customer_history_dim(spark: SparkSession, root: str) -> DataFrame:
+    """Which country, credit limit and credit band each customer had, and from when to when, written."""
+    return _written(spark, root, S.customer_history(read_table(spark, root, "customer_accounts")), "customer_history_dim")
+
+
 # ---------------------------------------------------------------- checks on the built fact
 
 def reconcile_sales_fact(spark: SparkSession, root: str) -> DataFrame:

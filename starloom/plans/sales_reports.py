@@ -8,7 +8,7 @@ product name), never by the number of fact rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starloom.functions.bands import season_dim
@@ -38,9 +38,36 @@ def average_sales_rollup(fact: DataFrame, region: DataFrame) -> DataFrame:
     """Mean sales per fact row by year, then region, with subtotals, as money."""
     rows = (fact.select(F.substring("order_time_id", 1, 4).alias("yr"), "region_id", "total_sales")
             .join(regions(region), "region_id"))
-    rolled = subtotals(rows, ["yr", "region_name"], [F.avg("total_sales").alias("_avg")], kind="rollup",
+    rolled = subtotals(rows, ["yr", "region_name"], [F.sum("total_sales").alias("_sum"), F.count("total_sales").alias("_n")],
+                       kind="rollup",
                        labels={"yr": ("year", "All Years"), "region_name": ("region", "All Regions")})
-    return rolled.select("year", "region", format_money("_avg", 0).alias("average_sales"))
+    # whole units straight from the exact sum, so that the mean is rounded only once
+    units = F.when(F.col("_n") > 0, F.expr("(200 * abs(_sum) + 100 * _n) div (200 * _n)") * F.signum("_sum").cast("int"))
+    return rolled.select("year", "region", format_money(units, 0).alias("average_sales"))
+
+
+def sales_by_promotion(details: DataFrame, promotions: DataFrame) -> DataFrame:
+    """Sales by promotion label and year; an order counts once per line, as in the sales fact.
+
+    The detail rows are summed per promotion and year before labels are attached.
+    """
+    year = F.substring("order_time_id", 1, 4).alias("year")
+    sums = details.groupBy("promotion_id", year).agg(F.sum("total_price").alias("_sales"))
+    return (sums.join(promotions.select("promotion_id", "discount"), "promotion_id")
+            .groupBy("discount", "year").agg(F.sum("_sales").cast("decimal(22,2)").alias("total_sales")))
+
+
+def warehouse_stock_value(inventories: DataFrame, products: DataFrame, warehouses: DataFrame,
+                          geography: DataFrame) -> DataFrame:
+    """Stock of each warehouse at list price, with the total of its region."""
+    value = F.col("quantity_on_hand") * F.col("list_price")
+    stock = (inventories.join(products.select("product_id", "list_price"), "product_id")
+             .groupBy("warehouse_id").agg(F.sum(value).cast("decimal(31,2)").alias("stock_value"))
+             .join(warehouses.select("warehouse_id", "warehouse_name", "location_id"), "warehouse_id")
+             .join(geography.select("location_id", "region_name"), "location_id"))
+    regional = F.sum("stock_value").over(Window.partitionBy("region_name")).cast("decimal(38,2)")
+    return stock.select("warehouse_id", "warehouse_name", "region_name", "stock_value",
+                        regional.alias("region_stock_value"))
 
 
 def season_region_rank(fact: DataFrame, region: DataFrame) -> DataFrame:

@@ -44,7 +44,7 @@ sales_detail AS (
          CASE WHEN month(o.order_date) IN (12, 1, 2) THEN 1 WHEN month(o.order_date) IN (3, 4, 5) THEN 2
               WHEN month(o.order_date) IN (6, 7, 8) THEN 3 WHEN month(o.order_date) IN (9, 10, 11) THEN 4 END
            AS season_id,
-         o.total_price
+         o.promotion_id, o.total_price
   FROM order_lines l
   JOIN clean_orders o ON l.order_id = o.order_id
   JOIN clean_customers c ON o.customer_id = c.customer_id
@@ -370,11 +370,49 @@ WITH {_WAREHOUSE_CTES}
                 "warehouse_dim": "SELECT * FROM warehouses"})
 
 # Reference SQL of each job that has one, by job name.
+REPORT_SALES_BY_PROMOTION_SQL = f"""
+WITH {CLEAN_ORDERS_CTE}, {CLEAN_CUSTOMERS_CTE}, {SALES_DETAIL_CTE}
+SELECT p.discount, substr(d.order_time_id, 1, 4) AS year, CAST(sum(d.total_price) AS DECIMAL(22,2)) AS total_sales
+FROM sales_detail d JOIN promotions p ON d.promotion_id = p.promotion_id
+GROUP BY ALL"""
+
+REPORT_WAREHOUSE_STOCK_VALUE_SQL = """
+WITH stock AS (
+  SELECT w.warehouse_id, w.warehouse_name, r.r_name AS region_name, sum(i.quantity_on_hand * p.list_price) AS v
+  FROM inventories i JOIN products p ON i.product_id = p.product_id JOIN warehouses w ON i.warehouse_id = w.warehouse_id
+  JOIN locations l ON w.location_id = l.location_id JOIN nation n ON l.country_id = n.n_nationkey
+  JOIN region r ON n.n_regionkey = r.r_regionkey
+  GROUP BY ALL
+)
+SELECT warehouse_id, warehouse_name, region_name, CAST(v AS DECIMAL(31,2)) AS stock_value,
+       CAST((SELECT sum(v) FROM stock t WHERE t.region_name = s.region_name) AS DECIMAL(38,2)) AS region_stock_value
+FROM stock s"""
+
+CUSTOMER_HISTORY_DIM_SQL = """
+WITH records AS (SELECT DISTINCT customer_id, country_id, credit_limit, updated_at FROM customer_accounts),
+starts AS (
+  SELECT * FROM records r
+  WHERE NOT EXISTS (
+    SELECT 1 FROM records b
+    WHERE b.customer_id = r.customer_id AND b.country_id IS NOT DISTINCT FROM r.country_id
+      AND b.credit_limit IS NOT DISTINCT FROM r.credit_limit
+      AND b.updated_at = (SELECT max(updated_at) FROM records x
+                          WHERE x.customer_id = r.customer_id AND x.updated_at < r.updated_at))
+)
+SELECT customer_id, updated_at AS valid_from, next_at AS valid_to, next_at IS NULL AS is_current, country_id, credit_limit,
+       CASE WHEN credit_limit <= 1500 THEN 'Low' WHEN credit_limit <= 3500 THEN 'Med'
+            WHEN credit_limit > 3500 THEN 'High' END AS credit_type
+FROM (SELECT *, min(updated_at) OVER (PARTITION BY customer_id ORDER BY updated_at
+                                      ROWS BETWEEN 1 FOLLOWING AND UNBOUNDED FOLLOWING) AS next_at FROM starts)"""
+
 SALES_REFERENCE_SQL = {
     "clean_order_headers": CLEAN_ORDER_HEADERS_SQL,
     "clean_customer_accounts": CLEAN_CUSTOMER_ACCOUNTS_SQL,
     "clean_staff": CLEAN_STAFF_SQL,
     "sales_order_fact": SALES_ORDER_FACT_SQL,
+    "report_sales_by_promotion": REPORT_SALES_BY_PROMOTION_SQL,
+    "report_warehouse_stock_value": REPORT_WAREHOUSE_STOCK_VALUE_SQL,
+    "customer_history_dim": CUSTOMER_HISTORY_DIM_SQL,
     "customer_credit_fact": CUSTOMER_CREDIT_FACT_SQL,
     "employee_salary_fact": EMPLOYEE_SALARY_FACT_SQL,
     "order_time_dim": ORDER_TIME_DIM_SQL,
