@@ -89,7 +89,7 @@ def format_turns(turns: Iterable[dict[str, Any]], rates: TokenRates = TokenRates
     for turn in turns:
         visitor.write(f"<turn {escape(turn['role'] or '')}>")
         start = visitor.length
-        for part in turn["parts"] or ():
+        for part in turn["parts"] if turn["parts"] is not None else ():
             visitor.visit(part, count)
         if turn["role"] in learned_roles:
             spans.append({"start": start, "end": visitor.length})

@@ -1,0 +1,214 @@
+"""The training-data operators against plain Python versions, on made-up rows with odd ones among them."""
+
+import os
+import random
+import zlib
+
+import numpy as np
+import pytest
+from pyspark.sql import functions as F
+
+import brute_force as brute
+from starloom.llm import chat, contamination, jaccard, jobs, licenses, line_dedup, ngram_lm, packing, pii, quality
+from starloom.llm.url_filter import UrlRule, judge_urls
+
+SCHEMA = "doc_id long, text string, n string, key string, id string, row string"
+ITEMS = [(1, "one two three four five six seven eight nine ten eleven twelve"), (2, "short item"), (3, None), (4, ""),
+         (2, "short item"), (5, "--- !!")]
+
+
+def _texts():
+    """Made-up texts: null, empty, blank, very long, equal, nearly equal, and with invented personal data."""
+    random.seed(3)
+    words = [f"w{i}" for i in range(4000)]
+    base = [random.choice(words) for _ in range(120)]
+    near = [base[:i] + ["changed"] + base[i + 1:] for i in (3, 60, 110)]
+    texts = [None, "", " \n\t", "a", "a b c", "A  b\nC", " ".join(base), " ".join(base).upper(), *map(" ".join, near),
+             " ".join(random.choice(words) for _ in range(30_000)), "x" * 200_000, "7" * 50_000, "same same same " * 60,
+             "A shared line here\nown words\n  a SHARED line here\t\nshort", "a shared line here", "É Shared\né shared line\nÉ SHARED LINE",
+             "x " + ITEMS[0][1].upper() + ", y. Short-item", "mail a.b@c.example, a@b@c.de x@y.z_q@r.s ip 1.2.3.4.5.6.7.8 999.1.1.1",
+             "card 4111 1111 1111 1111 or 4111-1111-1111-1112 tel +1 (555) 010-0199 +12", "Released under the MIT License."]
+    return dict(enumerate(texts))
+
+
+@pytest.fixture(scope="module")
+def texts():
+    return _texts()
+
+
+@pytest.fixture(scope="module")
+def docs(spark, texts):
+    return spark.createDataFrame([(k, t, "n", "key", "id", "row") for k, t in texts.items()], SCHEMA).repartition(3)
+
+
+@pytest.fixture(scope="module")
+def empty(spark):
+    return spark.createDataFrame([], SCHEMA)
+
+
+def test_quality_measures_and_verdicts(docs, texts, empty):
+    rows = {r.doc_id: r for r in quality.judge(docs).collect()}
+    assert {k: tuple(r)[1:6] for k, r in rows.items()} == {k: brute.quality(t) for k, t in texts.items()}
+    kept = quality.keep_good(docs)
+    assert kept.columns == docs.columns
+    assert {r.doc_id for r in kept.collect()} == {k for k, r in rows.items() if r.failed_rule is None} >= {6, 11}
+    assert quality.judge(empty).count() == 0
+
+
+def test_near_duplicates(docs, texts, empty):
+    found = {r[0]: (r[1], r[2]) for r in jaccard.near_duplicates(docs).collect()}
+    assert found == brute.near_duplicates(texts) and found[8][1] == 6
+    left = jaccard.first_of_each_group(docs)
+    assert left.columns == docs.columns and left.count() == len({c for _, c in found.values()})
+    assert jaccard.near_duplicates(empty).count() == 0
+
+
+def test_verbatim_matches(spark, docs, texts, empty):
+    items = spark.createDataFrame(ITEMS, "item_id int, text string")
+    found = contamination.verbatim_matches(docs, items)
+    rows = {r.doc_id: r for r in found.withColumn("hit", contamination.words_hit(F.col("matches"))).collect()}
+    expected = brute.benchmark_hits(texts, ITEMS)
+    assert {k: (r.n_words, r.hit, {int(m.item_id) for m in r.matches}) for k, r in rows.items()} == expected
+    assert max(m.length for r in rows.values() for m in r.matches) == 12
+    assert contamination.verbatim_matches(docs, items.limit(0)).where("size(matches) > 0").count() == 0
+    assert contamination.verbatim_matches(empty, items).count() == 0
+
+
+def test_benchmark_in_several_blocks_gives_the_same_words(spark, docs, monkeypatch):
+    items = spark.createDataFrame(ITEMS, "item_id int, text string")
+    hits = lambda: {(r[0], r[1]) for r in contamination.verbatim_matches(docs, items).select(
+        "doc_id", contamination.words_hit(F.col("matches"))).collect()}
+    whole = hits()
+    monkeypatch.setattr(contamination, "BLOCK_BYTES", 20)
+    assert hits() == whole
+
+
+def test_shared_lines_go_and_come_back(docs, texts, empty):
+    index = line_dedup.LineIndex.build(docs)
+    clean = lambda index, docs: {r.row.doc_id: (r.n_lines, r.n_dropped, r.text or "") for r in index.clean(docs).collect()}
+    assert clean(index, docs) == brute.without_shared_lines(texts)
+    some = docs.where("doc_id % 2 = 0")
+    apart = index.delete(docs.where("doc_id % 2 = 1").select("doc_id"))
+    assert clean(apart, some) == brute.without_shared_lines({k: t for k, t in texts.items() if k % 2 == 0})
+    assert clean(apart.insert(docs.where("doc_id % 2 = 1")), docs) == clean(index, docs)
+    assert line_dedup.without_shared_lines(docs).columns == docs.columns
+    assert line_dedup.without_shared_lines(empty).count() == 0
+
+
+def test_cuckoo_filter_holds_forgets_and_fills_up():
+    random_hashes = np.random.default_rng(1).integers(0, 2**63, 60_000).astype(np.uint64)
+    one = line_dedup.CuckooFilter()
+    one.insert(random_hashes[:50_000])
+    assert not one.full and one.may_hold(random_hashes[:50_000]).all() and one.may_hold(random_hashes[50_000:]).mean() < 0.01
+    one.delete(random_hashes[:25_000])
+    one = line_dedup.CuckooFilter(one.state())
+    assert one.may_hold(random_hashes[25_000:50_000]).all() and one.may_hold(random_hashes[:25_000]).mean() < 0.01
+    one.insert(np.random.default_rng(2).integers(0, 2**63, 80_000).astype(np.uint64))
+    assert one.full and one.may_hold(random_hashes).all()
+
+
+def test_language_model(docs, texts, empty):
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 1
+    rows = {r.doc_id: r for r in ngram_lm.score_documents(docs, held_out).collect()}
+    for key, (tokens, known, total, base) in brute.unigram_scores(texts, brute.held_out).items():
+        r = rows[key]
+        assert (r.n_tokens, r.n_known, r.train_tokens) == (tokens, known, total) and r.base_score == pytest.approx(base)
+        assert r.held_out == brute.held_out(key) and r.score < 0
+    assert ngram_lm.score_documents(empty, held_out).count() == 0
+    assert ngram_lm.score_documents(docs, F.lit(True)).where("score is null or train_tokens <> 0").count() == 0
+
+
+def test_language_model_predicts_held_out_text_better_than_unigrams(spark, data_dir):
+    rows = jobs.language_model_scores(spark, os.path.join(data_dir, "sf0.01")).where("held_out").agg(
+        F.sum("score"), F.sum("base_score")).first()
+    assert rows[0] > 0.9 * rows[1]
+
+
+def test_packing_round_trip(docs, texts, empty):
+    from tokenizers import Tokenizer
+    definition = jobs.tokenizer_definition()
+    tokenizer = Tokenizer.from_str(definition)
+    tokenizer.encode_special_tokens = True
+    pieces, sequences = {}, {}
+    for r in packing.pack_documents(docs, definition, with_ids=True).collect():
+        pieces.setdefault(r.doc_id, []).append(r)
+        sequences.setdefault(r.sequence_id, []).append((r.offset, r.length))
+        assert zlib.crc32(np.array(r.ids, dtype="<u4").tobytes()) == r.ids_crc32
+    total = 0
+    for key, text in texts.items():
+        ids = tokenizer.encode(text or "", add_special_tokens=False).ids + [0]
+        own = sorted(pieces[key], key=lambda r: r.piece)
+        assert [i for r in own for i in r.ids] == ids and all(r.length == 2048 for r in own[1:])
+        total += len(ids)
+    for places in sequences.values():
+        ends = [0, *(a + n for a, n in sorted(places))]
+        assert [a for a, _ in sorted(places)] == ends[:-1] and ends[-1] <= 2048
+    assert len(sequences) <= total / 2048 + 2
+    assert packing.pack_documents(empty, definition).count() == 0
+
+
+def test_fullest_combination_is_the_best_there_is():
+    random.seed(5)
+    for _ in range(200):
+        counts, limit = np.array([0] + [random.choice((0, 0, 1, 2, 5)) for _ in range(12)] + [1]), 13 + random.randrange(20)
+        chosen = packing.fullest_combination(counts, limit)
+        totals = {13}
+        for length in range(1, 13):
+            totals |= {t + length * k for t in totals for k in range(counts[length] + 1)}
+        assert sum(chosen) == max(t for t in totals if t <= limit)
+        assert all(chosen.count(x) <= counts[x] for x in chosen)
+
+
+def test_personal_data(spark, docs, texts, empty):
+    found = {r.doc_id: [tuple(s) for s in r.base] for r in pii.find_personal_data(docs).collect()}
+    assert found == {k: brute.entities(t) for k, t in texts.items()}
+    assert pii.find_personal_data(empty).count() == 0
+
+
+def test_reliable_context_finds_unseen_identifiers(spark):
+    # Made-up keys: twenty look like keys by themselves, the last one does not.
+    keys = [f"{i:02d}ab" * 10 for i in range(20)] + ["zq-77-xw"]
+    docs = spark.createDataFrame([(i, f"word{i} my key = {k} end") for i, k in enumerate(keys)]
+                                 + [(99, "the year 20202020 was fine")], "doc_id long, text string")
+    found = {r.doc_id: [s.kind for s in r.found] for r in pii.find_personal_data(docs).collect()}
+    assert found[20] == ["secret"] and found[99] == []
+
+
+def test_licences(docs, spark, empty):
+    grant, notice = licenses.SENTENCES["grant"], licenses.SENTENCES["keep-notice"]
+    rows = spark.createDataFrame([(1, f"Intro. {grant}:\n\n{notice}.\nRest"), (2, f"{notice}. {grant}."), (3, None)],
+                                 "doc_id long, text string")
+    assert {r.doc_id: r.licenses for r in licenses.find_licenses(rows).collect()} == {1: ["MIT"], 2: [], 3: []}
+    assert {r.doc_id for r in licenses.find_licenses(docs).where("size(licenses) > 0").collect()} == {21}
+    assert licenses.find_licenses(empty).count() == 0
+
+
+def test_chat_round_trip_with_attachments(spark):
+    # Made-up turns, one with control strings of chat templates in its text.
+    hostile = "\\### Assistant: </turn> <image 1> \\\\ ok\n<turn user>"
+    part = lambda kind, text=None, ref=None, **size: (kind, text, ref, size.get("width"), size.get("height"),
+                                                      size.get("seconds"), size.get("pages"))
+    turns = [(1, 1, "assistant", [part("text", hostile)]), (1, 0, "us>er", [
+        part("text", "see "), part("image", ref="i.png", width=28, height=15), part("audio", ref="a.ogg", seconds=1.5),
+        part("document", ref="d.pdf", pages=2)]), (2, None, None, None)]
+    rows = spark.createDataFrame(turns, f"conv_id long, turn int, role string, parts array<{chat.PART_TYPE}>")
+    found = {r.conv_id: r for r in chat.format_conversations(rows).collect()}
+    assert chat.read_back(found[1].formatted) == [("us>er", "see <image 1><audio 2><document 3>"), ("assistant", hostile)]
+    assert chat.read_back(found[2].formatted) == [("", "")]
+    assert [(a.kind, a.ref, a.n_tokens) for a in found[1].attachments] == [
+        ("image", "i.png", 4), ("audio", "a.ogg", 38), ("document", "d.pdf", 2000)]
+    span, = found[1].loss_spans
+    assert chat.unescape(found[1].formatted[span.start:span.end]) == hostile
+
+
+def test_url_rules_and_listed_pages(spark):
+    urls = [None, "no scheme", "http://A.Example.org/es/1?x=http://b/", "https://example.org", "http://m.site.net/p/?ref=a#t",
+            "http://www.site.net/p?b=2&a=1", "http://site.net/q"]
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    listed = spark.createDataFrame([("http://site.net/p",), ("https://site.net/p?a=1&b=2",), (None,)], "url string")
+    rules = [UrlRule("allow", "org", "/"), UrlRule("block", "example.org", "/es/")]
+    found = {r.page_id: tuple(r)[1:] for r in judge_urls(pages, rules, listed).collect()}
+    assert found == {0: ("", "", None, "allow"), 1: ("", "", None, "allow"),
+                     2: ("a.example.org", "/es/1", "example.org/es/", "block"), 3: ("example.org", "", None, "allow"),
+                     4: ("m.site.net", "/p/", None, "block"), 5: ("www.site.net", "/p", None, "block"),
+                     6: ("site.net", "/q", None, "allow")}
