@@ -11,6 +11,10 @@ many places as the sets have shingles that only one of them holds:
   candidates whose symmetric difference must be too large.
 
 What remains is compared exactly, shingle by shingle.
+
+A block that holds a common passage, or a large family of copies, makes a large
+group.  Its texts are first linked to a few others each; pairs that are then
+still apart are found through the rarest shingles of both texts.
 """
 
 from __future__ import annotations
@@ -24,6 +28,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starloom.llm.graph import components
+from starloom.llm.large_groups import pairs_across, rarest_shingles
 from starloom.llm.tables import keep
 from starloom.llm.words import WHITE_SPACE, hash_words, mix, slices, window_hashes
 
@@ -32,8 +37,8 @@ from starloom.llm.words import WHITE_SPACE, hash_words, mix, slices, window_hash
 #: chance below 1e-9.  Sets of fewer than 64 shingles use all their blocks.
 JOINED_BLOCKS = 48
 _NARROW_WORDS = 16
-#: Members of a block's group that a text is compared with when it is not yet
-#: in their component.
+#: Members of a group that a text is compared with when it is not yet in their
+#: component.  Larger groups are finished by :mod:`starloom.llm.large_groups`.
 _NEIGHBOURS = 15
 
 
@@ -121,6 +126,33 @@ def _similar(pairs: DataFrame, sketches: DataFrame, sets: DataFrame, percent: in
             .select("a", "b"))
 
 
+def _placed(members: DataFrame, found: DataFrame) -> DataFrame:
+    """Group members (key, size, id) with their component so far, where a group spans several."""
+    placed = (members.join(found.withColumnRenamed("node", "id"), "id", "left")
+              .select("key", "size", "id", F.coalesce("component", "id").alias("component")))
+    mixed = (placed.groupBy("key").agg(F.min("component").alias("x"), F.max("component").alias("y"))
+             .where("x < y").select("key"))
+    return placed.join(mixed, "key", "left_semi")
+
+
+def _neighbours(placed: DataFrame, heads: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) of texts in different components, each text with the 15 before it in its group.
+
+    These are all such pairs of a group of up to 16 texts.
+    """
+    # large groups are dealt out to parts of about a thousand rows
+    part = F.pmod(F.xxhash64("id", "key"), F.ceil(F.col("size") / 1000))
+    window = Window.partitionBy("key", "part").orderBy("order", "id").rowsBetween(-_NEIGHBOURS, -1)
+    candidate = lambda o: (o["component"] != F.col("component")) & _may_be_similar(
+        F.col("n"), F.col("narrow"), o["n"], o["narrow"], percent)
+    return (placed.join(heads.select("id", "n", "narrow"), "id")
+            .withColumns({"part": part, "order": F.xxhash64("key", "id")})
+            .withColumn("near", F.collect_list(F.struct("id", "component", "n", "narrow")).over(window))
+            .select("id", F.explode(F.transform(F.filter("near", candidate), lambda o: o["id"])).alias("other"))
+            .select(F.greatest("id", "other").alias("a"), F.least("id", "other").alias("b"))
+            .distinct())
+
+
 def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
                     shingle: int = 5, percent: int = 75) -> DataFrame:
     """One row per text: (id, n_shingles, component_id).
@@ -133,10 +165,9 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
 
     Texts with equal sets are joined once, through the one with the smallest
     id.  Within a group of equal blocks each text is compared with the group's
-    smallest id first, and then only with members still in other components,
-    so the work grows with the number of texts, not of pairs.  In groups of
-    more than 16 such texts each meets 15 others per block; a pair shares
-    many blocks, most of them in smaller groups.
+    smallest id first, and then only with members still in other components.
+    Pairs that meet in groups of more than 16 texts only are found again by
+    their rarest shingles, so that none is left out.
     """
     if shingle < 1 or percent < 75:
         raise ValueError("the sketches are sized for a similarity of 75 percent or more")
@@ -156,24 +187,15 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
 
     to_lead = shared.where("id <> lead").select(F.col("id").alias("a"), F.col("lead").alias("b")).distinct()
     links = keep(_similar(to_lead, heads, sets, percent))
+    across = _neighbours(_placed(shared, components(links)), heads, percent).join(to_lead, ["a", "b"], "left_anti")
+    links = keep(links.unionByName(_similar(across, heads, sets, percent)))
     found = components(links)
 
-    placed = (shared.join(found.withColumnRenamed("node", "id"), "id", "left")
-              .select("key", "size", "id", F.coalesce("component", "id").alias("component")))
-    mixed = (placed.groupBy("key").agg(F.min("component").alias("x"), F.max("component").alias("y"))
-             .where("x < y").select("key"))
-    # large groups are dealt out to parts of about a thousand rows
-    part = F.pmod(F.xxhash64("id", "key"), F.ceil(F.col("size") / 1000))
-    window = Window.partitionBy("key", "part").orderBy("order", "id").rowsBetween(-_NEIGHBOURS, -1)
-    candidate = lambda o: (o["component"] != F.col("component")) & _may_be_similar(
-        F.col("n"), F.col("narrow"), o["n"], o["narrow"], percent)
-    across = (placed.join(mixed, "key", "left_semi").join(heads.select("id", "n", "narrow"), "id")
-              .withColumns({"part": part, "order": F.xxhash64("key", "id")})
-              .withColumn("near", F.collect_list(F.struct("id", "component", "n", "narrow")).over(window))
-              .select("id", F.explode(F.transform(F.filter("near", candidate), lambda o: o["id"])).alias("other"))
-              .select(F.greatest("id", "other").alias("a"), F.least("id", "other").alias("b"))
-              .distinct().join(to_lead, ["a", "b"], "left_anti"))
-    found = components(links.unionByName(_similar(across, heads, sets, percent)))
+    apart = _placed(shared.where(F.col("size") > _NEIGHBOURS + 1), found).select("id").distinct()
+    rare = keep(_placed(rarest_shingles(sets.join(apart, "id", "left_semi"), percent), found))
+    rest = (_neighbours(rare.where(F.col("size") <= _NEIGHBOURS + 1), heads, percent)
+            .unionByName(pairs_across(rare.where(F.col("size") > _NEIGHBOURS + 1), heads, percent)).distinct())
+    found = components(links.unionByName(_similar(rest, heads, sets, percent)))
 
     by_digest = (classes.join(found.withColumnRenamed("node", "head"), "head", "left")
                  .select("digest", F.coalesce("component", "head").alias("component")))

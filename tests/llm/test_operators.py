@@ -9,7 +9,8 @@ import pytest
 from pyspark.sql import functions as F
 
 import brute_force as brute
-from starloom.llm import chat, contamination, jaccard, jobs, licenses, line_dedup, ngram_lm, packing, pii, quality
+from starloom.llm import (chat, contamination, jaccard, jobs, large_groups, licenses, line_dedup, ngram_lm, packing, pii,
+                          quality)
 from starloom.llm.url_filter import UrlRule, judge_urls
 
 SCHEMA = "doc_id long, text string, n string, key string, id string, row string"
@@ -63,6 +64,30 @@ def test_near_duplicates(docs, texts, empty):
     assert jaccard.near_duplicates(empty).count() == 0
 
 
+def test_near_duplicates_in_large_groups(spark, monkeypatch):
+    # Made-up texts: a chain in which only adjacent ones are similar, and unlike texts around one common passage.
+    random.seed(4)
+    long, passage = [f"w{i}" for i in range(1200)], [f"p{i}" for i in range(150)]
+    texts = [" ".join(long[i:i + 200]) for i in range(0, 1000, 25)]
+    texts += [" ".join(passage + [f"{k}u{i}" for i in range(100)]) for k in range(40)]
+    random.shuffle(texts)
+    texts = dict(enumerate(texts))
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    monkeypatch.setattr(jaccard, "_NEIGHBOURS", 1)
+    monkeypatch.setattr(large_groups, "_PART", 3)
+    found = {r[0]: (r[1], r[2]) for r in jaccard.near_duplicates(docs).collect()}
+    assert found == brute.near_duplicates(texts) and len({c for _, c in found.values()}) == 41
+
+
+def test_pairs_across_components_of_a_large_group(spark, monkeypatch):
+    monkeypatch.setattr(large_groups, "_PART", 3)
+    component = {i: 0 if i < 12 else i for i in range(20)}
+    placed = spark.createDataFrame([(7, i, c) for i, c in component.items()], "key long, id long, component long")
+    sketches = spark.createDataFrame([(i, 100, [0] * 16) for i in component], "id long, n long, narrow array<long>")
+    pairs = [tuple(r) for r in large_groups.pairs_across(placed, sketches, 75).collect()]
+    assert sorted(pairs) == [(a, b) for a in range(20) for b in range(a) if component[a] != component[b]]
+
+
 def test_verbatim_matches(spark, docs, texts, empty):
     items = spark.createDataFrame(ITEMS, "item_id int, text string")
     found = contamination.verbatim_matches(docs, items)
