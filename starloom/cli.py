@@ -12,7 +12,7 @@ from __future__ import annotations
 import argparse
 import sys
 
-from starloom.plans import charter, checks, maintenance, sales_jobs, staff_chain
+from starloom.plans import charter, checks, customer_sales, maintenance, sales_jobs, staff_chain
 
 
 def jobs() -> dict:
@@ -36,6 +36,7 @@ def jobs() -> dict:
         checks: ["check_required_columns", "check_duplicate_keys", "check_orphan_references", "check_column_bounds",
                  "quarantine_invalid_orders"],
         maintenance: ["incremental_sales_fact_merge", "customer_accounts_upsert"],
+        customer_sales: ["net_revenue_fact", "customer_retention_cohorts"],
         staff_chain: ["staff_management_chain"],
     }
     return {name: getattr(module, name) for module, listed in names.items() for name in listed}

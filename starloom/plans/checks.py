@@ -129,15 +129,18 @@ def order_failures(orders: DataFrame, customers: DataFrame, promotions: DataFram
     Membership in customers, promotions and staff is a left join with the
     distinct parent keys, so no order row is multiplied.  The key sets grow
     with the data, so whether one is broadcast is left to Spark's size
-    estimates and adaptive execution.
+    estimates and adaptive execution.  Most online orders have no sales rep;
+    they are joined on a random key instead of NULL, so that they do not meet
+    in one partition, and what they find there is not used.
     """
     cust = customers.select(F.col("customer_id")).distinct().withColumn("_cust", F.lit(True))
     promo = promotions.select("promotion_id").distinct().withColumn("_promo", F.lit(True))
-    reps = (staff.select(F.col("employee_id").alias("sales_rep_id")).distinct()
+    reps = (staff.select(F.col("employee_id").alias("_rep_key")).distinct()
             .withColumn("_rep", F.lit(True)))
-    joined = (orders.join(cust, "customer_id", "left")
+    rep_key = F.coalesce("sales_rep_id", F.xxhash64("order_id", "entered_at"))
+    joined = (orders.withColumn("_rep_key", rep_key).join(cust, "customer_id", "left")
               .join(promo, "promotion_id", "left")
-              .join(reps, "sales_rep_id", "left"))
+              .join(reps, "_rep_key", "left"))
     mode = F.col("order_mode")
     rules = [
         ("bad_mode", mode.isNull() | ~mode.isin(*ORDER_MODES)),

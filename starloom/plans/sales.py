@@ -171,17 +171,20 @@ def job_type_dim(jobs: DataFrame) -> DataFrame:
     return jobs.select("job_id", "job_title").distinct()
 
 
+def discounted_price(price: str, discount: str):
+    """The price under a promotion's label; NULL for a label without a known discount."""
+    factor = F.lit(None).cast("decimal(2,1)")
+    for label, value in DISCOUNT_FACTORS:
+        factor = F.when(F.col(discount) == label, F.lit(value).cast("decimal(2,1)")).otherwise(factor)
+    return (F.col(price) * factor).cast("decimal(18,4)")
+
+
 def product_price_history_dim(lines: DataFrame, orders_clean: DataFrame, promotions: DataFrame) -> DataFrame:
     """Distinct unit prices of each product under each promotion, discounted.
 
     Lines meet their orders with three columns, and the result is reduced to
     distinct (product, promotion, unit price) before promotions are attached.
     """
-    factor = None
-    for label, value in DISCOUNT_FACTORS:
-        cond = F.col("discount") == label
-        val = F.lit(value).cast("decimal(2,1)")
-        factor = F.when(cond, val) if factor is None else factor.when(cond, val)
     priced = (lines.select("order_id", "product_id", "unit_price")
               .join(orders_clean.select("order_id", "promotion_id"), "order_id")
               .select("product_id", "promotion_id", "unit_price").distinct()
@@ -189,7 +192,7 @@ def product_price_history_dim(lines: DataFrame, orders_clean: DataFrame, promoti
                                       F.col("pro_desc").alias("remarks"), "discount"), "promotion_id"))
     return (priced.select("product_id", "start_date", "end_date", "remarks", "unit_price", "discount")
             .distinct()
-            .withColumn("price", (F.col("unit_price") * factor).cast("decimal(18,4)")))
+            .withColumn("price", discounted_price("unit_price", "discount")))
 
 
 # ---------------------------------------------------------------- facts

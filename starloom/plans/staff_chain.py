@@ -43,15 +43,18 @@ def initial_pointers(staff: DataFrame) -> DataFrame:
 
 
 def jump(pointers: DataFrame) -> DataFrame:
-    """One doubling round: every pending pointer jumps to its target's pointer."""
+    """One doubling round: every pending pointer jumps to its target's pointer.
+
+    Resolved employees are not joined again, as most of them share one top
+    manager.
+    """
     target = pointers.select(F.col("employee_id").alias("ptr"), F.col("ptr").alias("_ptr2"),
                              F.col("dist").alias("_dist2"), F.col("state").alias("_state2"))
     pending = F.col("state") == PENDING
-    return (pointers.join(target, "ptr", "left")
-            .select("employee_id",
-                    F.when(pending, F.col("_ptr2")).otherwise(F.col("ptr")).alias("ptr"),
-                    F.when(pending, F.col("dist") + F.col("_dist2")).otherwise(F.col("dist")).alias("dist"),
-                    F.when(pending, F.col("_state2")).otherwise(F.col("state")).alias("state")))
+    jumped = (pointers.where(pending).join(target, "ptr")
+              .select("employee_id", F.col("_ptr2").alias("ptr"), (F.col("dist") + F.col("_dist2")).alias("dist"),
+                      F.col("_state2").alias("state")))
+    return pointers.where(~pending).select("employee_id", "ptr", "dist", "state").unionByName(jumped)
 
 
 def management_chain(staff: DataFrame) -> DataFrame:

@@ -6,14 +6,16 @@ import os
 import pytest
 
 from oracle import compare, duck_connection
-from starloom.plans import charter, checks, maintenance, sales_jobs, staff_chain
+from starloom.plans import charter, checks, customer_sales, maintenance, sales_jobs, staff_chain
 from starloom.plans.charter_sql import CHARTER_REFERENCE_SQL
 from starloom.plans.checks_sql import CHECKS_REFERENCE_SQL
+from starloom.plans.customer_sales_sql import CUSTOMER_SALES_REFERENCE_SQL
 from starloom.plans.sales_sql import SALES_REFERENCE_SQL
 
 JOBS = {
     **{name: getattr(charter, name) for name in CHARTER_REFERENCE_SQL},
     **{name: getattr(checks, name) for name in CHECKS_REFERENCE_SQL},
+    **{name: getattr(customer_sales, name) for name in CUSTOMER_SALES_REFERENCE_SQL},
     "staff_management_chain": staff_chain.staff_management_chain,
     "incremental_sales_fact_merge": maintenance.incremental_sales_fact_merge,
     "customer_accounts_upsert": maintenance.customer_accounts_upsert,
@@ -22,7 +24,7 @@ for _name in SALES_REFERENCE_SQL:
     if hasattr(sales_jobs, _name):
         JOBS[_name] = getattr(sales_jobs, _name)
 
-SQL = {**SALES_REFERENCE_SQL, **CHARTER_REFERENCE_SQL, **CHECKS_REFERENCE_SQL}
+SQL = {**SALES_REFERENCE_SQL, **CHARTER_REFERENCE_SQL, **CHECKS_REFERENCE_SQL, **CUSTOMER_SALES_REFERENCE_SQL}
 FOLDERS = ["sf0.001", "odd"]
 
 _connections = {}
