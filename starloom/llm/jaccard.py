@@ -153,6 +153,11 @@ def _neighbours(placed: DataFrame, heads: DataFrame, percent: int) -> DataFrame:
             .distinct())
 
 
+def _joined(found: DataFrame, links: DataFrame) -> DataFrame:
+    """The components ``found`` so far, joined by further links (a, b)."""
+    return components(found.select(F.col("node").alias("a"), F.col("component").alias("b")).unionByName(links))
+
+
 def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
                     shingle: int = 5, percent: int = 75) -> DataFrame:
     """One row per text: (id, n_shingles, component_id).
@@ -186,16 +191,15 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
                 .mapInArrow(_set_batches(shingle), f"id {id_type}, shingles array<bigint>"))
 
     to_lead = shared.where("id <> lead").select(F.col("id").alias("a"), F.col("lead").alias("b")).distinct()
-    links = keep(_similar(to_lead, heads, sets, percent))
-    across = _neighbours(_placed(shared, components(links)), heads, percent).join(to_lead, ["a", "b"], "left_anti")
-    links = keep(links.unionByName(_similar(across, heads, sets, percent)))
-    found = components(links)
+    found = components(_similar(to_lead, heads, sets, percent))
+    across = _neighbours(_placed(shared, found), heads, percent).join(to_lead, ["a", "b"], "left_anti")
+    found = _joined(found, _similar(across, heads, sets, percent))
 
     apart = _placed(shared.where(F.col("size") > _NEIGHBOURS + 1), found).select("id").distinct()
     rare = keep(_placed(rarest_shingles(sets.join(apart, "id", "left_semi"), percent), found))
     rest = (_neighbours(rare.where(F.col("size") <= _NEIGHBOURS + 1), heads, percent)
             .unionByName(pairs_across(rare.where(F.col("size") > _NEIGHBOURS + 1), heads, percent)).distinct())
-    found = components(links.unionByName(_similar(rest, heads, sets, percent)))
+    found = _joined(found, _similar(rest, heads, sets, percent))
 
     by_digest = (classes.join(found.withColumnRenamed("node", "head"), "head", "left")
                  .select("digest", F.coalesce("component", "head").alias("component")))

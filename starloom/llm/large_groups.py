@@ -23,14 +23,15 @@ def rarest_shingles(sets: DataFrame, percent: int) -> DataFrame:
 
     A set of n shingles shares at least ``percent`` / 100 * n of them with a
     similar one, so the two meet in the other shingles and one more, taken in
-    any order common to all sets.  Here it is the rarest first.
+    any order common to all sets.  Here it is the rarest first.  Shingles that
+    only one set holds come first and match nothing, so places are counted from
+    the most common one and the others need no sorting.
     """
     rows = sets.select("id", F.size("shingles").alias("n"), F.explode("shingles").alias("key"))
-    held = rows.groupBy("key").agg(F.count("*").alias("held"))
-    place = F.row_number().over(Window.partitionBy("id").orderBy("held", "key"))
+    held = rows.groupBy("key").agg(F.count("*").alias("held")).where("held > 1")
+    place = F.row_number().over(Window.partitionBy("id").orderBy(F.desc("held"), F.desc("key")))
     chosen = (rows.join(held, "key").withColumn("place", place)
-              .where((F.col("place") <= F.col("n") - F.ceil(F.col("n") * percent / 100) + 1) & (F.col("held") > 1))
-              .select("key", "id"))
+              .where(F.col("place") >= F.ceil(F.col("n") * percent / 100)).select("key", "id"))
     sizes = chosen.groupBy("key").agg(F.count("*").alias("size")).where("size > 1")
     return chosen.join(sizes, "key").select("key", "size", "id")
 
