@@ -14,13 +14,14 @@ def _stars(links: DataFrame) -> DataFrame:
 
     First every node's larger neighbours move to its smallest neighbour, then
     every node's smaller neighbours do.  Both steps keep components as they are.
+    The joins are merged, as a broadcast in every pass would fill the driver.
     """
     both = links.unionByName(links.select(F.col("low").alias("node"), F.col("node").alias("low")))
     nearest = both.groupBy("node").agg(F.min("low").alias("m")).select("node", F.least("node", "m").alias("m"))
-    large = (both.join(nearest, "node").where("low > node")
+    large = (both.join(nearest.hint("merge"), "node").where("low > node")
              .select(F.col("low").alias("node"), F.col("m").alias("low")).distinct())
     nearest = large.groupBy("node").agg(F.min("low").alias("m"))
-    moved = (large.join(nearest, "node").where("low > m")
+    moved = (large.join(nearest.hint("merge"), "node").where("low > m")
              .select(F.col("low").alias("node"), F.col("m").alias("low")))
     return moved.unionByName(nearest.withColumnRenamed("m", "low")).distinct()
 
