@@ -12,7 +12,7 @@ from __future__ import annotations
 import argparse
 import sys
 
-from starloom.plans import charter, checks, customer_sales, maintenance, sales_jobs, staff_chain
+from starloom.plans import charter, checks, customer_sales, maintenance, sales_jobs, staff_chain, team_sales
 
 
 def jobs() -> dict:
@@ -38,6 +38,7 @@ def jobs() -> dict:
         maintenance: ["incremental_sales_fact_merge", "customer_accounts_upsert"],
         customer_sales: ["net_revenue_fact", "customer_retention_cohorts"],
         staff_chain: ["staff_management_chain"],
+        team_sales: ["sales_by_management_team"],
     }
     return {name: getattr(module, name) for module, listed in names.items() for name in listed}
 
