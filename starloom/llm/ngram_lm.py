@@ -26,8 +26,6 @@ from starloom.llm.tables import keep
 from starloom.llm.words import WHITE_SPACE, hash_words, mix, slices
 
 CHUNK_BYTES = 8 << 20
-#: One chunk in so many is used to learn the mixture weights.
-WEIGHT_FOLD = 8
 _END, _START = np.uint64(0x656E64), np.uint64(0x7374617274)
 _BUCKETS = 64
 
@@ -234,9 +232,8 @@ def score_documents(docs: DataFrame, held_out: Column, id_column: str = "doc_id"
                    .applyInArrow(_add_up, "part int, chunk int, word_totals binary, pair_totals binary, "
                                           "known bigint, tokens bigint"))
     known, tokens = answers.agg(F.coalesce(F.sum("known"), F.lit(0)), F.coalesce(F.sum("tokens"), F.lit(0))).first()
-    fold = F.col("chunk") % WEIGHT_FOLD == 0
     # at most one row per bucket and pair of rounded ratios, whatever the corpus
-    events = (chunked.where(fold).groupBy("chunk").cogroup(answers.where(fold).groupBy("chunk"))
+    events = (chunked.groupBy("chunk").cogroup(answers.groupBy("chunk"))
               .applyInArrow(_events(parts, tokens, known), "cell bigint, n bigint")
               .groupBy("cell").agg(F.sum("n").alias("n")).toPandas())
     weights = mixture_weights(events["cell"].to_numpy(), events["n"].to_numpy())

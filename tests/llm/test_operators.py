@@ -143,6 +143,13 @@ def test_language_model(docs, texts, empty):
     assert ngram_lm.score_documents(docs, F.lit(True)).where("score is null or train_tokens <> 0").count() == 0
 
 
+def test_language_model_learns_from_all_chunks(docs, monkeypatch):
+    scores = lambda: {r.doc_id: r.score for r in ngram_lm.score_documents(docs, F.lit(False)).collect()}
+    in_one_chunk = scores()
+    monkeypatch.setattr(ngram_lm, "CHUNK_BYTES", 20_000)
+    assert scores() == pytest.approx(in_one_chunk)
+
+
 def test_language_model_predicts_held_out_text_better_than_unigrams(spark, data_dir):
     rows = jobs.language_model_scores(spark, os.path.join(data_dir, "sf0.01")).where("held_out").agg(
         F.sum("score"), F.sum("base_score")).first()
