@@ -178,26 +178,29 @@ def pack_documents(docs: DataFrame, tokenizer: str, limit: int = 2048, end: int
     """
     source = docs.select(F.col(id_column).alias("id"), F.col(text_column).cast("string").alias("text"))
     id_type = source.schema["id"].dataType.simpleString()
-    pieces = keep(source.mapInArrow(_pieces(tokenizer, end, limit, with_ids),
-                                    f"id {id_type}, piece int, start bigint, length bigint, ids_crc32 bigint, "
-                                    "ids array<int>"))
+    pieces = source.mapInArrow(_pieces(tokenizer, end, limit, with_ids),
+                               f"id {id_type}, piece int, start bigint, length bigint, ids_crc32 bigint, "
+                               "ids array<int>")
+    # token ids wait in the table until the pieces have their places; document ids may be null or repeated
+    key = ["row"] if with_ids else ["id", "piece"]
+    pieces = keep(pieces.withColumn("row", F.monotonically_increasing_id()) if with_ids else pieces)
+    light = pieces.select("row", "length") if with_ids else pieces.drop("ids")
     # the pieces of a length are numbered in groups of about 50,000, each after the groups before it
     size = pieces.count()
-    grouped = pieces.withColumn("part", F.pmod(F.xxhash64("id", "piece"), F.lit(size // 50_000 + 1)))
+    grouped = light.withColumn("part", F.pmod(F.xxhash64(*key), F.lit(size // 50_000 + 1)))
     groups = grouped.groupBy("length", "part").agg(F.count("*").alias("n"))
     before = groups.withColumn("before", F.sum("n").over(
         Window.partitionBy("length").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)))
     histogram = groups.groupBy("length").agg(F.sum("n").alias("n")).toPandas()  # at most ``limit`` rows
     counts = np.zeros(limit + 1, dtype=np.int64)
     counts[histogram["length"].to_numpy(dtype=np.int64)] = histogram["n"]
-    in_group = F.row_number().over(Window.partitionBy("length", "part").orderBy("id", "piece")) - 1
-    numbered = (grouped.drop("ids").withColumn("number", in_group)
+    in_group = F.row_number().over(Window.partitionBy("length", "part").orderBy(*key)) - 1
+    numbered = (grouped.withColumn("number", in_group)
                 .join(before.select("length", "part", "before"), ["length", "part"])
-                .select("id", "piece", "start", "length", "ids_crc32",
-                        (F.col("number") + F.coalesce("before", F.lit(0))).alias("number")))
-    placed = numbered.mapInPandas(
-        _place(packing_plan(counts, limit)),
-        f"id {id_type}, piece int, start bigint, length bigint, ids_crc32 bigint, sequence_id bigint, offset bigint")
+                .select(*light.columns, (F.col("number") + F.coalesce("before", F.lit(0))).alias("number")))
+    columns = ", ".join(f"{c} {kind}" for c, kind in light.dtypes)
+    placed = numbered.mapInPandas(_place(packing_plan(counts, limit)), f"{columns}, sequence_id bigint, offset bigint")
     if with_ids:
-        placed = placed.join(pieces.select("id", "piece", "ids"), ["id", "piece"])
+        placed = (placed.drop("length").join(pieces, "row")
+                  .select("id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset", "ids"))
     return placed.withColumnRenamed("id", id_column)

@@ -179,6 +179,17 @@ def test_packing_round_trip(docs, texts, empty):
     assert packing.pack_documents(empty, definition).count() == 0
 
 
+def test_packing_keeps_documents_with_null_and_repeated_ids(spark):
+    texts = [(None, "one"), (None, "one two"), (7, "a b c " * 1500), (7, "a b c " * 1500), (7, "other"), (2 ** 60 + 1, "x")]
+    rows = spark.createDataFrame(texts, "doc_id long, text string")
+    definition = jobs.tokenizer_definition()
+    plain = packing.pack_documents(rows, definition).groupBy("length", "ids_crc32").count()
+    packed = packing.pack_documents(rows, definition, with_ids=True).collect()
+    assert sum(r["count"] for r in plain.collect()) == len(packed) == len({(r.sequence_id, r.offset) for r in packed})
+    assert sorted(str(r.doc_id) for r in packed if r.piece == 0) == sorted(str(key) for key, _ in texts)
+    assert all(zlib.crc32(np.array(r.ids, dtype="<u4").tobytes()) == r.ids_crc32 for r in packed)
+
+
 def test_fullest_combination_is_the_best_there_is():
     random.seed(5)
     for _ in range(200):
