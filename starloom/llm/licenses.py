@@ -12,7 +12,7 @@ from itertools import chain
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: Known sentences of public licence texts and notices, by identifier.
+#: Known sentences of public licence texts and notices, by identifier.  None goes on after a mark of _ENDS.
 SENTENCES = {
     "mit-notice": "Released under the MIT License",
     "mit-licensed": "Licensed under the MIT License",
@@ -21,9 +21,9 @@ SENTENCES = {
     "apache-as-is": "Unless required by applicable law or agreed to in writing, software distributed under the License "
                     "is distributed on an \"AS IS\" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied",
     "gpl3-notice": "This work is licensed under the GNU General Public License, version 3",
-    "gpl-redistribute": "This program is free software: you can redistribute it and/or modify it under the terms of the "
-                        "GNU General Public License as published by the Free Software Foundation, either version 3 of the "
-                        "License, or (at your option) any later version",
+    "gpl-redistribute": "you can redistribute it and/or modify it under the terms of the GNU General Public License as "
+                        "published by the Free Software Foundation, either version 3 of the License, or (at your option) "
+                        "any later version",
     "gpl-no-warranty": "This program is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY",
     "cc-by-nc-notice": "Licensed under CC BY-NC 4.0",
     "cc-by-notice": "Licensed under CC BY 4.0",

@@ -217,6 +217,21 @@ def test_reliable_context_finds_unseen_identifiers(spark):
     assert found[20] == ["secret"] and found[99] == []
 
 
+def test_every_licence_rule_fits_its_own_sentences(spark):
+    rows = [(i, ". ".join(licenses.SENTENCES[name] for name in names)) for i, (_, names) in enumerate(licenses.RULES)]
+    header = """# This program is free software: you can redistribute it and/or modify
+# it under the terms of the GNU General Public License as published by
+# the Free Software Foundation, either version 3 of the License, or
+# (at your option) any later version.
+#
+# This program is distributed in the hope that it will be useful,
+# but WITHOUT ANY WARRANTY; without even the implied warranty of
+# MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE."""
+    found = {r.doc_id: r.licenses for r in licenses.find_licenses(
+        spark.createDataFrame([*rows, (-1, header)], "doc_id long, text string")).collect()}
+    assert found == {i: [license] for i, (license, _) in enumerate(licenses.RULES)} | {-1: ["GPL-3.0"]}
+
+
 def test_licences(docs, spark, empty):
     grant, notice = licenses.SENTENCES["grant"], licenses.SENTENCES["keep-notice"]
     rows = spark.createDataFrame([(1, f"Intro. {grant}:\n\n{notice}.\nRest"), (2, f"{notice}. {grant}."), (3, None)],
