@@ -91,11 +91,12 @@ def _spans(text: Column, pattern: str) -> Column:
 
 
 def entity_spans(text: Column, entity: Entity) -> Column:
-    """Places of the entity's valid matches: leftmost, without overlap."""
+    """The entity's valid matches, leftmost and without overlap, each with its place and the text before it."""
     found = F.filter(_spans(text, entity.pattern), lambda s: entity.accepts(s["value"]))
-    places = F.transform(found, lambda s: F.struct(F.lit(entity.kind).alias("kind"), s["start"].alias("start"),
-                                                   s["end"].alias("end")))
-    return F.when(text.rlike(entity.hint), places).otherwise(F.array().cast("array<struct<kind: string, start: int, end: int>>"))
+    named = F.transform(found, lambda s: F.struct(F.lit(entity.kind).alias("kind"), *[
+        s[name].alias(name) for name in ("start", "end", "value", "before")]))
+    return F.when(text.rlike(entity.hint), named).otherwise(F.array().cast(
+        "array<struct<kind: string, start: int, end: int, value: string, before: string>>"))
 
 
 def reliable_patterns(occurrences: DataFrame) -> DataFrame:
@@ -132,19 +133,22 @@ def find_personal_data(docs: DataFrame, id_column: str = "doc_id", text_column:
     """
     text = F.coalesce(F.col(text_column).cast("string"), F.lit(""))
     source = docs.select(F.col(id_column).alias("id"), text.alias("text"))
-    base = F.concat(*[entity_spans(F.col("text"), e) for e in ENTITIES])
-    spotted = keep(source.select("id", base.alias("base"), F.when(
-        F.col("text").rlike("[0-9]"), _spans(F.col("text"), _IDENTIFIER)).alias("identifiers")))
-    value = F.col("i.value")
-    seed = F.coalesce(*[F.when(value.rlike(f"^(?:{e.pattern})$") & e.accepts(value), e.kind) for e in ENTITIES],
-                      F.when(value.rlike(_SECRET), "secret"))
-    context = F.lower(F.regexp_extract("i.before", r"((?:\S+\s+){0,2}\S*)$", 1))
-    occurrences = (spotted.select("id", "base", F.explode("identifiers").alias("i"))
-                   .select("id", context.alias("pattern"), value.alias("value"), seed.alias("seed"), "i.start", "i.end",
-                           F.exists("base", lambda b: (b["start"] < F.col("i.end")) & (b["end"] > F.col("i.start")))
-                           .alias("in_base"))
-                   .where("trim(pattern) <> ''"))
-    new = (occurrences.where(~F.col("in_base")).join(reliable_patterns(occurrences), "pattern")
+    entities = F.concat(*[entity_spans(F.col("text"), e) for e in ENTITIES])
+    base = F.transform("entities", lambda s: F.struct(*[s[name].alias(name) for name in ("kind", "start", "end")]))
+    spotted = keep(source.select("id", entities.alias("entities"), F.when(
+        F.col("text").rlike("[0-9]"), _spans(F.col("text"), _IDENTIFIER)).alias("identifiers"))).withColumn("base", base)
+    context = lambda before: F.lower(F.regexp_extract(before, r"((?:\S+\s+){0,2}\S*)$", 1)).alias("pattern")
+    # the text before an identifier begins after the last one, so that of an entity has to as well
+    seeds = (spotted.select(F.explode("entities").alias("e"))
+             .select(context(F.element_at(F.split("e.before", _IDENTIFIER), -1)), "e.value", F.col("e.kind").alias("seed")))
+    others = (spotted.select("id", "base", F.explode("identifiers").alias("i"))
+              .select("id", context(F.col("i.before")), "i.value",
+                      F.when(F.col("i.value").rlike(_SECRET), "secret").alias("seed"), "i.start", "i.end",
+                      F.exists("base", lambda b: (b["start"] < F.col("i.end")) & (b["end"] > F.col("i.start")))
+                      .alias("in_base"))
+              .where("trim(pattern) <> '' and (not in_base or seed is not null)"))
+    occurrences = seeds.where("trim(pattern) <> ''").unionByName(others.select("pattern", "value", "seed"))
+    new = (others.where(~F.col("in_base")).join(reliable_patterns(occurrences), "pattern")
            .groupBy("id").agg(F.collect_list(F.struct("kind", "start", "end")).alias("found")))
     order = F.sort_array(F.transform("found", lambda s: F.struct(
         F.array_position(F.array(*map(F.lit, KINDS)), s["kind"]).alias("rank"), s["start"].alias("start"), s.alias("span"))))

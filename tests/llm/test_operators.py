@@ -217,6 +217,17 @@ def test_reliable_context_finds_unseen_identifiers(spark):
     assert found[20] == ["secret"] and found[99] == []
 
 
+def test_entities_of_every_form_teach_their_contexts(spark):
+    # Made-up numbers and addresses; the identifier after each context shows no kind by itself.
+    known = {"phone": "+1 ({:03d}) 555-0100", "email": "{}@mail.example"}
+    rows = [(f"{kind}{i}", f"word{i} my {kind}: " + form.format(i if kind == "phone" else "abcdefghijklmnopqrst"[i]))
+            for kind, form in known.items() for i in range(20)]
+    rows += [(kind, f"id ab-12345 my {kind}: zq-77-xw end") for kind in known]
+    found = {r.doc_id: [s.kind for s in r.found]
+             for r in pii.find_personal_data(spark.createDataFrame(rows, "doc_id string, text string")).collect()}
+    assert all(found[kind] == [kind] for kind in known)
+
+
 def test_every_licence_rule_fits_its_own_sentences(spark):
     rows = [(i, ". ".join(licenses.SENTENCES[name] for name in names)) for i, (_, names) in enumerate(licenses.RULES)]
     header = """# This program is free software: you can redistribute it and/or modify
