@@ -1,36 +1,41 @@
 """A training corpus from raw documents, in five stages.
 
 Each stage takes what the one before it kept, as a table, and returns a
-DataFrame; all but the last return the columns of ``documents``.
+DataFrame; all but the last return the columns of ``documents`` and ROW.  The
+first stage numbers the rows there, in the order in which the table is read,
+and the others choose rows by that number, as a ``doc_id`` may be null or repeated.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from starloom.llm import contamination, jaccard, line_dedup, packing, quality
 from starloom.llm.jobs import read, tokenizer_definition
 from starloom.llm.tables import keep
 
+ROW = "row_id"
+
 
 def good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that pass every quality rule."""
-    return quality.keep_good(docs)
+    """Documents that pass every quality rule, with their row numbers."""
+    return quality.keep_good(docs).withColumn(ROW, F.monotonically_increasing_id())
 
 
 def lines_once(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents with each shared line left only where it is first."""
-    return line_dedup.without_shared_lines(docs)
+    return line_dedup.without_shared_lines(docs, ROW)
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of near duplicates."""
-    return jaccard.first_of_each_group(docs)
+    return jaccard.first_of_each_group(docs, ROW)
 
 
 def benchmark_free(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that repeat no benchmark item."""
-    return contamination.without_benchmark(docs, read(spark, sf_dir, "benchmark"))
+    return contamination.without_benchmark(docs, read(spark, sf_dir, "benchmark"), ROW)
 
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

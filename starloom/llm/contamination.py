@@ -195,7 +195,7 @@ def words_hit(matches: Column) -> Column:
         lambda s: s["total"])
 
 
-def without_benchmark(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """``docs`` (doc_id, text, ...) without those that hold a window of ``benchmark`` verbatim."""
-    found = verbatim_matches(docs, benchmark).where(F.size("matches") > 0).select("doc_id")
-    return docs.join(found, "doc_id", "left_anti").select(docs.columns)
+def without_benchmark(docs: DataFrame, benchmark: DataFrame, id_column: str = "doc_id") -> DataFrame:
+    """``docs`` without those that hold a window of ``benchmark`` verbatim.  Ids must be distinct and not null."""
+    found = verbatim_matches(docs, benchmark, id_column).where(F.size("matches") > 0).select(id_column)
+    return docs.join(found, id_column, "left_anti").select(docs.columns)

@@ -208,7 +208,7 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
 def first_of_each_group(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """``docs`` without the texts that have a near duplicate with a smaller id.
 
-    One row of each group stays, with all its columns; rows whose id is null stay.
+    One row of each group stays, with all its columns.  Ids must be distinct and not null.
     """
     groups = near_duplicates(docs, id_column, text_column)
     dropped = groups.where(F.col("component_id") < F.col(id_column)).select(id_column)

@@ -256,7 +256,10 @@ def _type(source: DataFrame) -> str:
 
 
 def without_shared_lines(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """``docs`` with each shared line left only in the document of the smallest id."""
+    """``docs`` with each shared line left only in the document of the smallest id.
+
+    Ids must be distinct and not null.
+    """
     cleaned = LineIndex.build(docs, id_column, text_column).clean(docs, id_column, text_column)
     return cleaned.select(*[F.col("text").alias(text_column) if c == text_column else F.col(f"row.`{c}`")
                             for c in docs.columns])
