@@ -161,7 +161,9 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     at ASCII white space and A-Z count as a-z.  A text with fewer words is one
     shingle as a whole; null and empty texts have none and are alone.  Two
     texts are linked when their sets' Jaccard similarity is ``percent`` / 100
-    or more, and ``component_id`` is the smallest id reachable over links.
+    or more, and ``component_id`` is the smallest id reachable over links.  The
+    links themselves are neither returned nor counted: texts that are already
+    in one component are not compared again.
 
     Texts with equal sets are joined once, through the one with the smallest
     id.  Within a group of equal blocks each text is compared with the group's
