@@ -9,7 +9,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.llm import chat, contamination, jaccard, licenses, line_dedup, ngram_lm, packing, pii, quality
+from starloom.llm import (chat, contamination, exact_copies, filter_audit, jaccard, licenses, line_dedup, ngram_lm, packing,
+                          periodic_runs, pii, quality)
 
 
 def read(spark: SparkSession, root: str, table: str) -> DataFrame:
@@ -107,3 +108,26 @@ def documents_without_shared_lines(spark: SparkSession, root: str) -> DataFrame:
     docs = read(spark, root, "documents").select("doc_id", "text")
     return line_dedup.LineIndex.build(docs).clean(docs).select(
         "row.doc_id", "n_lines", "n_dropped", F.sha2(F.coalesce("text", F.lit("")), 256).alias("kept_sha256"))
+
+
+def equal_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Which documents have equal texts, and which of them stays."""
+    return exact_copies.exact_copies(read(spark, root, "documents"))
+
+
+def run_digests(docs: DataFrame) -> DataFrame:
+    """The longest run of repeated words in each (doc_id, text) row, with digests of all runs and of the text without repeats."""
+    found = periodic_runs.find_runs(docs)
+    best = F.array_max(F.transform("runs", lambda r: F.struct(
+        r["length"].alias("length"), (-r["start"]).alias("start"), (-r["period"]).alias("period"))))
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    length, start, period = F.col("best.length"), -F.col("best.start"), -F.col("best.period")
+    return found.withColumn("best", best).select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), start.alias("start"), length.alias("length"),
+        period.alias("period"), F.call_function("div", 1000 * length, period).alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"))
+
+
+def filter_audit_by_source(spark: SparkSession, root: str) -> DataFrame:
+    """What every filter removes from each source, in every order of applying the filters."""
+    return filter_audit.audit_filters(read(spark, root, "documents"), read(spark, root, "labels"))

@@ -30,14 +30,15 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(31))
 
 
-def _byte_codes() -> np.ndarray:
-    """A random-looking 64-bit code per byte, the same for A-Z as for a-z."""
+def _byte_codes(any_case: bool) -> np.ndarray:
+    """A random-looking 64-bit code per byte; with ``any_case`` the same for A-Z as for a-z."""
     codes = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(_BASE))
-    codes[ord("A"):ord("Z") + 1] = codes[ord("a"):ord("z") + 1]
+    if any_case:
+        codes[ord("A"):ord("Z") + 1] = codes[ord("a"):ord("z") + 1]
     return codes
 
 
-_CODES = _byte_codes()
+_CODES = {any_case: _byte_codes(any_case) for any_case in (True, False)}
 
 
 def _power_tables(size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -66,10 +67,10 @@ def slices(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[pa.Record
             start = stop
 
 
-def hash_words(texts: pa.Array, separators: list[int]) -> tuple[np.ndarray, np.ndarray]:
+def hash_words(texts: pa.Array, separators: list[int], any_case: bool = True) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of the words of all ``texts`` and where each text's words begin.
 
-    A word is a run of bytes that are not ``separators``; A-Z count as a-z.
+    A word is a run of bytes that are not ``separators``; with ``any_case``, A-Z count as a-z.
     Returns the 64-bit hashes in order and ``len(texts) + 1`` offsets into
     them.  Null and empty texts have no words.
     """
@@ -97,7 +98,7 @@ def hash_words(texts: pa.Array, separators: list[int]) -> tuple[np.ndarray, np.n
         size = int(ends[last - 1] - at)
         up, down = _power_tables(size)
         sums = np.zeros(size + 1, dtype=np.uint64)
-        np.cumsum(_CODES[data[at:at + size]] * up[:size], out=sums[1:])
+        np.cumsum(_CODES[any_case][data[at:at + size]] * up[:size], out=sums[1:])
         left, right = starts[first:last] - at, ends[first:last] - at
         hashes[first:last] = (sums[right] - sums[left]) * down[left] + (right - left).astype(np.uint64)
         first = last

@@ -1,6 +1,7 @@
 """Plain Python versions of what the operators compute, for small inputs."""
 
 import hashlib
+import itertools
 import math
 import re
 import zlib
@@ -118,3 +119,60 @@ def without_shared_lines(texts):
 
 def held_out(key):
     return zlib.crc32(str(key).encode()) % 5 == 1
+
+
+def equal_texts(rows):
+    """[(id, smallest id with an equal text, texts equal to it, whether it stays, digest)] of (id, text) rows"""
+    groups = defaultdict(list)
+    for key, text in rows:
+        groups[re.sub(r"[\x20\x09-\x0D]+", " ", text or "")].append(key)
+    return sorted((key, min(keys), len(keys), key == min(keys), sha(text)) for text, keys in groups.items() for key in keys)
+
+
+def runs(words):
+    """[(start, length, period)] of the periodic runs, by start, then period"""
+    found = {}
+    for period in range(1, len(words) // 4 + 1):
+        start = 0
+        while start < len(words) - period:
+            end = start
+            while end < len(words) - period and words[end] == words[end + period]:
+                end += 1
+            if end + period - start >= max(6, 4 * period):
+                found.setdefault((start, end + period), period)
+            start = max(end, start + 1)
+    return sorted((a, b - a, period) for (a, b), period in found.items())
+
+
+def collapsed(words, found):
+    dropped = {i for start, length, period in found for i in range(start + period, start + length)}
+    return " ".join(w for i, w in enumerate(words) if i not in dropped)
+
+
+def filter_audit(rows, labels):
+    """{(part, order, step): counts} of (id, text, part) rows; labels: {id: (good, toxic)}"""
+    first, cells = {}, Counter()
+    for key, text, _ in rows:
+        first[text or ""] = min(first.get(text or "", key), key)
+    for key, text, part in rows:
+        text, words = text or "", WORD.findall(text or "")
+        failed = {"A": len(words) < 50, "B": 100 * len(set(words)) < 65 * len(words),
+                  "C": 100 * len(re.findall("[A-Z]", text)) > 5 * len(text), "D": bool(re.search(r"[#$%&*|]", text)),
+                  "E": first[text] < key}
+        cells[part or "", "".join(f for f in failed if failed[f]), labels.get(key, (False, False))] += 1
+    result = {}
+    for part in {part for part, _, _ in cells}:
+        own, removed = [(m, l, n) for (p, m, l), n in cells.items() if p == part], Counter()
+        for order in map("".join, itertools.permutations("ABCDE")):
+            for step, name in enumerate(order):
+                reach = [(m, l, n) for m, l, n in own if not set(m) & set(order[:step])]
+                here = [(l, n) for m, l, n in reach if name in m]
+                gone = sum(n for _, n in here)
+                removed[name] += gone
+                result[part, order, step + 1] = [
+                    sum(n for m, _, n in reach) - gone, gone, sum(n for m, _, n in own if name in m) - gone,
+                    sum(n for m, _, n in own if m == name), sum(n for l, n in here if l[0]), sum(n for l, n in here if l[1])]
+        for (p, order, step), counts in result.items():
+            if p == part:
+                counts.append(removed[order[step - 1]])
+    return {key: tuple(counts) for key, counts in result.items()}
