@@ -90,6 +90,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def delete_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the caller wrote in this run."""
+    fs, hpath = _fs(spark, path)
+    fs.delete(hpath, True)
+
+
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty marker file at ``path`` on the cluster's file system."""
     fs, hpath = _fs(spark, path)
