@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starloom.llm.tables import keep
+from starloom.llm.tables import drop, keep
 
 
 def _stars(links: DataFrame) -> DataFrame:
@@ -30,7 +30,8 @@ def components(links: DataFrame) -> DataFrame:
 
     ``links`` has two id columns; order, repeats and self-links do not matter.
     The number of passes grows with the logarithm of the longest chain.  Hot
-    nodes are combined before shuffling, and their joins can be split.
+    nodes are combined before shuffling, and their joins can be split.  The
+    result reads a table of its own, and ``links`` is not read again.
     """
     a, b = links.columns
     current = keep(links.select(F.greatest(a, b).alias("node"), F.least(a, b).alias("low"))
@@ -40,6 +41,8 @@ def components(links: DataFrame) -> DataFrame:
         summary = current.agg(F.count("*"), F.sum(F.xxhash64("node", "low") % 1_000_003)).first()
         if summary == seen:
             break
-        seen, current = summary, keep(_stars(current))
+        seen, before = summary, current
+        current = keep(_stars(before))
+        drop(before)
     lows = current.select(F.col("low").alias("node"), F.col("low").alias("component")).distinct()
     return current.select("node", F.col("low").alias("component")).unionByName(lows)

@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 
 from starloom.llm.graph import components
 from starloom.llm.large_groups import pairs_across, rarest_shingles
-from starloom.llm.tables import keep
+from starloom.llm.tables import drop, keep
 from starloom.llm.words import WHITE_SPACE, hash_words, mix, slices, window_hashes
 
 #: Blocks of the wide sketch that are joined on.  Two sets at 75 % similarity
@@ -177,20 +177,25 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     id_type = source.schema["id"].dataType.simpleString()
     sketches = keep(source.mapInArrow(
         _sketch_batches(shingle), f"id {id_type}, n bigint, digest binary, narrow array<bigint>, keys array<bigint>"))
-    filled = sketches.where("n > 0")
+    sizes = keep(sketches.select("id", "n", "digest"))
+    filled = sizes.where("n > 0")
     classes = filled.groupBy("digest").agg(F.min("id").alias("head"))
-    heads = keep(filled.join(classes.select(F.col("head").alias("id")), "id", "left_semi")
-                 .select("id", "n", "narrow", "keys"))
-    members = heads.select("id", F.explode("keys").alias("key"))
+    first = sketches.where("n > 0").join(classes.select(F.col("head").alias("id")), "id", "left_semi")
+    keyed = keep(first.select("id", "n", "narrow", "keys"))
+    drop(sketches)
+    members = keyed.select("id", F.explode("keys").alias("key"))
     groups = members.groupBy("key").agg(F.min("id").alias("lead"), F.count("*").alias("size")).where("size > 1")
     shared = keep(members.join(groups, "key"))
+    heads = keep(keyed.drop("keys"))
+    drop(keyed)
     sets = keep(source.join(shared.select("id").distinct(), "id", "left_semi")
                 .mapInArrow(_set_batches(shingle), f"id {id_type}, shingles array<bigint>"))
 
     to_lead = shared.where("id <> lead").select(F.col("id").alias("a"), F.col("lead").alias("b")).distinct()
-    links = keep(_similar(to_lead, heads, sets, percent))
-    across = _neighbours(_placed(shared, components(links)), heads, percent).join(to_lead, ["a", "b"], "left_anti")
-    links = keep(links.unionByName(_similar(across, heads, sets, percent)))
+    led = keep(_similar(to_lead, heads, sets, percent))
+    across = _neighbours(_placed(shared, components(led)), heads, percent).join(to_lead, ["a", "b"], "left_anti")
+    links = keep(led.unionByName(_similar(across, heads, sets, percent)))
+    drop(led)
     found = components(links)
 
     apart = _placed(shared.where(F.col("size") > _NEIGHBOURS + 1), found).select("id").distinct()
@@ -198,10 +203,11 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     rest = (_neighbours(rare.where(F.col("size") <= _NEIGHBOURS + 1), heads, percent)
             .unionByName(pairs_across(rare.where(F.col("size") > _NEIGHBOURS + 1), heads, percent)).distinct())
     found = components(links.unionByName(_similar(rest, heads, sets, percent)))
+    drop(links, rare, sets, shared, heads)
 
     by_digest = (classes.join(found.withColumnRenamed("node", "head"), "head", "left")
                  .select("digest", F.coalesce("component", "head").alias("component")))
-    alone = sketches.where("n = 0").select("id", "n", F.col("id").alias("component"))
+    alone = sizes.where("n = 0").select("id", "n", F.col("id").alias("component"))
     return (filled.select("id", "n", "digest").join(by_digest, "digest").select("id", "n", "component")
             .unionByName(alone)
             .toDF(id_column, "n_shingles", "component_id"))
