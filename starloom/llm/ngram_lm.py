@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from starloom.llm.tables import keep
 from starloom.llm.words import WHITE_SPACE, hash_words, mix, slices
 
-CHUNK_BYTES = 8 << 20
+CHUNK_BYTES = 4 << 20
 _END, _START = np.uint64(0x656E64), np.uint64(0x7374617274)
 _BUCKETS = 64
 
@@ -56,7 +56,7 @@ class ChunkTokens:
     """The tokens of a chunk of documents, and its distinct words and pairs in
     the order in which the parts of the count table answer."""
 
-    document: np.ndarray
+    starts: np.ndarray
     training: np.ndarray
     words: np.ndarray
     word_parts: np.ndarray
@@ -69,12 +69,12 @@ class ChunkTokens:
     def read(cls, table: pa.Table, parts: int) -> ChunkTokens:
         hashes, first = hash_words(table.column("text").chunk(0), WHITE_SPACE)
         counts = np.diff(first) + 1
-        document = np.repeat(np.arange(len(counts)), counts)
         ends = np.cumsum(counts) - 1
-        tokens = np.full(len(document), _END)
-        inside = np.ones(len(document), dtype=bool)
+        tokens = np.full(len(hashes) + len(counts), _END)
+        inside = np.ones(len(tokens), dtype=bool)
         inside[ends] = False
         tokens[inside] = hashes
+        del hashes, inside
         context = np.empty_like(tokens)
         context[1:] = tokens[:-1]
         context[ends - counts + 1] = _START
@@ -82,27 +82,29 @@ class ChunkTokens:
         distinct, word_of = np.unique(tokens, return_inverse=True)
         word_parts = (mix(distinct) >> np.uint64(40)) % np.uint64(parts)
         order = np.argsort(word_parts, kind="stable")
-        place = np.empty_like(order)
+        place = np.empty(len(order), dtype=np.int32)
         place[order] = np.arange(len(order))
         word_of = place[word_of]
         context_of = np.empty_like(word_of)
         context_of[1:] = word_of[:-1]
         context_of[ends - counts + 1] = word_of[ends]
         pair = mix(mix(context) + tokens)
+        del context, tokens
         # the part and 40 more bits tell pairs apart: one in 500,000 shares its count with another
         coded = ((pair >> np.uint64(40)) % np.uint64(parts) << np.uint64(40)) | (pair & np.uint64((1 << 40) - 1))
+        del pair
         pairs, pair_of = np.unique(coded, return_inverse=True)
-        held_out = table.column("held_out").to_numpy()
-        return cls(document, ~held_out[document], distinct[order], word_parts[order], word_of, pairs, pair_of,
-                   context_of)
+        training = np.repeat(~table.column("held_out").to_numpy(), counts)
+        return cls(ends - counts + 1, training, distinct[order], word_parts[order], word_of, pairs,
+                   pair_of.astype(np.int32), context_of)
 
 
 def _ask(parts: int):
     """A chunk's distinct words and pairs with their training counts, a row per part."""
     def run(table: pa.Table) -> pa.Table:
         chunk = ChunkTokens.read(_unpacked(table), parts)
-        word_counts = np.bincount(chunk.word_of[chunk.training], minlength=len(chunk.words)).astype(np.int64)
-        pair_counts = np.bincount(chunk.pair_of[chunk.training], minlength=len(chunk.pairs)).astype(np.int64)
+        word_counts = np.bincount(chunk.word_of[chunk.training], minlength=len(chunk.words)).astype(np.int32)
+        pair_counts = np.bincount(chunk.pair_of[chunk.training], minlength=len(chunk.pairs)).astype(np.int32)
         part_ids = np.arange(parts + 1, dtype=np.uint64)
         w = np.searchsorted(chunk.word_parts, part_ids)
         p = np.searchsorted(chunk.pairs >> np.uint64(40), part_ids)
@@ -130,7 +132,7 @@ def _add_up(table: pa.Table) -> pa.Table:
     columns, known, tokens = [], 0, 0
     for name, read in (("word", lambda b: np.frombuffer(b, dtype=np.uint64)), ("pair", _long_pairs)):
         keys = [read(b) for b in table.column(f"{name}s").to_pylist()]
-        counts = [np.frombuffer(b, dtype=np.int64) for b in table.column(f"{name}_counts").to_pylist()]
+        counts = [np.frombuffer(b, dtype=np.int32) for b in table.column(f"{name}_counts").to_pylist()]
         sizes = np.cumsum([len(k) for k in keys])[:-1]
         distinct, place = np.unique(np.concatenate(keys), return_inverse=True)
         totals = np.bincount(place, weights=np.concatenate(counts), minlength=len(distinct)).astype(np.int64)
@@ -200,9 +202,9 @@ def _score(parts: int, tokens: int, known: int, weights: np.ndarray):
         chance = (mixed[:, 0] * pairs[chunk.pair_of] / np.maximum(context, 1) + mixed[:, 1] * word / max(tokens, 1)
                   + mixed[:, 2] / (known + 1))
         base = np.log10((word + 0.5) / (tokens + 0.5 * (known + 1)))
-        sums = lambda x: np.bincount(chunk.document, weights=x, minlength=table.num_rows)
-        return pa.table([table.column("id"), table.column("held_out"), pa.array(sums(None).astype(np.int64)),
-                         pa.array(sums(word > 0).astype(np.int64)), pa.array(np.full(table.num_rows, tokens)),
+        sums = lambda x: np.add.reduceat(x, chunk.starts)  # every document has a token
+        return pa.table([table.column("id"), table.column("held_out"), pa.array(np.diff(chunk.starts, append=len(word))),
+                         pa.array(sums((word > 0).astype(np.int64))), pa.array(np.full(table.num_rows, tokens)),
                          pa.array(sums(base)), pa.array(sums(np.log10(chance)))],
                         ["id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
     return run
@@ -222,7 +224,7 @@ def score_documents(docs: DataFrame, held_out: Column, id_column: str = "doc_id"
     source = docs.select(F.col(id_column).alias("id"), F.coalesce(F.col(text_column).cast("string"), F.lit("")).alias("text"),
                          F.coalesce(held_out, F.lit(False)).alias("held_out"))
     size = source.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
-    chunks, parts = int(size // CHUNK_BYTES + 1), int(size // (2 * CHUNK_BYTES) + 1)
+    chunks, parts = int(size // CHUNK_BYTES + 1), int(size // (3 * CHUNK_BYTES) + 1)
     chunked = (source.withColumn("chunk", F.pmod(F.xxhash64("id"), F.lit(chunks)).cast("int"))
                .mapInArrow(_packed, "chunk int, stream binary"))
     answers = keep(chunked.groupBy("chunk")

@@ -7,6 +7,7 @@ Python object per word.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 
 import numpy as np
@@ -21,6 +22,8 @@ _SLICE_BYTES = 4 << 20
 _BLOCK_BYTES = 1 << 20
 _BASE = 0x9E3779B97F4A7C15 | 1
 _powers: dict[str, np.ndarray] = {}
+#: The C library's call that returns freed memory, where it has one.
+_TRIM = getattr(ctypes.CDLL(None), "malloc_trim", None)
 
 
 def mix(values: np.ndarray) -> np.ndarray:
@@ -65,6 +68,14 @@ def slices(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[pa.Record
             stop = max(start + 1, int(np.searchsorted(ends, before + _SLICE_BYTES, side="right")))
             yield batch.slice(start, stop - start)
             start = stop
+    _return_memory()
+
+
+def _return_memory() -> None:
+    """Give free memory back to the system, as Spark keeps its Python workers for later stages."""
+    pa.default_memory_pool().release_unused()
+    if _TRIM is not None:
+        _TRIM(0)
 
 
 def hash_words(texts: pa.Array, separators: list[int], any_case: bool = True) -> tuple[np.ndarray, np.ndarray]:
