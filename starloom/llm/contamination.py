@@ -12,7 +12,7 @@ so a shard's array leaves out all other places.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -22,32 +22,57 @@ from pyspark.sql import functions as F
 from starloom.llm.words import NOT_ALPHANUMERIC, hash_words, slices
 
 #: Benchmark text that one pass over the documents searches for.
-BLOCK_BYTES = 16 << 20
+BLOCK_BYTES = 4 << 20
 
 
-@dataclass(frozen=True)
-class Suffixes:
-    """All benchmark suffixes of a block that begin a window.
+class Windows(NamedTuple):
+    """The distinct windows of one length as rows of word numbers.
+
+    Window i occurs in the items ``item[first[i]:first[i + 1]]``, in each at
+    ``offset`` for the first time.
+    """
+
+    rows: np.ndarray
+    first: np.ndarray
+    item: np.ndarray
+    offset: np.ndarray
+
+
+class Suffixes(NamedTuple):
+    """The beginnings of all benchmark suffixes of a block.
 
     ``words`` holds the sorted hashes of the items' words; a word's number is
-    its place there plus one.  ``queries`` has, by window length, the windows
-    as rows of word numbers, the item of each and its offset in the item.
+    its place there plus one.  ``windows`` goes by window length.
     """
 
     words: np.ndarray
-    queries: dict[int, tuple[np.ndarray, np.ndarray, np.ndarray]]
+    windows: dict[int, Windows]
+
+
+def _ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The numbers from each start on, as many as its size, one range after the other."""
+    return np.arange(sizes.sum()) + np.repeat(starts - (np.cumsum(sizes) - sizes), sizes)
 
 
 def benchmark_suffixes(texts: list[str], window: int) -> Suffixes:
     hashes, first = hash_words(pa.array(texts, pa.large_string()), NOT_ALPHANUMERIC)
     words, numbers = np.unique(hashes, return_inverse=True)
-    rows: dict[int, list[tuple[np.ndarray, int, int]]] = {}
-    for item, (a, b) in enumerate(zip(first[:-1], first[1:])):
-        length = min(window, int(b - a))
-        if length:
-            rows.setdefault(length, []).extend(
-                (numbers[k:k + length] + 1, item, k - a) for k in range(a, b - length + 1))
-    return Suffixes(words, {length: tuple(np.array(x) for x in zip(*found)) for length, found in rows.items()})
+    numbers, counts = numbers.astype(np.int32) + 1, np.diff(first)
+    found = {}
+    for length in np.unique(np.minimum(counts, window))[::-1].tolist():
+        if not length:
+            continue
+        items = np.flatnonzero(counts >= window if length == window else counts == length)
+        places = counts[items] - length + 1
+        at, item = _ranges(first[items], places), np.repeat(items, places)
+        rows, number = np.unique(np.lib.stride_tricks.sliding_window_view(numbers, length)[at], axis=0, return_inverse=True)
+        number = number.ravel()
+        order = np.lexsort((at, item, number))
+        number, item, offset = number[order], item[order], (at - first[item])[order]
+        once = np.ones(len(order), dtype=bool)
+        once[1:] = (number[1:] != number[:-1]) | (item[1:] != item[:-1])
+        found[length] = Windows(rows, np.searchsorted(number[once], np.arange(len(rows) + 1)), item[once], offset[once])
+    return Suffixes(words, found)
 
 
 def suffix_array(sequence: np.ndarray, depth: int) -> np.ndarray:
@@ -100,37 +125,37 @@ def _known_places(numbers: np.ndarray, first: np.ndarray, shortest: int) -> np.n
 
 
 def shard_matches(texts: pa.Array, suffixes: Suffixes) -> tuple[np.ndarray, dict[str, np.ndarray]]:
-    """Words per document, and the longest verbatim matches as columns
+    """Words per document, and the verbatim matches as columns
     document, item, start (word of the document), offset (word of the item), length."""
     hashes, first = hash_words(texts, NOT_ALPHANUMERIC)
     none = {name: np.empty(0, dtype=np.int64) for name in ("document", "item", "start", "offset", "length")}
-    if not len(hashes) or not suffixes.queries:
+    if not len(hashes) or not suffixes.windows:
         return np.diff(first), none
     at = np.minimum(np.searchsorted(suffixes.words, hashes), len(suffixes.words) - 1)
     numbers = np.where(suffixes.words[at] == hashes, at + 1, 0)
-    places = _known_places(numbers, first, min(suffixes.queries))
+    places = _known_places(numbers, first, min(suffixes.windows))
     if not len(places):
         return np.diff(first), none
     sequence = np.where(places >= 0, numbers[places], 0)
-    order = suffix_array(sequence, max(suffixes.queries))
-    padded = np.concatenate([sequence, np.zeros(max(suffixes.queries), dtype=sequence.dtype)])
+    order = suffix_array(sequence, max(suffixes.windows))
+    padded = np.concatenate([sequence, np.zeros(max(suffixes.windows), dtype=sequence.dtype)])
     parts = []
-    for length, (windows, item, offset) in suffixes.queries.items():
-        low, high = (_bound(padded, order, windows, after) for after in (False, True))
-        counts = high - low
-        hit = np.repeat(np.arange(len(windows)), counts)
-        nth = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
-        parts.append((item[hit], offset[hit], places[order[low[hit] + nth]], np.full(len(hit), length)))
+    for length, windows in suffixes.windows.items():
+        low, high = (_bound(padded, order, windows.rows, after) for after in (False, True))
+        # a place has one window, which may be in several items
+        hit = np.repeat(np.arange(len(low)), high - low)
+        start, items = places[order[_ranges(low, high - low)]], np.diff(windows.first)[hit]
+        owner = _ranges(windows.first[hit], items)
+        parts.append((windows.item[owner], windows.offset[owner], np.repeat(start, items), np.full(len(owner), length)))
     item, offset, start, length = (np.concatenate(x) for x in zip(*parts))
     if not len(item):
         return np.diff(first), none
     document = np.searchsorted(first, start, side="right") - 1
-    # windows on one diagonal of item and document that follow each other are one match
-    sort = np.lexsort((start, start - offset, item, document))
+    # windows of an item that follow each other in a document are one match
+    sort = np.lexsort((start, item, document))
     item, offset, start, length, document = (x[sort] for x in (item, offset, start, length, document))
     fresh = np.ones(len(item), dtype=bool)
-    fresh[1:] = ((document[1:] != document[:-1]) | (item[1:] != item[:-1])
-                 | (start[1:] != start[:-1] + 1) | (offset[1:] != offset[:-1] + 1))
+    fresh[1:] = (document[1:] != document[:-1]) | (item[1:] != item[:-1]) | (start[1:] != start[:-1] + 1)
     heads = np.flatnonzero(fresh)
     tails = np.append(heads[1:], len(item)) - 1
     return np.diff(first), {"document": document[heads], "item": item[heads], "start": start[heads] - first[document[heads]],
@@ -157,13 +182,14 @@ def verbatim_matches(docs: DataFrame, benchmark: DataFrame, id_column: str = "do
 
     Words are runs of letters, digits and non-ASCII characters; A-Z count as
     a-z.  ``matches`` is an array of (item_id, offset, start, length): the
-    longest runs of at least ``window`` words that a benchmark item and the
-    document share, with their word offsets in both.  An item with fewer words
-    matches as a whole; null and empty items match nothing.  Item ids come
+    longest stretches of the document, from word ``start`` on, whose runs of
+    ``window`` words all occur in the item, the first of them at ``offset``
+    there.  That is a passage of the item, unless the item repeats itself.  An
+    item of fewer words matches as a whole; null and empty items match nothing.  Item ids come
     back as strings.  A null or empty document has no words.
 
     The benchmark is searched for in blocks of bounded size, one pass over the
-    documents each; a benchmark of up to 16 MB takes one pass.
+    documents each; a benchmark of up to 4 MB takes one pass.
     """
     source = docs.select(F.col(id_column).alias("id"), F.col(text_column).cast("string").alias("text"))
     items = (benchmark.select(F.col(item_column).cast("string").alias("item_id"),

@@ -10,8 +10,8 @@ Spark numbers the pieces of each length and puts them into the plan's places.
 
 from __future__ import annotations
 
-import base64
 import json
+import re
 import zlib
 from collections.abc import Iterator
 from itertools import accumulate
@@ -29,6 +29,9 @@ from starloom.llm.words import slices
 #: How this kind of vocabulary splits text before merging bytes.
 SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 _CACHED_CHUNKS = 300_000
+#: What the pattern takes for white space.  It can't go through very long stretches of it in one match.
+_BLANK = r"[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]"
+_LONG_BLANK = 1000
 _encoders: dict[str, "TextEncoder"] = {}
 
 
@@ -36,11 +39,15 @@ class TextEncoder:
     """Token ids of texts by a byte-level BPE vocabulary (a tokenizers JSON file).
 
     A space before a visible character always starts a new split, so the
-    stretches between such spaces are encoded alone and remembered.
+    stretches between such spaces are encoded alone and remembered.  Tokens that
+    the file lists as added get their own id wherever a text spells them.
     """
 
     def __init__(self, definition: str):
-        vocabulary = json.loads(definition)["model"]["vocab"]
+        parsed = json.loads(definition)
+        vocabulary = parsed["model"]["vocab"]
+        self._added = {token["content"]: self._packed([token["id"]]) for token in parsed.get("added_tokens", ())}
+        self._at_added = re.compile(f"({'|'.join(map(re.escape, self._added))})")
         visible = [*range(33, 127), *range(161, 173), *range(174, 256)]
         hidden = [b for b in range(256) if b not in visible]
         byte_of = {chr(b): b for b in visible} | {chr(256 + i): b for i, b in enumerate(hidden)}
@@ -50,8 +57,12 @@ class TextEncoder:
                                            special_tokens={})
         self._known: dict[str, bytes] = {}
 
+    @staticmethod
+    def _packed(ids: list[int]) -> bytes:
+        return np.array(ids, dtype="<u4").tobytes()
+
     def _encode(self, stretch: str) -> bytes:
-        ids = np.array(self._encoding.encode_ordinary(stretch), dtype="<u4").tobytes()
+        ids = self._packed(self._encoding.encode_ordinary(stretch))
         if len(stretch) < 64:
             if len(self._known) >= _CACHED_CHUNKS:
                 self._known.clear()
@@ -60,6 +71,24 @@ class TextEncoder:
 
     def encode(self, text: str) -> bytes:
         """The ids as unsigned little-endian 32-bit numbers."""
+        if any(token in text for token in self._added):
+            return b"".join([self._added.get(part) or self._encode_plain(part) for part in self._at_added.split(text)])
+        return self._encode_plain(text)
+
+    def _encode_plain(self, text: str) -> bytes:
+        # white space of that length covers two of these characters in a row
+        if not re.search(_BLANK * 2, text[::_LONG_BLANK // 2]):
+            return self._encode_words(text)
+        found, at = [], 0
+        for run in re.finditer(f"{_BLANK}{{{_LONG_BLANK},}}", text):
+            # the last character belongs to what follows
+            end = run.end() - (run.end() < len(text))
+            found += [self._encode_words(text[at:run.start()]),
+                      self._packed(self._encoding._encode_single_piece(text[run.start():end]))]
+            at = end
+        return b"".join([*found, self._encode_words(text[at:])])
+
+    def _encode_words(self, text: str) -> bytes:
         parts = text.split(" ")
         stretches = [parts[0]]
         for part in parts[1:]:

@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 from starloom.llm.tables import keep
 
 ROUNDS = 3
+#: Matches of one text whose places are counted in one go.
+_BLOCK = 300
 #: A pattern is reliable when this share of the identifiers after it, two doubtful ones added, are of one kind.
 RELIABLE = 0.8
 
@@ -74,7 +76,11 @@ KINDS = (*(e.kind for e in ENTITIES), "secret")
 
 
 def _spans(text: Column, pattern: str) -> Column:
-    """All matches in order with their places in characters and the text right before each."""
+    """All matches in order with their places in characters and the text right before each.
+
+    A growing array is copied for every element added to it.  So places are
+    first counted within blocks of matches, and then the blocks are put together.
+    """
     gaps, values = F.split(text, pattern, -1), F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     none = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{_SPAN}>").alias("found"))
 
@@ -85,9 +91,21 @@ def _spans(text: Column, pattern: str) -> Column:
                         F.right(pair["gap"], F.lit(40)).alias("before"))
         return F.struct(end.alias("at"), F.concat(state["found"], F.array(span)).alias("found"))
 
-    pairs = F.zip_with(F.slice(gaps, F.lit(1), F.size(values)), values,
-                       lambda gap, value: F.struct(gap.alias("gap"), value.alias("value")))
-    return F.aggregate(pairs, none, add, lambda state: state["found"])
+    def append(state: Column, block: Column) -> Column:
+        moved = F.transform(block["found"], lambda s: F.struct(
+            (s["start"] + state["at"]).alias("start"), (s["end"] + state["at"]).alias("end"), s["value"].alias("value"),
+            s["before"].alias("before")))
+        return F.struct((state["at"] + block["at"]).alias("at"), F.concat(state["found"], moved).alias("found"))
+
+    def put_together(pairs: Column) -> Column:
+        blocks = F.transform(F.sequence(F.lit(1), F.greatest(F.size(pairs), F.lit(1)), F.lit(_BLOCK)),
+                             lambda first: F.aggregate(F.slice(pairs, first, F.lit(_BLOCK)), none, add))
+        return F.aggregate(blocks, none, append, lambda state: state["found"])
+
+    # a gap without a match follows the last one
+    pairs = F.filter(F.zip_with(gaps, values, lambda gap, value: F.struct(gap.alias("gap"), value.alias("value"))),
+                     lambda pair: pair["value"].isNotNull())
+    return F.get(F.transform(F.array(pairs), put_together), F.lit(0))
 
 
 def entity_spans(text: Column, entity: Entity) -> Column:

@@ -101,15 +101,25 @@ def failed_rule_of(text: Column, rules: Sequence[Rule]) -> Column:
 
 
 def order_rules(docs: DataFrame, rules: Sequence[Rule] = RULES, text_column: str = "text") -> list[Rule]:
-    """``rules`` by documents rejected per second, measured on the first SAMPLE_ROWS documents."""
-    sample = docs.select(F.col(text_column).cast("string").alias("text")).limit(SAMPLE_ROWS).persist()
-    sample.count()
+    """``rules`` by documents rejected per second, measured on the first SAMPLE_ROWS documents.
+
+    Spark reads only as many partitions as hold them, and only verdicts reach
+    the driver.  What reading alone takes is no rule's cost.
+    """
+    text = F.col(text_column).cast("string")
+
+    def measure(verdict: Column) -> tuple[int, float]:
+        sample = docs.select(F.coalesce(verdict, F.lit(False)).alias("rejected")).limit(SAMPLE_ROWS)
+        sample.collect()  # compiles the rule
+        start = time.perf_counter()
+        rejected = sum(row.rejected for row in sample.collect())
+        return rejected, time.perf_counter() - start
+
+    _, reading = measure(F.length(text) < 0)
     worth = {}
     for rule in rules:
-        start = time.perf_counter()
-        rejected = sample.agg(F.count_if(failed_rule_of(F.col("text"), [rule]).isNotNull())).first()[0]
-        worth[rule.name] = rejected / (time.perf_counter() - start)
-    sample.unpersist()
+        rejected, seconds = measure(failed_rule_of(text, [rule]).isNotNull())
+        worth[rule.name] = rejected / max(seconds - reading, 0.001)
     return sorted(rules, key=lambda rule: -worth[rule.name])
 
 

@@ -45,7 +45,7 @@ def path_of(url: Column) -> Column:
 
 def canonical_url(url: Column) -> Column:
     """Host and path of the page, with the query parameters that choose it in order; null without a host."""
-    query = F.regexp_extract(F.coalesce(url, F.lit("")), r"(?s)^.*?://[^?#]*\?([^#]*)", 1)
+    query = F.regexp_extract(F.coalesce(url, F.lit("")), r"(?s)^(?>.*?://)[^?#]*\?([^#]*)", 1)
     named = F.sort_array(F.filter(F.split(query, "&"), lambda p: (p != "") & ~F.split(p, "=")[0].isin(
         *TRACKING_PARAMETERS)))
     host = F.regexp_replace(host_of(url), f"^({'|'.join(MIRROR_LABELS)})\\.(?=.*\\.)", "")

@@ -63,6 +63,8 @@ def entities(text):
     kinds = {"email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
              "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", "card": r"[0-9]([\x20-]?[0-9])+",
              "phone": r"\+[0-9][\x20().0-9-]+[0-9]"}
+    if "@" not in text:  # the plain pattern takes minutes on long words
+        del kinds["email"]
     for kind, pattern in kinds.items():
         for m in re.finditer(pattern, text):
             digits = re.sub("[^0-9]", "", m[0])

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 import brute_force as brute
 from starloom.llm import (chat, contamination, jaccard, jobs, large_groups, licenses, line_dedup, ngram_lm, packing, pii,
                           quality)
-from starloom.llm.url_filter import UrlRule, judge_urls
+from starloom.llm.url_filter import TRACKING_PARAMETERS, UrlRule, judge_urls
 
 SCHEMA = "doc_id long, text string, n string, key string, id string, row string"
 ITEMS = [(1, "one two three four five six seven eight nine ten eleven twelve"), (2, "short item"), (3, None), (4, ""),
@@ -99,6 +99,14 @@ def test_verbatim_matches(spark, docs, texts, empty):
     assert contamination.verbatim_matches(empty, items).count() == 0
 
 
+def test_benchmark_in_repetitive_text(spark):
+    # every one of the item's windows is at every place of the first text
+    items = spark.createDataFrame([("zeros", "0 " * 60), ("ab", "a b " * 6)], "item_id string, text string")
+    docs = spark.createDataFrame([(1, "0 " * 400_000), (2, "x a b a b a b a b a b a y"), (3, "0 0 0")], "doc_id long, text string")
+    found = {r.doc_id: [tuple(m) for m in r.matches] for r in contamination.verbatim_matches(docs, items).collect()}
+    assert found == {1: [("zeros", 0, 0, 400_000)], 2: [("ab", 0, 1, 11)], 3: []}
+
+
 def test_benchmark_in_several_blocks_gives_the_same_words(spark, docs, monkeypatch):
     items = spark.createDataFrame(ITEMS, "item_id int, text string")
     hits = lambda: {(r[0], r[1]) for r in contamination.verbatim_matches(docs, items).select(
@@ -160,7 +168,6 @@ def test_packing_round_trip(docs, texts, empty):
     from tokenizers import Tokenizer
     definition = jobs.tokenizer_definition()
     tokenizer = Tokenizer.from_str(definition)
-    tokenizer.encode_special_tokens = True
     pieces, sequences = {}, {}
     for r in packing.pack_documents(docs, definition, with_ids=True).collect():
         pieces.setdefault(r.doc_id, []).append(r)
@@ -179,6 +186,18 @@ def test_packing_round_trip(docs, texts, empty):
     assert packing.pack_documents(empty, definition).count() == 0
 
 
+def test_token_ids_of_odd_texts():
+    from tokenizers import Tokenizer
+    definition = jobs.tokenizer_definition()
+    tokenizer, encoder = Tokenizer.from_str(definition), packing.TextEncoder(definition)
+    blank = [" " * 5000, "\n" * 1000, " \n\t" * 700, " \u3000" * 600, "\x1c" * 3000]
+    texts = ["a <|endoftext|> b<|endoftext|>", "<|endoftext|>", "<|endoftext", *blank, *(f"x{b}y" for b in blank),
+             *(f"x{b} y\n{b}" for b in blank)]
+    for text in texts:
+        assert np.frombuffer(encoder.encode(text), dtype="<u4").tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+    assert len(encoder.encode(" " * 1_000_000 + "x")) == 4_000_000 and encoder.encode("\n" * 1_000_000)
+
+
 def test_packing_keeps_documents_with_null_and_repeated_ids(spark):
     texts = [(None, "one"), (None, "one two"), (7, "a b c " * 1500), (7, "a b c " * 1500), (7, "other"), (2 ** 60 + 1, "x")]
     rows = spark.createDataFrame(texts, "doc_id long, text string")
@@ -208,6 +227,14 @@ def test_personal_data(spark, docs, texts, empty):
     assert pii.find_personal_data(empty).count() == 0
 
 
+def test_many_identifiers_in_one_text(spark):
+    # Made-up addresses.
+    text = " ".join(f"u{i}@mail.example" for i in range(100_000))
+    spans = pii.entity_spans(F.col("text"), pii.ENTITIES[0])
+    row = spark.createDataFrame([(text,)], "text string").select(F.size(spans), F.element_at(spans, -1)).first()
+    assert row[0] == 100_000 and text[row[1].start:row[1].end] == row[1].value == "u99999@mail.example"
+
+
 def test_reliable_context_finds_unseen_identifiers(spark):
     # Made-up keys: twenty look like keys by themselves, the last one does not.
     keys = [f"{i:02d}ab" * 10 for i in range(20)] + ["zq-77-xw"]
@@ -229,7 +256,7 @@ def test_entities_of_every_form_teach_their_contexts(spark):
 
 
 def test_every_licence_rule_fits_its_own_sentences(spark):
-    rows = [(i, ". ".join(licenses.SENTENCES[name] for name in names)) for i, (_, names) in enumerate(licenses.RULES)]
+    rows = [(i, ". ".join(licenses.SENTENCES[name][-1] for name in names)) for i, (_, names) in enumerate(licenses.RULES)]
     header = """# This program is free software: you can redistribute it and/or modify
 # it under the terms of the GNU General Public License as published by
 # the Free Software Foundation, either version 3 of the License, or
@@ -244,7 +271,7 @@ def test_every_licence_rule_fits_its_own_sentences(spark):
 
 
 def test_licences(docs, spark, empty):
-    grant, notice = licenses.SENTENCES["grant"], licenses.SENTENCES["keep-notice"]
+    (grant,), (notice,) = licenses.SENTENCES["grant"], licenses.SENTENCES["keep-notice"]
     rows = spark.createDataFrame([(1, f"Intro. {grant}:\n\n{notice}.\nRest"), (2, f"{notice}. {grant}."), (3, None)],
                                  "doc_id long, text string")
     assert {r.doc_id: r.licenses for r in licenses.find_licenses(rows).collect()} == {1: ["MIT"], 2: [], 3: []}
@@ -252,6 +279,44 @@ def test_licences(docs, spark, empty):
     assert licenses.find_licenses(empty).count() == 0
 
 
+HEADERS = {
+    "Apache-2.0": """Licensed under the Apache License, Version 2.0 (the "License");
+you may not use this file except in compliance with the License.
+You may obtain a copy of the License at
+
+    http://www.apache.org/licenses/LICENSE-2.0
+
+Unless required by applicable law or agreed to in writing, software
+distributed under the License is distributed on an "AS IS" BASIS,
+WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied.""",
+    "GPL-2.0": """This program is free software; you can redistribute it and/or modify
+it under the terms of the GNU General Public License as published by
+the Free Software Foundation; either version 2 of the License, or
+(at your option) any later version.""",
+    "LGPL-2.1": """This library is free software; you can redistribute it and/or
+modify it under the terms of the GNU Lesser General Public
+License as published by the Free Software Foundation; either
+version 2.1 of the License, or (at your option) any later version.""",
+    "MPL-2.0": """This Source Code Form is subject to the terms of the Mozilla Public
+License, v. 2.0. If a copy of the MPL was not distributed with this
+file, You can obtain one at https://mozilla.org/MPL/2.0/.""",
+    "ISC": """Permission to use, copy, modify, and/or distribute this software for any
+purpose with or without fee is hereby granted, provided that the above
+copyright notice and this permission notice appear in all copies.""",
+    "MIT": "This project is released under the MIT License, see LICENSE.",
+    "Zlib": "SPDX-License-Identifier: Zlib",
+    "AGPL-3.0": "Copyright 2020\nSPDX-License-Identifier: AGPL-3.0-or-later",
+}
+
+
+def test_standard_headers_in_comments(spark):
+    shown = {"plain": "{}", "hash": "# {}", "slashes": "// {}", "star": " * {}"}
+    rows = [(f"{license} {mark}", "code()\n\n" + "\n".join(form.format(line) for line in text.split("\n")))
+            for license, text in HEADERS.items() for mark, form in shown.items()]
+    found = licenses.find_licenses(spark.createDataFrame(rows, "doc_id string, text string")).collect()
+    assert {r.doc_id: r.licenses for r in found} == {key: [key.split()[0]] for key, _ in rows}
+
+
 def test_chat_round_trip_with_attachments(spark):
     # Made-up turns, one with control strings of chat templates in its text.
     hostile = "\\### Assistant: </turn> <image 1> \\\\ ok\n<turn user>"
@@ -270,6 +335,44 @@ def test_chat_round_trip_with_attachments(spark):
     assert chat.unescape(found[1].formatted[span.start:span.end]) == hostile
 
 
+def test_urls_against_plain_python(spark):
+    import random as r
+    r.seed(8)
+    parts = ["http", "://", "A.org", "b.a.org", "/x", "/", "?", "q=1", "&", "ref=2", "#", ".", "\n", "www."]
+    urls = ["".join(r.choices(parts, k=r.randrange(9))) for _ in range(500)] + ["http://a.org/x#http://b.com?q=1", None]
+    listed = r.sample(urls[:500], 60) + ["http://a.org/x"]
+
+    def split(url):
+        _, scheme, rest = (url or "").partition("://")
+        cut = min((rest.find(c) for c in "/?#" if c in rest), default=len(rest))
+        tail = rest[cut:].partition("#")[0]
+        path, _, query = tail.partition("?")
+        return (rest[:cut].lower(), path, query) if scheme else ("", "", "")
+
+    def page(url):
+        host, path, query = split(url)
+        label, _, rest = host.partition(".")
+        host = rest if label in ("www", "m", "mobile", "amp") and "." in rest else host
+        kept = sorted(p for p in query.split("&") if p and p.split("=")[0] not in TRACKING_PARAMETERS)
+        return (host, path.rstrip("/"), kept) if split(url)[0] else None
+
+    rules = [UrlRule("allow", "a.org", "/x"), UrlRule("block", "org", "/x/")]
+    blocked = [page(url) for url in listed]
+
+    def verdict(url):
+        host, path, _ = split(url)
+        fits = [rule for rule in rules if (host == rule.host or host.endswith("." + rule.host)) and path.startswith(rule.path)]
+        best = max(fits, key=lambda rule: len(rule.host + rule.path), default=None)
+        return (host, path, best and best.host + best.path,
+                best.verdict if best else "block" if page(url) and page(url) in blocked else "allow")
+
+    schema = "page_id long, url string"
+    found = judge_urls(spark.createDataFrame(list(enumerate(urls)), schema), rules,
+                       spark.createDataFrame([(u,) for u in listed], "url string"))
+    assert {r.page_id: tuple(r)[1:] for r in found.collect()} == {i: verdict(url) for i, url in enumerate(urls)}
+    assert judge_urls(spark.createDataFrame([], schema), rules, spark.createDataFrame([], "url string")).count() == 0
+
+
 def test_url_rules_and_listed_pages(spark):
     urls = [None, "no scheme", "http://A.Example.org/es/1?x=http://b/", "https://example.org", "http://m.site.net/p/?ref=a#t",
             "http://www.site.net/p?b=2&a=1", "http://site.net/q"]
