@@ -12,7 +12,8 @@ from __future__ import annotations
 import argparse
 import sys
 
-from starloom.plans import charter, checks, customer_sales, maintenance, sales_jobs, staff_chain, team_sales
+from starloom.plans import (baskets, charter, checks, customer_sales, customer_value, demand, maintenance, sales_jobs,
+                            staff_chain, team_sales, warehouse_refresh)
 
 
 def jobs() -> dict:
@@ -39,6 +40,10 @@ def jobs() -> dict:
         customer_sales: ["net_revenue_fact", "customer_retention_cohorts"],
         staff_chain: ["staff_management_chain"],
         team_sales: ["sales_by_management_team"],
+        baskets: ["products_bought_together"],
+        demand: ["product_demand_forecast", "demand_forecast_error"],
+        customer_value: ["customer_sales_concentration", "sales_by_credit_at_order"],
+        warehouse_refresh: ["refresh_sales_warehouse"],
     }
     return {name: getattr(module, name) for module, listed in names.items() for name in listed}
 

@@ -363,21 +363,24 @@ def warehouse_tables(src: SalesSources, version: int) -> dict[str, DataFrame]:
     return tables
 
 
-def build_warehouse(spark: SparkSession, root: str, target: str, version: int) -> DataFrame:
-    """Clean the sources, write them, then build and write every warehouse table.
+def write_warehouse(src: SalesSources, target: str, version: int) -> dict[str, str]:
+    """Clean the sources, write them, then build and write every warehouse table; returns name -> path.
 
     The cleaned orders, customers and staff are written first and every
     dimension and fact is built from those written tables, so the cleaning
     runs once and later stages do not recompute its lineage.
     """
-    src = SalesSources(spark, root)
     staged = os.path.join(target, "_cleaned")
     cleaned = {"orders": src.orders, "customers": src.customers, "staff": src.staff}
     paths = write_tables(cleaned, staged)
     for name, path in paths.items():
-        src._cache[name] = spark.read.parquet(path)
-    written = write_tables(warehouse_tables(src, version), target)
-    return table_counts(spark, written)
+        src._cache[name] = src.spark.read.parquet(path)
+    return write_tables(warehouse_tables(src, version), target)
+
+
+def build_warehouse(spark: SparkSession, root: str, target: str, version: int) -> DataFrame:
+    """Write the warehouse of the sources in ``root``; one row count per table."""
+    return table_counts(spark, write_warehouse(SalesSources(spark, root), target, version))
 
 
 def sales_warehouse_v1_build(spark: SparkSession, root: str) -> DataFrame:
