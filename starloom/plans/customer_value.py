@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from starloom.functions.formats import year_month_key
 from starloom.operators.global_order import rank_and_total
+from starloom.operators.olap import label_null_keys
 from starloom.plans import sales as S
 from starloom.plans.maintenance import latest_versions
 from starloom.session import ensure_checkpoint_dir, stable_path
@@ -57,9 +58,9 @@ def credit_at_order(orders: DataFrame, history: DataFrame, nation: DataFrame, re
               .select("order_date", "orders", "total_sales", F.coalesce("state", "earliest").alias("state"))
               .select("order_date", "orders", "total_sales", "state.country_id", "state.credit_type"))
     names = S.countries(nation).join(S.regions(region), "region_id").select("country_id", "region_name")
-    unknown = lambda column: F.coalesce(column, F.lit("Unknown")).alias(column)
-    return (placed.join(F.broadcast(names), "country_id", "left")
-            .groupBy(year_month_key("order_date").alias("order_time_id"), unknown("region_name"), unknown("credit_type"))
+    labelled = label_null_keys(placed.join(F.broadcast(names), "country_id", "left"),
+                               {"region_name": "Unknown", "credit_type": "Unknown"})
+    return (labelled.groupBy(year_month_key("order_date").alias("order_time_id"), "region_name", "credit_type")
             .agg(F.sum("orders").alias("orders"), F.sum("total_sales").cast("decimal(22,2)").alias("total_sales")))
 
 

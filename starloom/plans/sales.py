@@ -14,11 +14,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starloom.functions.bands import credit_band, observed_credit_band, sales_season
-from starloom.functions.formats import year_month_key
+from starloom.functions.formats import decode_value, year_month_key
 from starloom.operators.dedupe import first_per_key, rekey_duplicates
 from starloom.operators.dims import time_dim, weighted_group_dim
 from starloom.operators.joins import allocate_through_bridge, join_validity
-from starloom.operators.mutation import delete_where
+from starloom.operators.mutation import delete_where, update_sequence
 
 ORDER_WINNER = [("customer_id", True), ("entered_at", True)]
 
@@ -97,15 +97,14 @@ def order_cleaning_counts(orders: DataFrame) -> DataFrame:
 
 
 def clean_staff(staff: DataFrame) -> DataFrame:
-    """Apply the known staff repairs; every rule reads the original values."""
+    """Apply the known staff repairs."""
     emp = F.col("employee_id")
     dept_emp, dept = LOST_DEPARTMENT_FIX
-    return staff.withColumns({
-        "manager_id": F.when((F.col("manager_id") == BOARD_MANAGER_CODE) | (emp == TOP_EMPLOYEE), emp)
-                       .otherwise(F.col("manager_id")),
-        "salary": F.when(emp == SALARY_SIGN_FIX, F.abs("salary")).otherwise(F.col("salary")),
-        "department_id": F.when(emp == dept_emp, F.lit(dept).cast("bigint")).otherwise(F.col("department_id")),
-    })
+    return update_sequence(staff, [
+        ((F.col("manager_id") == BOARD_MANAGER_CODE) | (emp == TOP_EMPLOYEE), {"manager_id": emp}),
+        (emp == SALARY_SIGN_FIX, {"salary": F.abs("salary")}),
+        (emp == dept_emp, {"department_id": F.lit(dept).cast("bigint")}),
+    ])
 
 
 def clean_warehouses(warehouses: DataFrame) -> DataFrame:
@@ -173,9 +172,7 @@ def job_type_dim(jobs: DataFrame) -> DataFrame:
 
 def discounted_price(price: str, discount: str):
     """The price under a promotion's label; NULL for a label without a known discount."""
-    factor = F.lit(None).cast("decimal(2,1)")
-    for label, value in DISCOUNT_FACTORS:
-        factor = F.when(F.col(discount) == label, F.lit(value).cast("decimal(2,1)")).otherwise(factor)
+    factor = decode_value(discount, [(label, F.lit(value).cast("decimal(2,1)")) for label, value in DISCOUNT_FACTORS])
     return (F.col(price) * factor).cast("decimal(18,4)")
 
 
