@@ -13,6 +13,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from starloom.session import path_exists, touch
 
@@ -54,6 +55,14 @@ class PublishedTables:
             raise ValueError(f"nothing is published under {self.path}")
         return self.spark.read.parquet(os.path.join(self._folder(version), table))
 
+    def read_all(self, table: str, schema: T.StructType) -> DataFrame:
+        """``table`` over all published versions, for tables to which each version only adds rows."""
+        latest = self.latest()
+        if latest is None:
+            return self.spark.createDataFrame([], schema)
+        folders = [os.path.join(self._folder(version), table) for version in range(latest + 1)]
+        return self.spark.read.schema(schema).parquet(*folders)
+
 
 def row_changes(before: DataFrame, after: DataFrame) -> DataFrame:
     """One row: rows_before, rows_added, rows_removed, rows_after.

@@ -148,25 +148,32 @@ DAY = "order_date"
 STORED_DAILY = T.StructType([*DAILY_SCHEMA.fields, T.StructField("month", T.StringType())])
 
 
-class DailyTotalsStore:
-    """Daily order counts and totals, each order counted in its latest version, stored by month."""
+class MonthlyStore:
+    """A summary of orders, each in its latest version, stored by month and recomputed only where batches change it.
+
+    Subclasses state the ``schema`` of their rows, which ends in ``month``, and :meth:`summary`.
+    """
+
+    schema: T.StructType
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.log_path = os.path.join(path, "order_log")
-        self.totals_path = os.path.join(path, "daily_totals")
+        self.rows_path = os.path.join(path, "rows_by_month")
+
+    def summary(self, latest: DataFrame) -> DataFrame:
+        """Rows of the store for whole months of orders."""
+        raise NotImplementedError
 
     def current(self) -> DataFrame:
-        totals = read_current(self.spark, self.totals_path, ["month"], STORED_DAILY)
-        if totals is None:
-            return daily_totals(self.spark.createDataFrame([], ORDER_SCHEMA))
-        return totals.select(DAY, "orders", "total_sales", "late_orders")
+        """The stored rows as of the last applied batch."""
+        rows = read_current(self.spark, self.rows_path, ["month"], self.schema)
+        return self.spark.createDataFrame([], self.schema) if rows is None else rows
 
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
+    def apply(self, batch: DataFrame, batch_id: int) -> list[str]:
         """Merge one batch: recompute the months it touches, those of older versions of its orders included.
 
-        The months are a list on the driver: at most one per calendar month,
-        whatever the size of the data.
+        Returns these months: at most one per calendar month, whatever the size of the data.
         """
         append_log(_conform(batch), self.log_path, batch_id)
         log = read_log(self.spark, self.log_path, ORDER_SCHEMA)
@@ -177,9 +184,22 @@ class DailyTotalsStore:
         orders = log.drop(BATCH)
         touched = orders.where(month.isin(*months)).select("order_id").distinct()
         latest = latest_versions(orders.join(touched, "order_id", "left_semi"))
-        rows = daily_totals(latest.where(month.isin(*months))).withColumn("month", month)
+        rows = self.summary(latest.where(month.isin(*months)))
         parts = literal_table(self.spark, [(m,) for m in months], "month string")
-        write_version(rows.repartition("month"), parts, self.totals_path, ["month"])
+        write_version(rows.repartition("month"), parts, self.rows_path, ["month"])
+        return months
+
+
+class DailyTotalsStore(MonthlyStore):
+    """Daily order counts and totals, each order counted in its latest version."""
+
+    schema = STORED_DAILY
+
+    def summary(self, latest: DataFrame) -> DataFrame:
+        return daily_totals(latest).withColumn("month", year_month_key(DAY))
+
+    def current(self) -> DataFrame:
+        return super().current().select(DAY, "orders", "total_sales", "late_orders")
 
 
 def latest_versions(orders: DataFrame) -> DataFrame:
@@ -210,9 +230,12 @@ class CustomerTable:
     Rows are spread over ``buckets`` hash buckets of the key; an upsert
     rewrites only the buckets its keys fall into, as a new version.  A
     record replaces the stored one when its ``updated_at`` is later; a new
-    key is inserted.
+    key is inserted.  Subclasses may keep other rows and merge them in
+    another way.
     """
 
+    schema = CUSTOMER_SCHEMA
+
     def __init__(self, spark: SparkSession, path: str, buckets: int = BUCKETS):
         self.spark = spark
         self.path = path
@@ -222,19 +245,23 @@ class CustomerTable:
         return F.pmod(F.xxhash64("customer_id"), F.lit(self.buckets)).cast("int")
 
     def current(self) -> DataFrame:
-        schema = T.StructType(list(CUSTOMER_SCHEMA.fields) + [T.StructField(BUCKET, T.IntegerType())])
+        schema = T.StructType(list(self.schema.fields) + [T.StructField(BUCKET, T.IntegerType())])
         table = read_current(self.spark, self.path, [BUCKET], schema)
         if table is None:
-            return self.spark.createDataFrame([], CUSTOMER_SCHEMA)
-        return table.select(*CUSTOMER_SCHEMA.fieldNames())
+            return self.spark.createDataFrame([], self.schema)
+        return table.select(*self.schema.fieldNames())
+
+    def merge(self, stored: DataFrame, batch: DataFrame) -> DataFrame:
+        """The new rows of the buckets that ``batch`` touches."""
+        return upsert_latest(stored, batch)
 
     def upsert(self, batch: DataFrame) -> None:
         """Merge ``batch`` by customer_id; the same batch again changes nothing."""
-        batch = batch.select([F.col(f.name).cast(f.dataType) for f in CUSTOMER_SCHEMA.fields])
+        batch = batch.select([F.col(f.name).cast(f.dataType) for f in self.schema.fields])
         batch = batch.withColumn(BUCKET, self._bucket()).checkpoint(eager=True)
         touched = batch.select(BUCKET).distinct()
         stored = self.current().withColumn(BUCKET, self._bucket()).join(F.broadcast(touched), BUCKET, "left_semi")
-        merged = upsert_latest(stored, batch).checkpoint(eager=True)
+        merged = self.merge(stored, batch).checkpoint(eager=True)
         write_version(merged, touched, self.path, [BUCKET])
 
 
