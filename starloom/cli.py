@@ -12,8 +12,9 @@ from __future__ import annotations
 import argparse
 import sys
 
-from starloom.plans import (baskets, charter, checks, customer_sales, customer_value, demand, maintenance, sales_jobs,
-                            staff_chain, team_sales, warehouse_refresh)
+from starloom.plans import (baskets, charter, checks, customer_sales, customer_value, demand, maintenance,
+                            order_likelihood, report_publication, sales_jobs, staff_chain, stock_cover, team_sales,
+                            warehouse_refresh)
 
 
 def jobs() -> dict:
@@ -44,6 +45,9 @@ def jobs() -> dict:
         demand: ["product_demand_forecast", "demand_forecast_error"],
         customer_value: ["customer_sales_concentration", "sales_by_credit_at_order"],
         warehouse_refresh: ["refresh_sales_warehouse"],
+        report_publication: ["publish_sales_reports"],
+        stock_cover: ["stock_cover_by_warehouse"],
+        order_likelihood: ["customers_likely_to_order", "order_likelihood_accuracy"],
     }
     return {name: getattr(module, name) for module, listed in names.items() for name in listed}
 

@@ -5,8 +5,9 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from oracle import normalized
 from starloom.operators.published import PublishedTables, row_changes
-from starloom.plans import warehouse_refresh
+from starloom.plans import report_publication, sales_jobs, warehouse_refresh
 from starloom.plans.sales_jobs import SalesSources
 
 
@@ -56,3 +57,24 @@ def test_refresh_of_the_warehouse(spark, data_dir, tmp_path):
     again = warehouse_refresh.warehouse_changes(store, sources, first, warehouse_refresh.refresh(store, sources)).collect()
     assert all(r.rows_added == r.rows_removed == 0 for r in again)
     assert {r.table_name: r.rows_after for r in again} == {name: r.rows_after for name, r in changes.items()}
+
+
+def test_reports_are_published_together(spark, data_dir, tmp_path):
+    root = os.path.join(data_dir, "sf0.001")
+    store = PublishedTables(spark, str(tmp_path))
+    reports = list(report_publication.publish_reports(store, SalesSources(spark, root)))
+    assert len(reports) == 8
+    for name in reports:
+        alone = getattr(sales_jobs, name)(spark, root)
+        assert store.read(name).columns == alone.columns
+        assert normalized(store.read(name).collect()) == normalized(alone.collect()), name
+
+    # this run dies while it writes the reports, after its warehouse is complete
+    reports_of = report_publication.management_reports
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(report_publication, "management_reports", lambda *tables: reports_of(*tables) | {
+            "report_job_salary_rank": spark.range(1).select(F.raise_error(F.lit("lost")).cast("int").alias("x"))})
+        with pytest.raises(Exception, match="lost"):
+            report_publication.publish_reports(store, SalesSources(spark, root))
+    assert store.latest() == 0 and all(store.read(name).count() >= 0 for name in reports)
+    assert report_publication.publish_reports(store, SalesSources(spark, root)).keys() == set(reports) and store.latest() == 1
