@@ -262,7 +262,8 @@ class CustomerTable:
         touched = batch.select(BUCKET).distinct()
         stored = self.current().withColumn(BUCKET, self._bucket()).join(F.broadcast(touched), BUCKET, "left_semi")
         merged = self.merge(stored, batch).checkpoint(eager=True)
-        write_version(merged, touched, self.path, [BUCKET])
+        # few files per bucket; adaptive execution still splits the large ones
+        write_version(merged.hint("rebalance", BUCKET), touched, self.path, [BUCKET])
 
 
 def upsert_latest(stored: DataFrame, updates: DataFrame) -> DataFrame:

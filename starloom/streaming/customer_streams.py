@@ -1,12 +1,12 @@
 """The customer history kept current from a stream of customer records that arrive in any order.
 
-The stream keeps every customer's records as keyed state.  A record that is
-new, however late, sends all records of its customer on, from which the
-customer's versions are built again and replace the written ones.  A record
-that is known already changes nothing.  State and progress lie in the stream's
-checkpoint folder: a restarted stream goes on at the first batch that was not
-finished, and a batch that runs again replaces the same customers by the same
-versions.
+The stream keeps every customer's records as the state of a streaming
+aggregation.  A record, however late, sends all records of its customer on,
+from which the customer's versions are built again and replace the written
+ones.  A record that is known already gives the same versions again.  State
+and progress lie in the stream's checkpoint folder: a restarted stream goes on
+at the first batch that was not finished, and a batch that runs again replaces
+the same customers by the same versions.
 
 The state holds a time, a country and a limit for each record; it never
 expires, as records may come years late.
@@ -15,21 +15,16 @@ expires, as records may come years late.
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from starloom.plans.maintenance import CustomerTable
 from starloom.plans.sales import customer_history
 from starloom.session import stable_path
 from starloom.sources import SCHEMAS
 
-RECORD = "updated_at string, country_id int, credit_limit decimal(9,2)"
-
 
 class CustomerHistoryTable(CustomerTable):
     """The written customer history; an upsert replaces all versions of the customers it names."""
@@ -45,30 +40,17 @@ class CustomerHistoryTable(CustomerTable):
         return others.unionByName(batch)
 
 
-def remember(key: tuple, arrived: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Add a customer's arrived records to the known ones; all of them are sent on if any is new."""
-    known = set(state.get[0]) if state.exists else set()
-    records = known.union(*(batch["record"] for batch in arrived))
-    if len(records) > len(known):
-        state.update((sorted(records),))
-        yield pd.DataFrame({"customer_id": key[0], "record": sorted(records)})
-
-
 def changed_customers(records: DataFrame) -> DataFrame:
-    """From a stream of customer records, all known records of each customer with a new one."""
-    text = F.to_json(F.struct(F.col("updated_at").cast("string").alias("updated_at"), "country_id", "credit_limit"))
-    return (records.select("customer_id", text.alias("record")).groupBy("customer_id")
-            .applyInPandasWithState(remember, "customer_id bigint, record string", "records array<string>",
-                                    "update", GroupStateTimeout.NoTimeout))
+    """From a stream of customer records, all known records of each customer that a batch has records of."""
+    known = F.collect_set(F.struct("updated_at", "country_id", "credit_limit"))
+    return records.groupBy("customer_id").agg(known.alias("records"))
 
 
 def refresh_customer_history(spark: SparkSession, incoming: str, table: CustomerHistoryTable, checkpoint: str,
                              files_per_batch: int = 1) -> DataFrame:
     """Process the customer record files that arrived in ``incoming``; returns the history."""
     def write(batch: DataFrame, batch_id: int) -> None:
-        records = batch.select("customer_id", F.from_json("record", RECORD).alias("r")).select(
-            "customer_id", F.col("r.updated_at").cast("timestamp_ntz").alias("updated_at"), "r.country_id", "r.credit_limit")
-        table.upsert(customer_history(records))
+        table.upsert(customer_history(batch.select("customer_id", F.inline("records"))))
 
     stream = (spark.readStream.schema(SCHEMAS["customer_accounts"]).option("maxFilesPerTrigger", files_per_batch)
               .parquet(incoming))
