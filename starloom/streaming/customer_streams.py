@@ -25,6 +25,8 @@ from starloom.plans.sales import customer_history
 from starloom.session import stable_path
 from starloom.sources import SCHEMAS
 
+#: Files that one batch takes at most.  Every batch visits all state partitions, so that many small ones cost more.
+FILES_PER_BATCH = 256
 
 class CustomerHistoryTable(CustomerTable):
     """The written customer history; an upsert replaces all versions of the customers it names."""
@@ -47,7 +49,7 @@ def changed_customers(records: DataFrame) -> DataFrame:
 
 
 def refresh_customer_history(spark: SparkSession, incoming: str, table: CustomerHistoryTable, checkpoint: str,
-                             files_per_batch: int = 1) -> DataFrame:
+                             files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Process the customer record files that arrived in ``incoming``; returns the history."""
     def write(batch: DataFrame, batch_id: int) -> None:
         table.upsert(customer_history(batch.select("customer_id", F.inline("records"))))
