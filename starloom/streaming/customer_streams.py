@@ -28,6 +28,7 @@ from starloom.sources import SCHEMAS
 #: Files that one batch takes at most.  Every batch visits all state partitions, so that many small ones cost more.
 FILES_PER_BATCH = 256
 
+
 class CustomerHistoryTable(CustomerTable):
     """The written customer history; an upsert replaces all versions of the customers it names."""
 
