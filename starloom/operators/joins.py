@@ -33,3 +33,21 @@ def allocate_through_bridge(facts: DataFrame, bridge: DataFrame, key: str, measu
         return joined
     name = out or measure
     return joined.withColumn(name, F.col(measure) * F.col(weight))
+
+
+#: Rows that a task gets of a table that :func:`spread` deals out.
+ROWS_PER_TASK = 1_000_000
+
+
+def spread(df: DataFrame, rows: int, *keys: str) -> DataFrame:
+    """``df``, which has about ``rows`` rows, dealt out by ``keys`` in parts of at most about a million.
+
+    Adaptive execution sizes tasks by compressed bytes.  Narrow rows of keys
+    compress to a few bytes each, so one of its tasks may sort and group many
+    millions of them in memory.  A table that fits one part is left to it.
+    """
+    parts = -(-rows // ROWS_PER_TASK)
+    if parts < 2:
+        return df
+    # with fewer parts than the session's, a join would deal the rows out again
+    return df.repartition(max(parts, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))), *keys)

@@ -17,7 +17,7 @@ from starloom.functions.bands import credit_band, observed_credit_band, sales_se
 from starloom.functions.formats import decode_value, year_month_key
 from starloom.operators.dedupe import first_per_key, rekey_duplicates
 from starloom.operators.dims import time_dim, weighted_group_dim
-from starloom.operators.joins import allocate_through_bridge, join_validity
+from starloom.operators.joins import allocate_through_bridge, join_validity, spread
 from starloom.operators.mutation import delete_where, update_sequence
 
 ORDER_WINNER = [("customer_id", True), ("entered_at", True)]
@@ -229,7 +229,8 @@ def sales_detail_rows(orders_clean: DataFrame, lines: DataFrame, customers_clean
     Only lines whose order date lies inside the promotion's dates (both ends
     included) are kept.  Orders are filtered by the (small) promotions table
     and matched to customers before the shuffle join with the much larger
-    order lines, so that join moves as few rows as possible.
+    order lines, so that join moves as few rows as possible.  The lines are
+    dealt out by their number, which bounds the memory of each task.
     """
     promos = promotions.select("promotion_id", "start_date", "end_date")
     orders = (join_validity(orders_clean.select("order_id", "customer_id", "order_mode", "order_date",
@@ -237,7 +238,7 @@ def sales_detail_rows(orders_clean: DataFrame, lines: DataFrame, customers_clean
                             promos, "promotion_id", "order_date", "start_date", "end_date")
               .join(customers_clean.select("customer_id", "country_id"), "customer_id")
               .join(countries(nation).select("country_id", "region_id"), "country_id"))
-    return (lines.select("order_id", "product_id")
+    return (spread(lines.select("order_id", "product_id"), lines.count(), "order_id")
             .join(orders, "order_id")
             .select("order_id", "order_mode", "product_id", "order_date",
                     year_month_key("order_date").alias("order_time_id"),

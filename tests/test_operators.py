@@ -234,3 +234,26 @@ def test_validity_join_keeps_both_ends(spark):
     periods = spark.createDataFrame([(1, dt.date(2020, 1, 1), dt.date(2020, 12, 31))], "p int, s date, e date")
     out = sorted(r.d for r in join_validity(facts, periods, "p", "d", "s", "e").collect())
     assert out == [dt.date(2020, 1, 1), dt.date(2020, 12, 31)]
+
+
+def test_spread_bounds_the_rows_of_a_task(spark):
+    from starloom.operators.joins import ROWS_PER_TASK, spread
+    rows = spark.range(3000).withColumnRenamed("id", "key")
+    assert spread(rows, 20 * ROWS_PER_TASK, "key").join(rows, "key").rdd.getNumPartitions() == 20
+    assert spread(rows, ROWS_PER_TASK, "key") is rows
+
+
+def test_sales_details_join_many_lines_in_many_tasks(spark, monkeypatch):
+    # Made-up orders with one line each.
+    from starloom.operators import joins
+    from starloom.plans import sales
+    monkeypatch.setattr(joins, "ROWS_PER_TASK", 100)
+    orders = spark.range(3000).selectExpr("id order_id", "1L customer_id", "'online' order_mode", "date'2020-01-01' order_date",
+                                          "0L promotion_id", "cast(1 as decimal(12,2)) total_price")
+    lines = spark.range(3000).selectExpr("id order_id", "1L product_id")
+    customers = spark.sql("SELECT 1L customer_id, 0 country_id")
+    nation = spark.sql("SELECT 0 n_nationkey, 'N' n_name, 0 n_regionkey")
+    promotions = spark.sql("SELECT 0L promotion_id, date'2016-01-01' start_date, date'2023-12-31' end_date")
+    details = sales.sales_detail_rows(orders, lines, customers, nation, promotions)
+    assert details.count() == 3000
+    assert details.rdd.getNumPartitions() == 30
