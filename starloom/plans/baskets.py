@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from starloom.operators.joins import spread
 from starloom.session import ensure_checkpoint_dir
 from starloom.sources import read_table
 
@@ -18,14 +19,16 @@ def orders_together(baskets: DataFrame, block: int = BLOCK) -> DataFrame:
     ``baskets`` has distinct (order_id, product_id) rows.  An order's products
     are dealt out to blocks of about ``block``, and every two blocks meet in a
     group of their own, so an order of very many products is paired by many
-    tasks.  Pairs are counted before they are shuffled.
+    tasks.  Pairs are counted before they are shuffled, by tasks that get a
+    bounded number of products each.
     """
     blocks = baskets.groupBy("order_id").agg(F.ceil(F.count("*") / block).alias("blocks")).where("blocks > 0")
     dealt = (baskets.join(blocks, "order_id").withColumn("own", F.pmod(F.xxhash64("product_id"), "blocks"))
              .withColumn("met", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("blocks") - 1))))
     left = dealt.select("order_id", F.col("own").alias("x"), F.col("met").alias("y"), "product_id")
     right = dealt.select("order_id", F.col("met").alias("x"), F.col("own").alias("y"), F.col("product_id").alias("other_product_id"))
-    pairs = (left.join(right, ["order_id", "x", "y"]).where("product_id < other_product_id")
+    meeting = ["order_id", "x", "y"]
+    pairs = (spread(left, baskets.count(), *meeting).join(right, meeting).where("product_id < other_product_id")
              .groupBy("product_id", "other_product_id").agg(F.count("*").alias("orders_together")))
     return pairs.unionByName(pairs.select(F.col("other_product_id").alias("product_id"),
                                           F.col("product_id").alias("other_product_id"), "orders_together"))
@@ -38,8 +41,8 @@ def bought_together(lines: DataFrame, products: DataFrame, most: int = 10) -> Da
     orders that hold the other one too, ``lift`` how many times that exceeds
     the other product's part of all orders.
     """
-    baskets = (lines.select("order_id", "product_id").join(products.select("product_id"), "product_id", "left_semi")
-               .distinct().checkpoint())
+    known = lines.select("order_id", "product_id").join(products.select("product_id"), "product_id", "left_semi")
+    baskets = spread(known, lines.count(), "order_id", "product_id").distinct().checkpoint()
     all_orders = baskets.agg(F.countDistinct("order_id")).first()[0]
     counts = baskets.groupBy("product_id").agg(F.count("*").alias("orders"))
     best = Window.partitionBy("product_id").orderBy(F.desc("orders_together"), "other_product_id")

@@ -9,6 +9,7 @@ from itertools import permutations
 import pytest
 
 from oracle import compare, duck_connection
+from starloom.operators import joins
 from starloom.plans import baskets, demand
 from starloom.plans.baskets_sql import PRODUCTS_BOUGHT_TOGETHER_SQL
 
@@ -28,6 +29,15 @@ def test_orders_of_many_products_are_paired_completely(spark):
     assert found == Counter(pair for own in orders.values() for pair in permutations(own, 2))
 
 
+def test_products_of_many_orders_are_paired_in_many_tasks(spark, monkeypatch, capsys):
+    monkeypatch.setattr(joins, "ROWS_PER_TASK", 100)
+    rows = spark.range(3000).selectExpr("id div 3 AS order_id", "id % 3 AS product_id")
+    together = baskets.orders_together(rows)
+    together.explain()
+    assert "order_id" in (dealt := next(x for x in capsys.readouterr().out.splitlines() if "REPARTITION_BY_NUM" in x)) and ", 30)" in dealt
+    assert {tuple(r) for r in together.collect()} == {(*pair, 1000) for pair in permutations(range(3), 2)}
+
+
 def test_top_partners_shares_and_ties(spark):
     # orders 1-4; product 9 is unknown
     lines = spark.createDataFrame([(1, 1), (1, 2), (1, 2), (1, 3), (2, 1), (2, 3), (3, 1), (3, 2), (4, 9), (4, 1)],
