@@ -153,3 +153,25 @@ def test_an_older_batch_again_keeps_rows_that_a_later_one_moved(spark, tmp_path)
     store.apply(batches[1], 1)
     assert normalized(store.current().collect()) == before
     assert sorted(r.order_time_id for r in store.current().collect()) == ["202002", "202004"]
+
+
+def test_a_new_largest_order_id_leaves_other_months_as_they_are(spark, tmp_path):
+    # Made-up orders: order 1 comes twice in batch 0, and every id has a line, the next free one too.
+    from starloom.plans.maintenance import SalesFactStore
+    from starloom.sources import SCHEMAS
+    order = lambda key, customer, month: (key, customer, "online", dt.date(2020, month, 3), 1, 0, None, Decimal("20.00"),
+                                          dt.datetime(2020, month, customer, 9))
+    batches = [spark.createDataFrame(rows, SCHEMAS["order_headers"]) for rows in (
+        [order(1, 1, 1), order(1, 2, 2), order(2, 1, 2)], [order(3, 1, 5)])]
+    lines = spark.createDataFrame([(i, 1, 7, Decimal("1.00"), 1) for i in range(1, 5)], SCHEMAS["order_lines"])
+    customers = spark.createDataFrame([(1, 0), (2, 0)], "customer_id bigint, country_id int")
+    nation = spark.createDataFrame([(0, "N", 0)], "n_nationkey int, n_name string, n_regionkey int")
+    promotions = spark.createDataFrame([(0, dt.date(2016, 1, 1), dt.date(2023, 12, 31))],
+                                       "promotion_id bigint, start_date date, end_date date")
+    store = SalesFactStore(spark, str(tmp_path / "store"), lines, customers, nation, promotions)
+    for batch_id, batch in enumerate(batches):
+        store.apply(batch, batch_id)
+        seen = batches[0] if batch_id == 0 else batches[0].unionByName(batches[1])
+        assert _same(store.current(), S.sales_order_fact(S.clean_order_headers(seen), lines, customers, nation, promotions))
+    second = spark.read.parquet(str(tmp_path / "store" / "sales_fact" / "parts" / "version=1"))
+    assert sorted(r[0] for r in second.collect()) == ["202005", "rekeyed"]
