@@ -16,8 +16,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from starloom.operators.joins import spread
+
 COPIES = "_copies"
 
+#: Repeated keys that are sent to all executors; with more of them, the rows move to the keys.
+BROADCAST_KEYS = 2_000_000
+
 
 def _sortable(df: DataFrame, name: str, ascending: bool) -> Column:
     """A column whose ascending order is the requested order of ``name``."""
@@ -64,11 +69,6 @@ def first_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[tuple[str,
             .select(*df.columns))
 
 
-def max_value(df: DataFrame, col: str):
-    """The largest value of a column, as a Python scalar (one tiny job)."""
-    return df.agg(F.max(col)).first()[0]
-
-
 def tag_first_copies(df: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
     """Distinct rows with their number of copies and whether they are the first of their key.
 
@@ -107,6 +107,18 @@ def expand_copies(df: DataFrame, index: str | None = None, per_call: int = COPIE
     return out.drop("_stretch", COPIES, *([] if index else ["_i"]))
 
 
+def repeated_keys(df: DataFrame, key: str, rows: int) -> DataFrame:
+    """(_repeated): the keys that more than one of the about ``rows`` rows has, stored once.
+
+    Only the keys are shuffled, in parts of bounded size.  Where few keys
+    repeat, joins with them leave the rows of ``df`` in place.
+    """
+    keys = (spread(df.select(F.col(key).alias("_repeated")), rows, "_repeated")
+            .groupBy("_repeated").agg(F.count(F.lit(1)).alias("_n")).where("_n > 1").select("_repeated")
+            .checkpoint(eager=True))
+    return F.broadcast(keys) if keys.count() <= BROADCAST_KEYS else keys
+
+
 def rekey_duplicates(df: DataFrame, key: str, order: Sequence[tuple[str, bool]],
                      unique: bool = False, max_key=None) -> DataFrame:
     """Give every row but the first of each key a new key above the maximum.
@@ -122,12 +134,10 @@ def rekey_duplicates(df: DataFrame, key: str, order: Sequence[tuple[str, bool]],
     if any(not asc for _, asc in order):
         raise ValueError("rekey_duplicates orders ascending only")
     cols = df.columns
-    top = max_key if max_key is not None else max_value(df, key)
-    if top is None:
-        top = 0
+    largest, rows = df.agg(F.max(key), F.count(F.lit(1))).first()
+    top = max_key if max_key is not None else largest or 0
     key_type = df.schema[key].dataType
-    repeated = (df.groupBy(F.col(key).alias("_repeated")).agg(F.count(F.lit(1)).alias("_n"))
-                .where("_n > 1").select("_repeated"))
+    repeated = repeated_keys(df, key, rows)
     same = F.col(key).eqNullSafe(F.col("_repeated"))
     single = df.join(repeated, same, "left_anti")
     copies = expand_copies(tag_first_copies(df.join(repeated, same, "left_semi"), key, [c for c, _ in order]), "_copy")

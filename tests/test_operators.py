@@ -257,3 +257,27 @@ def test_sales_details_join_many_lines_in_many_tasks(spark, monkeypatch):
     details = sales.sales_detail_rows(orders, lines, customers, nation, promotions)
     assert details.count() == 3000
     assert details.rdd.getNumPartitions() == 30
+
+
+def _joins(df, kind):
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    return [line for line in plan.splitlines() if "Join" in line and kind in line]
+
+
+def test_rekeying_leaves_rows_in_place_unless_many_keys_repeat(spark, monkeypatch):
+    from starloom.operators import dedupe
+    rows = _orders(spark, [_order(1, 1), _order(1, 2), _order(2, 1), _order(3, 5), _order(3, 4), _order(None, 1)])
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        results = []
+        for most, join in ((dedupe.BROADCAST_KEYS, "BroadcastHashJoin"), (1, "SortMergeJoin")):
+            monkeypatch.setattr(dedupe, "BROADCAST_KEYS", most)
+            out = rekey_duplicates(rows, "order_id", [("customer_id", True), ("entered_at", True)])
+            for kind in ("LeftAnti", "LeftSemi"):
+                found = _joins(out, kind)
+                assert found and all(join in line for line in found)
+            results.append(sorted((r.order_id or 0, r.customer_id) for r in out.collect()))
+        assert results[0] == results[1] == [(0, 1), (1, 1), (2, 1), (3, 4), (4, 2), (4, 5)]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
