@@ -28,6 +28,7 @@ from pyspark.sql import types as T
 from starloom.functions.bands import literal_table
 from starloom.functions.formats import year_month_key
 from starloom.operators.dedupe import first_per_key
+from starloom.operators.joins import spread
 from starloom.operators.versioned import BATCH, append_log, read_current, read_log, write_version
 from starloom.plans import sales as S
 from starloom.session import stable_path
@@ -85,8 +86,11 @@ class SalesFactStore:
         The months are returned as a list: there is at most one per calendar
         month, whatever the size of the data.
         """
-        ids = log.where(F.col(BATCH) == batch_id).select("order_id").distinct()
-        months = log.join(ids, "order_id", "left_semi").select(year_month_key("order_date").alias(MONTH))
+        rows = log.select("order_id", year_month_key("order_date").alias(MONTH), BATCH)
+        batch, earlier = rows.where(F.col(BATCH) == batch_id), rows.where(F.col(BATCH) != batch_id)
+        again = (spread(earlier, earlier.count(), "order_id")
+                 .join(batch.select("order_id"), "order_id", "left_semi"))
+        months = batch.select(MONTH).distinct().unionByName(again.select(MONTH).distinct())
         return sorted(r[0] for r in months.where(F.col(MONTH).isNotNull()).distinct().collect())
 
     def _fact(self, orders: DataFrame, lines: DataFrame) -> DataFrame:
@@ -95,13 +99,12 @@ class SalesFactStore:
     def rebuild_months(self, log: DataFrame, months: list[str], top) -> DataFrame:
         """Exact fact rows of ``months``, from everything logged, for orders that keep their id.
 
-        Only the order ids dated in those months are cleaned, with every
-        version of each id and the largest logged id ``top``.
+        Which ids repeat is found over the whole log, whose largest id is
+        ``top``; of the other orders, only those dated in these months are read.
         """
-        orders = log.drop(BATCH)
         in_months = year_month_key("order_date").isin(*months)
-        versions = orders.join(orders.where(in_months).select("order_id").distinct(), "order_id", "left_semi")
-        cleaned = S.clean_order_headers(versions, max_order_id=top).where(in_months & (F.col("order_id") <= top))
+        cleaned = (S.clean_order_headers(log.drop(BATCH), max_order_id=top)
+                   .where(in_months & (F.col("order_id") <= top)))
         return self._fact(cleaned, self.lines).withColumn(PART, F.col(MONTH))
 
     def rekeyed_sales(self, log: DataFrame, top) -> DataFrame | None:

@@ -175,3 +175,29 @@ def test_a_new_largest_order_id_leaves_other_months_as_they_are(spark, tmp_path)
         assert _same(store.current(), S.sales_order_fact(S.clean_order_headers(seen), lines, customers, nation, promotions))
     second = spark.read.parquet(str(tmp_path / "store" / "sales_fact" / "parts" / "version=1"))
     assert sorted(r[0] for r in second.collect()) == ["202005", "rekeyed"]
+
+
+def test_rebuilding_months_does_not_shuffle_the_order_log(spark, tmp_path):
+    # Made-up orders: order 1 comes twice, in two months.
+    from starloom.operators.versioned import append_log, read_log
+    from starloom.plans.maintenance import SalesFactStore
+    from starloom.sources import SCHEMAS
+    order = lambda key, customer, month: (key, customer, "online", dt.date(2020, month, 3), 1, 0, None, Decimal("20.00"),
+                                          dt.datetime(2020, month, customer, 9))
+    orders = spark.createDataFrame([order(1, 1, 1), order(1, 2, 2), order(2, 1, 2)], SCHEMAS["order_headers"])
+    lines = spark.createDataFrame([(i, 1, 7, Decimal("1.00"), 1) for i in (1, 2)], SCHEMAS["order_lines"])
+    customers = spark.createDataFrame([(1, 0), (2, 0)], "customer_id bigint, country_id int")
+    nation = spark.createDataFrame([(0, "N", 0)], "n_nationkey int, n_name string, n_regionkey int")
+    promotions = spark.createDataFrame([(0, dt.date(2016, 1, 1), dt.date(2023, 12, 31))],
+                                       "promotion_id bigint, start_date date, end_date date")
+    store = SalesFactStore(spark, str(tmp_path / "store"), lines, customers, nation, promotions)
+    append_log(orders, store.log_path, 0)
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        rows = store.rebuild_months(read_log(spark, store.log_path, SCHEMAS["order_headers"]), ["202002"], 2)
+        plan = rows._jdf.queryExecution().executedPlan().toString().splitlines()
+        assert not [line for line in plan if "SortMergeJoin" in line and ("LeftSemi" in line or "LeftAnti" in line)]
+        assert [(r.order_time_id, r.total_sales) for r in rows.collect()] == [("202002", Decimal("20.00"))]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
