@@ -112,18 +112,32 @@ def _may_be_similar(na: Column, wa: Column, nb: Column, wb: Column, percent: int
             & ((100 + percent) * differing <= (100 - percent) * (na + nb)))
 
 
-def _similar(pairs: DataFrame, sketches: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) whose sets reach the threshold."""
+def _sets(source: DataFrame, ids: DataFrame, size: int) -> DataFrame:
+    """(id, shingles) of the texts in ``ids``, stored: they take more room than the texts themselves."""
+    id_type = source.schema["id"].dataType.simpleString()
+    return keep(source.join(ids, "id", "left_semi")
+                .mapInArrow(_set_batches(size), f"id {id_type}, shingles array<bigint>"))
+
+
+def _similar(pairs: DataFrame, sketches: DataFrame, source: DataFrame, size: int, percent: int) -> DataFrame:
+    """The pairs (a, b) whose sets reach the threshold, stored.
+
+    Only texts in pairs that pass the sketches get their sets built.
+    """
     light = sketches.select("id", "n", "narrow")
     left = light.select(F.col("id").alias("a"), F.col("n").alias("na"), F.col("narrow").alias("wa"))
     right = light.select(F.col("id").alias("b"), F.col("n").alias("nb"), F.col("narrow").alias("wb"))
-    near = (pairs.join(left, "a").join(right, "b")
-            .where(_may_be_similar(F.col("na"), F.col("wa"), F.col("nb"), F.col("wb"), percent)).select("a", "b"))
+    near = keep(pairs.join(left, "a").join(right, "b")
+                .where(_may_be_similar(F.col("na"), F.col("wa"), F.col("nb"), F.col("wb"), percent)).select("a", "b"))
+    ids = keep(near.select(F.explode(F.array("a", "b")).alias("id")).distinct())
+    sets = _sets(source, ids, size)
     shared = F.size(F.array_intersect("sa", "sb"))
-    return (near.join(sets.select(F.col("id").alias("a"), F.col("shingles").alias("sa")), "a")
-            .join(sets.select(F.col("id").alias("b"), F.col("shingles").alias("sb")), "b")
-            .where(100 * shared >= percent * (F.size("sa") + F.size("sb") - shared))
-            .select("a", "b"))
+    similar = keep(near.join(sets.select(F.col("id").alias("a"), F.col("shingles").alias("sa")), "a")
+                   .join(sets.select(F.col("id").alias("b"), F.col("shingles").alias("sb")), "b")
+                   .where(100 * shared >= percent * (F.size("sa") + F.size("sb") - shared))
+                   .select("a", "b"))
+    drop(near, ids, sets)
+    return similar
 
 
 def _placed(members: DataFrame, found: DataFrame) -> DataFrame:
@@ -188,22 +202,23 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     shared = keep(members.join(groups, "key"))
     heads = keep(keyed.drop("keys"))
     drop(keyed)
-    sets = keep(source.join(shared.select("id").distinct(), "id", "left_semi")
-                .mapInArrow(_set_batches(shingle), f"id {id_type}, shingles array<bigint>"))
 
     to_lead = shared.where("id <> lead").select(F.col("id").alias("a"), F.col("lead").alias("b")).distinct()
-    led = keep(_similar(to_lead, heads, sets, percent))
+    led = _similar(to_lead, heads, source, shingle, percent)
     across = _neighbours(_placed(shared, components(led)), heads, percent).join(to_lead, ["a", "b"], "left_anti")
-    links = keep(led.unionByName(_similar(across, heads, sets, percent)))
-    drop(led)
+    more = _similar(across, heads, source, shingle, percent)
+    links = led.unionByName(more)
     found = components(links)
 
-    apart = _placed(shared.where(F.col("size") > _NEIGHBOURS + 1), found).select("id").distinct()
-    rare = keep(_placed(rarest_shingles(sets.join(apart, "id", "left_semi"), percent), found))
+    apart = keep(_placed(shared.where(F.col("size") > _NEIGHBOURS + 1), found).select("id").distinct())
+    sets = _sets(source, apart, shingle)
+    rare = keep(_placed(rarest_shingles(sets, percent), found))
+    drop(apart, sets)
     rest = (_neighbours(rare.where(F.col("size") <= _NEIGHBOURS + 1), heads, percent)
             .unionByName(pairs_across(rare.where(F.col("size") > _NEIGHBOURS + 1), heads, percent)).distinct())
-    found = components(links.unionByName(_similar(rest, heads, sets, percent)))
-    drop(links, rare, sets, shared, heads)
+    last = _similar(rest, heads, source, shingle, percent)
+    found = components(links.unionByName(last))
+    drop(led, more, last, rare, shared, heads)
 
     by_digest = (classes.join(found.withColumnRenamed("node", "head"), "head", "left")
                  .select("digest", F.coalesce("component", "head").alias("component")))

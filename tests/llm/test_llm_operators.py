@@ -79,6 +79,32 @@ def test_near_duplicates_in_large_groups(spark, monkeypatch):
     assert found == brute.near_duplicates(texts) and len({c for _, c in found.values()}) == 41
 
 
+@pytest.fixture
+def stored_sets(monkeypatch):
+    """The number of shingle sets in each table that the search for near duplicates stores."""
+    sizes, keep = [], jaccard.keep
+
+    def counted(df):
+        kept = keep(df)
+        sizes.extend([kept.count()] if "shingles" in kept.columns else [])
+        return kept
+
+    monkeypatch.setattr(jaccard, "keep", counted)
+    return sizes
+
+
+def _around_a_passage(n):
+    """Made-up texts that hold one common passage and are unlike each other otherwise."""
+    return [" ".join([f"p{i}" for i in range(60)] + [f"{k}u{i}" for i in range(190)]) for k in range(n)]
+
+
+def test_texts_that_only_share_a_passage_get_no_stored_sets(spark, stored_sets):
+    texts = dict(enumerate(_around_a_passage(10)))
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    assert {r[0]: (r[1], r[2]) for r in jaccard.near_duplicates(docs).collect()} == brute.near_duplicates(texts)
+    assert sum(stored_sets) == 0
+
+
 def test_pairs_across_components_of_a_large_group(spark, monkeypatch):
     monkeypatch.setattr(large_groups, "_PART", 3)
     component = {i: 0 if i < 12 else i for i in range(20)}
