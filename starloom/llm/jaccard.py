@@ -32,10 +32,12 @@ from starloom.llm.large_groups import pairs_across, rarest_shingles
 from starloom.llm.tables import drop, keep
 from starloom.llm.words import WHITE_SPACE, hash_words, mix, slices, window_hashes
 
-#: Blocks of the wide sketch that are joined on.  Two sets at 75 % similarity
-#: agree in a block with a chance above 0.35, so all of them differ with a
-#: chance below 1e-9.  Sets of fewer than 64 shingles use all their blocks.
-JOINED_BLOCKS = 48
+#: Blocks of the wide sketch that are joined on.  Sets of fewer than 128
+#: shingles use all their blocks.  Two larger sets at 75 % similarity agree in a
+#: block with a chance above 0.35.  That all blocks of a text which are not in
+#: ``_SPARE`` others differ has a chance below 1e-9, even if all differences lie there.
+JOINED_BLOCKS = 64
+_SPARE = 8
 _NARROW_WORDS = 16
 #: Members of a group that a text is compared with when it is not yet in their
 #: component.  Larger groups are finished by :mod:`starloom.llm.large_groups`.
@@ -58,36 +60,51 @@ def _bands(n: int) -> list[tuple[int, int]]:
     set that can match larger ones of the next band belongs to that one too."""
     own = max(5, n.bit_length() - 1)
     bands = [own, own + 1] if 4 * n >= 3 * (2 << own) else [own]
-    return [(band, 128 if band == 5 else (6 << band) // 10) for band in bands]
+    return [(band, 128 if band <= 6 else (6 << band) // 10) for band in bands]
 
 
 def _block_keys(shingles: np.ndarray, band: int, blocks: int) -> np.ndarray:
-    """One join key for each of the band's joined blocks that is not empty."""
+    """One join key for each of the band's joined blocks that is not empty; odd keys belong to odd bands."""
     block = (shingles >> np.uint64(40)) % np.uint64(blocks)
-    chosen = block < (blocks if band == 5 else JOINED_BLOCKS)
+    chosen = block < (blocks if band <= 6 else JOINED_BLOCKS)
     block, values = block[chosen].astype(np.int64), mix(shingles[chosen])
     words = np.zeros(blocks, dtype=np.uint64)
     np.bitwise_xor.at(words, block, values)
     used = np.unique(block)
-    return mix(words[used] + np.uint64(band * 1_000_003) + used.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15))
+    keys = mix(words[used] + np.uint64(band * 1_000_003) + used.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15))
+    return keys & ~np.uint64(1) | np.uint64(band & 1)
+
+
+def _spare(n: int, keys: dict[int, np.ndarray]) -> list[int]:
+    """How many keys of even and of odd bands a text of ``n`` shingles can do without.
+
+    It still meets every similar text in one of the others.  A similar text
+    differs in at most a third of ``n`` shingles, and each spoils one block.
+    """
+    spare = [0, 0]
+    for band, own in keys.items():
+        spare[band & 1] = len(own) - n // 3 - 1 if band <= 6 else _SPARE
+    return spare
 
 
 def _sketch_batches(size: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
-            counts, digests, narrow, keys = [], [], [], []
+            counts, digests, narrow, spare, keys = [], [], [], [], []
             for shingles in _shingle_sets(batch.column("text"), size):
                 counts.append(len(shingles))
                 digests.append(hashlib.blake2b(shingles.tobytes(), digest_size=16).digest())
                 bits = np.bincount((shingles % np.uint64(64 * _NARROW_WORDS)).astype(np.int64),
                                    minlength=64 * _NARROW_WORDS) & 1
                 narrow.append(np.packbits(bits.astype(np.uint8)).view(np.int64).tolist())
-                keys.append(np.concatenate([_block_keys(shingles, *band) for band in _bands(len(shingles))])
-                            .view(np.int64).tolist() if len(shingles) else [])
+                by_band = {band: _block_keys(shingles, band, blocks) for band, blocks in _bands(len(shingles))}
+                spare.append(_spare(len(shingles), by_band))
+                keys.append(np.concatenate([*by_band.values()]).view(np.int64).tolist() if len(shingles) else [])
             yield pa.RecordBatch.from_arrays(
                 [batch.column("id"), pa.array(counts, pa.int64()), pa.array(digests, pa.binary()),
-                 pa.array(narrow, pa.list_(pa.int64())), pa.array(keys, pa.list_(pa.int64()))],
-                ["id", "n", "digest", "narrow", "keys"])
+                 pa.array(narrow, pa.list_(pa.int64())), pa.array(spare, pa.list_(pa.int64())),
+                 pa.array(keys, pa.list_(pa.int64()))],
+                ["id", "n", "digest", "narrow", "spare", "keys"])
     return run
 
 
@@ -167,6 +184,18 @@ def _neighbours(placed: DataFrame, heads: DataFrame, percent: int) -> DataFrame:
             .distinct())
 
 
+def _in_large_groups_only(placed: DataFrame, heads: DataFrame) -> DataFrame:
+    """(id): texts of large groups that may have a similar text in no smaller group.
+
+    A common passage fills a few blocks of a text.  The others have led to all
+    similar texts already, unless too few are left.
+    """
+    odd = F.col("key").bitwiseAND(F.lit(1).cast("long"))
+    return (placed.groupBy("id", odd.alias("odd")).agg(F.count("*").alias("large"))
+            .join(heads.select("id", "spare"), "id").where(F.col("large") > F.col("spare")[F.col("odd")])
+            .select("id").distinct())
+
+
 def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
                     shingle: int = 5, percent: int = 75) -> DataFrame:
     """One row per text: (id, n_shingles, component_id).
@@ -182,7 +211,7 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     Texts with equal sets are joined once, through the one with the smallest
     id.  Within a group of equal blocks each text is compared with the group's
     smallest id first, and then only with members still in other components.
-    Pairs that meet in groups of more than 16 texts only are found again by
+    Pairs that may meet in groups of more than 16 texts only are found again by
     their rarest shingles, so that none is left out.
     """
     if shingle < 1 or percent < 75:
@@ -190,12 +219,13 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     source = docs.select(F.col(id_column).alias("id"), F.col(text_column).cast("string").alias("text"))
     id_type = source.schema["id"].dataType.simpleString()
     sketches = keep(source.mapInArrow(
-        _sketch_batches(shingle), f"id {id_type}, n bigint, digest binary, narrow array<bigint>, keys array<bigint>"))
+        _sketch_batches(shingle),
+        f"id {id_type}, n bigint, digest binary, narrow array<bigint>, spare array<bigint>, keys array<bigint>"))
     sizes = keep(sketches.select("id", "n", "digest"))
     filled = sizes.where("n > 0")
     classes = filled.groupBy("digest").agg(F.min("id").alias("head"))
     first = sketches.where("n > 0").join(classes.select(F.col("head").alias("id")), "id", "left_semi")
-    keyed = keep(first.select("id", "n", "narrow", "keys"))
+    keyed = keep(first.select("id", "n", "narrow", "spare", "keys"))
     drop(sketches)
     members = keyed.select("id", F.explode("keys").alias("key"))
     groups = members.groupBy("key").agg(F.min("id").alias("lead"), F.count("*").alias("size")).where("size > 1")
@@ -210,7 +240,7 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     links = led.unionByName(more)
     found = components(links)
 
-    apart = keep(_placed(shared.where(F.col("size") > _NEIGHBOURS + 1), found).select("id").distinct())
+    apart = keep(_in_large_groups_only(_placed(shared.where(F.col("size") > _NEIGHBOURS + 1), found), heads))
     sets = _sets(source, apart, shingle)
     rare = keep(_placed(rarest_shingles(sets, percent), found))
     drop(apart, sets)

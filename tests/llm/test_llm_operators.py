@@ -105,6 +105,13 @@ def test_texts_that_only_share_a_passage_get_no_stored_sets(spark, stored_sets):
     assert sum(stored_sets) == 0
 
 
+def test_a_common_passage_leads_to_no_search_by_rare_shingles(spark, stored_sets):
+    texts = dict(enumerate(_around_a_passage(40) + [" ".join(f"s{i}" for i in range(k, k + 60)) for k in (0, 5)]))
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    assert {r[0]: (r[1], r[2]) for r in jaccard.near_duplicates(docs).collect()} == brute.near_duplicates(texts)
+    assert max(stored_sets) == 2
+
+
 def test_pairs_across_components_of_a_large_group(spark, monkeypatch):
     monkeypatch.setattr(large_groups, "_PART", 3)
     component = {i: 0 if i < 12 else i for i in range(20)}
