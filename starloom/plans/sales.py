@@ -256,9 +256,13 @@ def sales_fact_from_details(details: DataFrame) -> DataFrame:
 
 def sales_order_fact(orders_clean: DataFrame, lines: DataFrame, customers_clean: DataFrame,
                      nation: DataFrame, promotions: DataFrame) -> DataFrame:
-    """Sales fact by order mode, product, month, region and season."""
-    return sales_fact_from_details(
-        sales_detail_rows(orders_clean, lines, customers_clean, nation, promotions))
+    """Sales fact by order mode, product, month, region and season.
+
+    Most order lines have a fact row nearly to themselves, so the sum is dealt
+    out by the number of lines, as their join is.
+    """
+    details = sales_detail_rows(orders_clean, lines, customers_clean, nation, promotions)
+    return sales_fact_from_details(spread(details.select(*SALES_FACT_KEYS, "total_price"), lines.count(), *SALES_FACT_KEYS))
 
 
 def product_month_sales(fact: DataFrame) -> DataFrame:

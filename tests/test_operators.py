@@ -257,6 +257,9 @@ def test_sales_details_join_many_lines_in_many_tasks(spark, monkeypatch):
     details = sales.sales_detail_rows(orders, lines, customers, nation, promotions)
     assert details.count() == 3000
     assert details.rdd.getNumPartitions() == 30
+    fact = sales.sales_order_fact(orders, lines, customers, nation, promotions)
+    assert [r.total_sales for r in fact.collect()] == [3000]
+    assert fact.rdd.getNumPartitions() == 30
 
 
 def _joins(df, kind):
