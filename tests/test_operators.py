@@ -257,8 +257,10 @@ def test_sales_details_join_many_lines_in_many_tasks(spark, monkeypatch):
     details = sales.sales_detail_rows(orders, lines, customers, nation, promotions)
     assert details.count() == 3000
     assert details.rdd.getNumPartitions() == 30
-    fact = sales.sales_order_fact(orders, lines, customers, nation, promotions)
-    assert [r.total_sales for r in fact.collect()] == [3000]
+    by_product = lines.selectExpr("order_id", "order_id % 50 product_id")
+    # stored, as the optimizer would drop the constant columns from the keys
+    fact = sales.sales_order_fact(orders.checkpoint(), by_product, customers, nation.checkpoint(), promotions)
+    assert [r.total_sales for r in fact.collect()] == [60] * 50
     assert fact.rdd.getNumPartitions() == 30
 
 
