@@ -51,3 +51,12 @@ def spread(df: DataFrame, rows: int, *keys: str) -> DataFrame:
         return df
     # with fewer parts than the session's, a join would deal the rows out again
     return df.repartition(max(parts, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))), *keys)
+
+
+def look_up(facts: DataFrame, members: DataFrame, rows: int, key: str) -> DataFrame:
+    """Join facts, of which there are about ``rows``, to ``members``, a smaller table with one row per ``key``.
+
+    Many facts are not sorted for it: they stream past a hash table of the
+    members, so a task's memory does not grow with them, nor with a frequent key.
+    """
+    return facts.join(members.hint("shuffle_hash") if rows > ROWS_PER_TASK else members, key)

@@ -17,7 +17,7 @@ from starloom.functions.bands import credit_band, observed_credit_band, sales_se
 from starloom.functions.formats import decode_value, year_month_key
 from starloom.operators.dedupe import first_per_key, rekey_duplicates
 from starloom.operators.dims import time_dim, weighted_group_dim
-from starloom.operators.joins import allocate_through_bridge, join_validity, spread
+from starloom.operators.joins import allocate_through_bridge, join_validity, look_up, spread
 from starloom.operators.mutation import delete_where, update_sequence
 
 ORDER_WINNER = [("customer_id", True), ("entered_at", True)]
@@ -233,12 +233,13 @@ def sales_detail_rows(orders_clean: DataFrame, lines: DataFrame, customers_clean
     dealt out by their number, which bounds the memory of each task.
     """
     promos = promotions.select("promotion_id", "start_date", "end_date")
-    orders = (join_validity(orders_clean.select("order_id", "customer_id", "order_mode", "order_date",
-                                                "promotion_id", "total_price"),
-                            promos, "promotion_id", "order_date", "start_date", "end_date")
-              .join(customers_clean.select("customer_id", "country_id"), "customer_id")
+    rows = lines.count()
+    valid = join_validity(orders_clean.select("order_id", "customer_id", "order_mode", "order_date",
+                                              "promotion_id", "total_price"),
+                          promos, "promotion_id", "order_date", "start_date", "end_date")
+    orders = (look_up(valid, customers_clean.select("customer_id", "country_id"), rows, "customer_id")
               .join(countries(nation).select("country_id", "region_id"), "country_id"))
-    return (spread(lines.select("order_id", "product_id"), lines.count(), "order_id")
+    return (spread(lines.select("order_id", "product_id"), rows, "order_id")
             .join(orders, "order_id")
             .select("order_id", "order_mode", "product_id", "order_date",
                     year_month_key("order_date").alias("order_time_id"),

@@ -269,6 +269,18 @@ def _joins(df, kind):
     return [line for line in plan.splitlines() if "Join" in line and kind in line]
 
 
+def test_orders_are_not_sorted_by_customer(spark, monkeypatch):
+    # Made-up orders, all of one customer.
+    from starloom.operators import joins
+    orders = spark.range(300).selectExpr("id order_id", "id div 1000 customer_id")
+    customers = spark.range(5).selectExpr("id customer_id", "7 country_id")
+    assert not _joins(joins.look_up(orders, customers, 300, "customer_id"), "ShuffledHashJoin")
+    monkeypatch.setattr(joins, "ROWS_PER_TASK", 100)
+    many = joins.look_up(orders, customers, 300, "customer_id")
+    assert _joins(many, "ShuffledHashJoin")
+    assert many.where("country_id = 7").count() == 300
+
+
 def test_rekeying_leaves_rows_in_place_unless_many_keys_repeat(spark, monkeypatch):
     from starloom.operators import dedupe
     rows = _orders(spark, [_order(1, 1), _order(1, 2), _order(2, 1), _order(3, 5), _order(3, 4), _order(None, 1)])
