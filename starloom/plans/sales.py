@@ -179,10 +179,11 @@ def discounted_price(price: str, discount: str):
 def product_price_history_dim(lines: DataFrame, orders_clean: DataFrame, promotions: DataFrame) -> DataFrame:
     """Distinct unit prices of each product under each promotion, discounted.
 
-    Lines meet their orders with three columns, and the result is reduced to
-    distinct (product, promotion, unit price) before promotions are attached.
+    Lines meet their orders with three columns, dealt out by their number, and
+    the result is reduced to distinct (product, promotion, unit price) before
+    promotions are attached.
     """
-    priced = (lines.select("order_id", "product_id", "unit_price")
+    priced = (spread(lines.select("order_id", "product_id", "unit_price"), lines.count(), "order_id")
               .join(orders_clean.select("order_id", "promotion_id"), "order_id")
               .select("product_id", "promotion_id", "unit_price").distinct()
               .join(promotions.select("promotion_id", "start_date", "end_date",

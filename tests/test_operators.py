@@ -2,6 +2,7 @@
 exact copies, ties and cycles."""
 
 import datetime as dt
+import re
 from decimal import Decimal
 
 from pyspark.sql import functions as F
@@ -281,6 +282,21 @@ def test_orders_are_not_sorted_by_customer(spark, monkeypatch):
     assert many.where("country_id = 7").count() == 300
 
 
+def test_price_history_joins_many_lines_in_many_tasks(spark, monkeypatch):
+    # Made-up orders with one line each.
+    from starloom.operators import joins
+    from starloom.plans import sales
+    monkeypatch.setattr(joins, "ROWS_PER_TASK", 100)
+    orders = spark.range(3000).selectExpr("id order_id", "0L promotion_id")
+    lines = spark.range(3000).selectExpr("id order_id", "id % 5 product_id", "cast(2 as decimal(12,2)) unit_price")
+    promotions = spark.sql("SELECT 0L promotion_id, date'2016-01-01' start_date, date'2023-12-31' end_date, "
+                           "'P' pro_desc, '10% off' discount")
+    history = sales.product_price_history_dim(lines, orders, promotions)
+    plan = history._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"hashpartitioning\(order_id#\d+L, 30\)", plan)
+    assert sorted((r.product_id, float(r.price)) for r in history.collect()) == [(p, 1.8) for p in range(5)]
+
+
 def test_rekeying_leaves_rows_in_place_unless_many_keys_repeat(spark, monkeypatch):
     from starloom.operators import dedupe
     rows = _orders(spark, [_order(1, 1), _order(1, 2), _order(2, 1), _order(3, 5), _order(3, 4), _order(None, 1)])
