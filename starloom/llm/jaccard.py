@@ -136,16 +136,21 @@ def _sets(source: DataFrame, ids: DataFrame, size: int) -> DataFrame:
                 .mapInArrow(_set_batches(size), f"id {id_type}, shingles array<bigint>"))
 
 
-def _similar(pairs: DataFrame, sketches: DataFrame, source: DataFrame, size: int, percent: int) -> DataFrame:
-    """The pairs (a, b) whose sets reach the threshold, stored.
-
-    Only texts in pairs that pass the sketches get their sets built.
-    """
+def _near(pairs: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
+    """The pairs (a, b) that may be similar by size and narrow sketch."""
     light = sketches.select("id", "n", "narrow")
     left = light.select(F.col("id").alias("a"), F.col("n").alias("na"), F.col("narrow").alias("wa"))
     right = light.select(F.col("id").alias("b"), F.col("n").alias("nb"), F.col("narrow").alias("wb"))
-    near = keep(pairs.join(left, "a").join(right, "b")
-                .where(_may_be_similar(F.col("na"), F.col("wa"), F.col("nb"), F.col("wb"), percent)).select("a", "b"))
+    return (pairs.join(left, "a").join(right, "b")
+            .where(_may_be_similar(F.col("na"), F.col("wa"), F.col("nb"), F.col("wb"), percent)).select("a", "b"))
+
+
+def _similar(pairs: DataFrame, source: DataFrame, size: int, percent: int) -> DataFrame:
+    """The pairs (a, b) whose sets reach the threshold, stored.
+
+    All texts in ``pairs`` get their sets built, so the pairs should have passed the sketches.
+    """
+    near = keep(pairs)
     ids = keep(near.select(F.explode(F.array("a", "b")).alias("id")).distinct())
     sets = _sets(source, ids, size)
     shared = F.size(F.array_intersect("sa", "sb"))
@@ -227,16 +232,17 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     first = sketches.where("n > 0").join(classes.select(F.col("head").alias("id")), "id", "left_semi")
     keyed = keep(first.select("id", "n", "narrow", "spare", "keys"))
     drop(sketches)
-    members = keyed.select("id", F.explode("keys").alias("key"))
+    # dealt out by key once, for the groups and for the join with them: most keys are in one text only
+    members = keyed.select("id", F.explode("keys").alias("key")).repartition("key")
     groups = members.groupBy("key").agg(F.min("id").alias("lead"), F.count("*").alias("size")).where("size > 1")
     shared = keep(members.join(groups, "key"))
     heads = keep(keyed.drop("keys"))
     drop(keyed)
 
     to_lead = shared.where("id <> lead").select(F.col("id").alias("a"), F.col("lead").alias("b")).distinct()
-    led = _similar(to_lead, heads, source, shingle, percent)
+    led = _similar(_near(to_lead, heads, percent), source, shingle, percent)
     across = _neighbours(_placed(shared, components(led)), heads, percent).join(to_lead, ["a", "b"], "left_anti")
-    more = _similar(across, heads, source, shingle, percent)
+    more = _similar(across, source, shingle, percent)
     links = led.unionByName(more)
     found = components(links)
 
@@ -246,7 +252,7 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     drop(apart, sets)
     rest = (_neighbours(rare.where(F.col("size") <= _NEIGHBOURS + 1), heads, percent)
             .unionByName(pairs_across(rare.where(F.col("size") > _NEIGHBOURS + 1), heads, percent)).distinct())
-    last = _similar(rest, heads, source, shingle, percent)
+    last = _similar(rest, source, shingle, percent)
     found = components(links.unionByName(last))
     drop(led, more, last, rare, shared, heads)
 

@@ -64,6 +64,27 @@ def test_near_duplicates(docs, texts, empty):
     assert jaccard.near_duplicates(empty).count() == 0
 
 
+def test_near_duplicates_deal_out_block_keys_once(spark, docs, monkeypatch):
+    plans, keep = [], jaccard.keep
+
+    def kept(df):
+        if "lead" in df.columns:
+            plans.append(df._jdf.queryExecution().executedPlan().toString().splitlines())
+        return keep(df)
+
+    monkeypatch.setattr(jaccard, "keep", kept)
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        jaccard.near_duplicates(docs)
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    assert len([line for line in plans[0] if "Exchange hashpartitioning" in line and "Reused" not in line]) == 1
+
+
 def test_near_duplicates_in_large_groups(spark, monkeypatch):
     # Made-up texts: a chain in which only adjacent ones are similar, and unlike texts around one common passage.
     random.seed(4)
