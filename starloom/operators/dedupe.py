@@ -120,7 +120,7 @@ def repeated_keys(df: DataFrame, key: str, rows: int) -> DataFrame:
 
 
 def rekey_duplicates(df: DataFrame, key: str, order: Sequence[tuple[str, bool]],
-                     unique: bool = False, max_key=None) -> DataFrame:
+                     unique: bool = False, max_key=None, rows: int | None = None) -> DataFrame:
     """Give every row but the first of each key a new key above the maximum.
 
     The first row of a key (by ``order``, all ascending) keeps it.  With
@@ -129,13 +129,16 @@ def rekey_duplicates(df: DataFrame, key: str, order: Sequence[tuple[str, bool]],
     (key, order columns).  NULL is a key like any other.
 
     One count per key finds the repeated ones; only their rows are compared
-    with each other, all others pass through as they are.
+    with each other, all others pass through as they are.  A caller that knows
+    the largest key and about how many rows there are saves a pass over ``df``.
     """
     if any(not asc for _, asc in order):
         raise ValueError("rekey_duplicates orders ascending only")
     cols = df.columns
-    largest, rows = df.agg(F.max(key), F.count(F.lit(1))).first()
-    top = max_key if max_key is not None else largest or 0
+    top = max_key
+    if top is None or rows is None:
+        largest, rows = df.agg(F.max(key), F.count(F.lit(1))).first()
+        top = max_key if max_key is not None else largest or 0
     key_type = df.schema[key].dataType
     repeated = repeated_keys(df, key, rows)
     same = F.col(key).eqNullSafe(F.col("_repeated"))

@@ -20,6 +20,7 @@ a new M therefore leaves the stored months as they are.
 from __future__ import annotations
 
 import os
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -80,48 +81,61 @@ class SalesFactStore:
             fact = fact.groupBy(*S.SALES_FACT_KEYS).agg(F.sum("total_sales").cast("decimal(22,2)").alias("total_sales"))
         return fact.select(*S.SALES_FACT_KEYS, "total_sales")
 
-    def changed_months(self, log: DataFrame, batch_id: int) -> list[str]:
+    @cached_property
+    def line_count(self) -> int:
+        """The number of order lines, counted once for all batches."""
+        return self.lines.count()
+
+    def changed_months(self, log: DataFrame, batch_id: int, earlier_rows: int) -> list[str]:
         """Months in which the batch can change the sales of orders that keep their id.
 
-        The months are returned as a list: there is at most one per calendar
+        The log has ``earlier_rows`` rows of other batches; without any, only
+        the batch's own months are looked up.  The months are returned as a list: there is at most one per calendar
         month, whatever the size of the data.
         """
         rows = log.select("order_id", year_month_key("order_date").alias(MONTH), BATCH)
         batch, earlier = rows.where(F.col(BATCH) == batch_id), rows.where(F.col(BATCH) != batch_id)
-        again = (spread(earlier, earlier.count(), "order_id")
-                 .join(batch.select("order_id"), "order_id", "left_semi"))
-        months = batch.select(MONTH).distinct().unionByName(again.select(MONTH).distinct())
+        months = batch.select(MONTH).distinct()
+        if earlier_rows:
+            again = (spread(earlier, earlier_rows, "order_id")
+                     .join(batch.select("order_id"), "order_id", "left_semi"))
+            months = months.unionByName(again.select(MONTH).distinct())
         return sorted(r[0] for r in months.where(F.col(MONTH).isNotNull()).distinct().collect())
 
-    def _fact(self, orders: DataFrame, lines: DataFrame) -> DataFrame:
-        return S.sales_order_fact(orders, lines, self.customers, self.nation, self.promotions)
+    def _fact(self, orders: DataFrame, lines: DataFrame, line_count: int) -> DataFrame:
+        return S.sales_order_fact(orders, lines, self.customers, self.nation, self.promotions, line_count)
 
-    def rebuild_months(self, log: DataFrame, months: list[str], top) -> DataFrame:
+    def rebuild_months(self, log: DataFrame, months: list[str], top, cleaned: DataFrame | None = None) -> DataFrame:
         """Exact fact rows of ``months``, from everything logged, for orders that keep their id.
 
         Which ids repeat is found over the whole log, whose largest id is
         ``top``; of the other orders, only those dated in these months are read.
+        ``cleaned`` is the cleaned log, for callers that need it for more than this.
         """
         in_months = year_month_key("order_date").isin(*months)
-        cleaned = (S.clean_order_headers(log.drop(BATCH), max_order_id=top)
-                   .where(in_months & (F.col("order_id") <= top)))
-        return self._fact(cleaned, self.lines).withColumn(PART, F.col(MONTH))
+        if cleaned is None:
+            cleaned = S.clean_order_headers(log.drop(BATCH), max_order_id=top)
+        kept = cleaned.where(in_months & (F.col("order_id") <= top))
+        return self._fact(kept, self.lines, self.line_count).withColumn(PART, F.col(MONTH))
 
-    def rekeyed_sales(self, log: DataFrame, top) -> DataFrame | None:
+    def rekeyed_sales(self, cleaned: DataFrame, top) -> DataFrame | None:
         """Fact rows of all orders that got the shared id above ``top``; None if it has no lines."""
         shared = F.col("order_id") == top + 1
         lines = self.lines.where(shared)
-        if lines.isEmpty():
+        line_count = lines.count()
+        if not line_count:
             return None
-        return self._fact(S.clean_order_headers(log.drop(BATCH), max_order_id=top).where(shared), lines).withColumn(PART, F.lit(REKEYED))
+        return self._fact(cleaned.where(shared), lines, line_count).withColumn(PART, F.lit(REKEYED))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         """Merge one batch of order headers; the same batch again changes nothing."""
         append_log(_conform(batch), self.log_path, batch_id)
         log = read_log(self.spark, self.log_path, ORDER_SCHEMA)
-        top = log.agg(F.max("order_id")).first()[0] or 0
-        months = self.changed_months(log, batch_id)
-        rows, rekeyed = self.rebuild_months(log, months, top), self.rekeyed_sales(log, top)
+        top, logged, earlier = log.agg(F.max("order_id"), F.count(F.lit(1)), F.count_if(F.col(BATCH) != batch_id)).first()
+        top = top or 0
+        months = self.changed_months(log, batch_id, earlier)
+        cleaned = S.clean_order_headers(log.drop(BATCH), max_order_id=top, rows=logged)
+        rows, rekeyed = self.rebuild_months(log, months, top, cleaned), self.rekeyed_sales(cleaned, top)
         parts = literal_table(self.spark, [(part,) for part in (*months, REKEYED)], f"{PART} string")
         write_version(rows if rekeyed is None else rows.unionByName(rekeyed), parts, self.fact_path, [PART])
 

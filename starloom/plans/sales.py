@@ -68,15 +68,15 @@ def customer_history(customers: DataFrame) -> DataFrame:
                            credit_band("credit_limit").alias("credit_type"))
 
 
-def clean_order_headers(orders: DataFrame, max_order_id=None) -> DataFrame:
+def clean_order_headers(orders: DataFrame, max_order_id=None, rows: int | None = None) -> DataFrame:
     """Re-key repeated order ids and drop direct orders without a sales rep.
 
     Within an order id the row with the smallest customer, then the earliest
     entry, keeps the id; all other rows share ``max(order_id) + 1``.  Rows
     whose mode is exactly 'direct' and that lack a rep are removed; a NULL
-    mode is kept.
+    mode is kept.  The largest id and the number of rows are found here unless given.
     """
-    rekeyed = rekey_duplicates(orders, "order_id", ORDER_WINNER, unique=False, max_key=max_order_id)
+    rekeyed = rekey_duplicates(orders, "order_id", ORDER_WINNER, unique=False, max_key=max_order_id, rows=rows)
     return drop_direct_without_rep(rekeyed)
 
 
@@ -224,17 +224,18 @@ def employee_salary_fact(staff_clean: DataFrame, jobs: DataFrame, departments: D
 
 
 def sales_detail_rows(orders_clean: DataFrame, lines: DataFrame, customers_clean: DataFrame,
-                      nation: DataFrame, promotions: DataFrame) -> DataFrame:
+                      nation: DataFrame, promotions: DataFrame, line_count: int | None = None) -> DataFrame:
     """Order lines joined to their order, customer, country and promotion.
 
     Only lines whose order date lies inside the promotion's dates (both ends
     included) are kept.  Orders are filtered by the (small) promotions table
     and matched to customers before the shuffle join with the much larger
     order lines, so that join moves as few rows as possible.  The lines are
-    dealt out by their number, which bounds the memory of each task.
+    dealt out by their number, which bounds the memory of each task; they are
+    counted here unless ``line_count`` is given.
     """
     promos = promotions.select("promotion_id", "start_date", "end_date")
-    rows = lines.count()
+    rows = lines.count() if line_count is None else line_count
     valid = join_validity(orders_clean.select("order_id", "customer_id", "order_mode", "order_date",
                                               "promotion_id", "total_price"),
                           promos, "promotion_id", "order_date", "start_date", "end_date")
@@ -257,14 +258,15 @@ def sales_fact_from_details(details: DataFrame) -> DataFrame:
 
 
 def sales_order_fact(orders_clean: DataFrame, lines: DataFrame, customers_clean: DataFrame,
-                     nation: DataFrame, promotions: DataFrame) -> DataFrame:
+                     nation: DataFrame, promotions: DataFrame, line_count: int | None = None) -> DataFrame:
     """Sales fact by order mode, product, month, region and season.
 
     Most order lines have a fact row nearly to themselves, so the sum is dealt
-    out by the number of lines, as their join is.
+    out by the number of lines, as their join is; one count serves both.
     """
-    details = sales_detail_rows(orders_clean, lines, customers_clean, nation, promotions)
-    return sales_fact_from_details(spread(details.select(*SALES_FACT_KEYS, "total_price"), lines.count(), *SALES_FACT_KEYS))
+    rows = lines.count() if line_count is None else line_count
+    details = sales_detail_rows(orders_clean, lines, customers_clean, nation, promotions, rows)
+    return sales_fact_from_details(spread(details.select(*SALES_FACT_KEYS, "total_price"), rows, *SALES_FACT_KEYS))
 
 
 def product_month_sales(fact: DataFrame) -> DataFrame:

@@ -201,3 +201,30 @@ def test_rebuilding_months_does_not_shuffle_the_order_log(spark, tmp_path):
         assert [(r.order_time_id, r.total_sales) for r in rows.collect()] == [("202002", Decimal("20.00"))]
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+
+
+def test_a_batch_reads_the_order_log_and_counts_the_lines_once(spark, tmp_path, monkeypatch):
+    # Made-up orders: order 1 comes twice, and the next free id has a line.
+    from starloom.operators import dedupe
+    from starloom.plans.maintenance import SalesFactStore
+    from starloom.sources import SCHEMAS
+    order = lambda key, customer, month: (key, customer, "online", dt.date(2020, month, 3), 1, 0, None, Decimal("20.00"),
+                                          dt.datetime(2020, month, customer, 9))
+    batches = [spark.createDataFrame(rows, SCHEMAS["order_headers"]) for rows in (
+        [order(1, 1, 1), order(1, 2, 2), order(None, 1, 2)], [order(1, 1, 5), order(2, 1, 6), order(None, 2, 6)])]
+    lines = spark.createDataFrame([(i, 1, 7, Decimal("1.00"), 1) for i in (None, 1, 2, 3)], SCHEMAS["order_lines"])
+    customers = spark.createDataFrame([(1, 0), (2, 0)], "customer_id bigint, country_id int")
+    nation = spark.createDataFrame([(0, "N", 0)], "n_nationkey int, n_name string, n_regionkey int")
+    promotions = spark.createDataFrame([(0, dt.date(2016, 1, 1), dt.date(2023, 12, 31))],
+                                       "promotion_id bigint, start_date date, end_date date")
+    searched, counted = [], []
+    search, count = dedupe.repeated_keys, type(lines).count
+    monkeypatch.setattr(dedupe, "repeated_keys", lambda df, key, rows: searched.append(rows) or search(df, key, rows))
+    monkeypatch.setattr(type(lines), "count", lambda df: (df is lines and counted.append(1)) or count(df))
+    store = SalesFactStore(spark, str(tmp_path / "store"), lines, customers, nation, promotions)
+    for batch_id, batch in enumerate(batches):
+        store.apply(batch, batch_id)
+    assert searched == [3, 6] and len(counted) == 1
+    full = S.sales_order_fact(S.clean_order_headers(batches[0].unionByName(batches[1])), lines, customers, nation, promotions)
+    assert len(counted) == 2
+    assert _same(store.current(), full)
