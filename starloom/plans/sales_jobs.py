Read the orders once for both order dimensions (refresh_sales_warehouse)

Symptom: Every warehouse build of refresh_sales_warehouse read all order headers once for the order types and once more for the order months.
Evidence: In Spark's event log of a run before the change, these two dimensions of two builds took four scans of 1,827,246 orders each.
Fix: The distinct pairs of order mode and day are stored once per build, and both dimensions are made from them.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1066 -> 963 s, shuffle 6.55 -> 6.55 GB, spill 0.00 -> 0.00 GB, read 4.66 -> 4.48 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 235 -> 235 MB; at 6 GB of input CPU 4976 -> 3585 s, shuffle 36.42 -> 36.43 GB, spill 0.00 -> 0.00 GB, read 26.76 -> 25.64 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 352 -> 352 MB; with hot keys, at 1 GB of input CPU 1436 -> 1049 s, shuffle 6.29 -> 6.29 GB, spill 0.00 -> 0.00 GB, read 4.58 -> 4.39 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 235 -> 235 MB.

@@ -62,6 +62,11 @@ class SalesSources:
         """The cleaned orders with their ids as entered: enough for their dates and modes."""
         return S.drop_direct_without_rep(self.raw["order_headers"])
 
+    @property
+    def order_members(self) -> DataFrame:
+        """The modes and days of the kept orders, each pair once, stored: the orders are read once for all their dimensions."""
+        return self._get("order_members", lambda: self.kept_orders.select("order_mode", "order_date").distinct().checkpoint())
+
     @property
     def customer_countries(self) -> DataFrame:
         return S.customer_countries(self.raw["customer_accounts"])
@@ -333,8 +338,8 @@ def warehouse_tables(src: SalesSources, version: int) -> dict[str, DataFrame]:
     spark, r = src.spark, src.raw
     tables = {
         "promotion_dim": r["promotions"],
-        "order_type_dim": S.order_type_dim(src.kept_orders),
-        "order_time_dim": S.order_time_dim(src.kept_orders),
+        "order_type_dim": S.order_type_dim(src.order_members),
+        "order_time_dim": S.order_time_dim(src.order_members),
         "product_dim": src.product_dim,
         "credit_type_dim": credit_type_dim(spark),
         "job_type_dim": S.job_type_dim(r["jobs"]),

@@ -1,5 +1,6 @@
 """Tables published together: complete versions only, and changes counted row by row."""
 
+import datetime as dt
 import os
 
 import pytest
@@ -9,6 +10,7 @@ from oracle import normalized
 from starloom.operators.published import PublishedTables, row_changes
 from starloom.plans import report_publication, sales_jobs, warehouse_refresh
 from starloom.plans.sales_jobs import SalesSources
+from starloom.sources import SCHEMAS
 
 
 def test_row_changes_count_repeats_and_nulls(spark):
@@ -59,6 +61,29 @@ def test_refresh_of_the_warehouse(spark, data_dir, tmp_path):
     assert {r.table_name: r.rows_after for r in again} == {name: r.rows_after for name, r in changes.items()}
 
 
+def test_order_dimensions_of_a_warehouse_read_the_orders_once(spark, data_dir):
+    # Made-up orders: repeated ones, a missing mode and day, and a direct order without a sales rep.
+    day = dt.date(2020, 1, 5)
+    rows = [(1, "online", day, None), (1, "online", day, None), (2, None, day, 7), (None, "direct", None, 7),
+            (3, "direct", dt.date(2020, 3, 1), None), (4, "direct", dt.date(2020, 2, 1), 7)]
+    orders = spark.createDataFrame([(i, 1, mode, date, 1, 0, rep, None, dt.datetime(2020, 5, 1)) for i, mode, date, rep in rows],
+                                   SCHEMAS["order_headers"])
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    sources = SalesSources(spark, os.path.join(data_dir, "sf0.001"))
+    sources._cache |= {"orders": orders, "sales_fact": orders}  # only the dimensions are read here
+    sources.raw["order_headers"] = orders.mapInArrow(counted, orders.schema)
+    tables = sales_jobs.warehouse_tables(sources, 1)
+    assert {r.order_mode for r in tables["order_type_dim"].collect()} == {"online", "direct", None}
+    assert sorted(map(tuple, tables["order_time_dim"].collect())) == [("202001", "2020", "01"), ("202002", "2020", "02")]
+    assert read.value == len(rows)
+
+
 def test_reports_are_published_together(spark, data_dir, tmp_path):
     root = os.path.join(data_dir, "sf0.001")
     store = PublishedTables(spark, str(tmp_path))
