Move products to their order once to pair them (products_bought_together)

Symptom: products_bought_together moved every order's products five times between tasks before it counted a single pair.
Evidence: In Spark's event log over 7.6 million order lines it wrote 484 MB of shuffle, and one pairing task took up to 235 MB.
Fix: One pass over the order sizes gives all totals; each order is gathered once and paired there. Only orders of more than 500 products are still dealt out to blocks.
Effect: at 1 GB of input CPU 1263 -> 931 s, shuffle 5.64 -> 3.96 GB, spill 0.00 -> 0.00 GB, read 0.23 -> 0.23 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 436 -> 436 MB; at 6 GB of input CPU 6303 -> 4454 s, shuffle 34.60 -> 24.17 GB, spill 0.00 -> 0.00 GB, read 1.40 -> 1.40 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 537 -> 403 MB; with hot keys, at 1 GB of input CPU 1126 -> 891 s, shuffle 4.89 -> 3.30 GB, spill 0.00 -> 0.00 GB, read 0.23 -> 0.23 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 470 -> 470 MB.

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starloom.operators.joins import spread
@@ -13,23 +13,57 @@ from starloom.sources import read_table
 BLOCK = 500
 
 
-def orders_together(baskets: DataFrame, block: int = BLOCK) -> DataFrame:
-    """(product_id, other_product_id, orders_together) for every ordered pair of products in a common order.
+def order_sizes(baskets: DataFrame) -> Row:
+    """How many orders there are, how many products the largest has, and how many rows ``baskets`` has."""
+    products = F.count("*").alias("products")
+    return (baskets.groupBy("order_id").agg(products)
+            .agg(F.count("order_id").alias("orders"), F.coalesce(F.max("products"), F.lit(0)).alias("largest"),
+                 F.coalesce(F.sum("products"), F.lit(0)).alias("rows")).first())
 
-    ``baskets`` has distinct (order_id, product_id) rows.  An order's products
-    are dealt out to blocks of about ``block``, and every two blocks meet in a
-    group of their own, so an order of very many products is paired by many
-    tasks.  Pairs are counted before they are shuffled, by tasks that get a
-    bounded number of products each.
-    """
-    blocks = baskets.groupBy("order_id").agg(F.ceil(F.count("*") / block).alias("blocks")).where("blocks > 0")
-    dealt = (baskets.join(blocks, "order_id").withColumn("own", F.pmod(F.xxhash64("product_id"), "blocks"))
+
+def _pairs(left: DataFrame, right: DataFrame, *keys: str) -> DataFrame:
+    """Every two products that meet in ``keys``, the smaller one first."""
+    others = right.select(*keys, F.col("product_id").alias("other_product_id"))
+    return left.join(others, list(keys)).where("product_id < other_product_id").select("product_id", "other_product_id")
+
+
+def _pairs_of_orders(baskets: DataFrame) -> DataFrame:
+    """The pairs of orders of a bounded number of products, each order gathered in one row."""
+    orders = baskets.where("order_id IS NOT NULL").groupBy("order_id").agg(F.collect_list("product_id").alias("products"))
+    return (orders.select("products", F.explode("products").alias("product_id"))
+            .select("product_id", F.explode("products").alias("other_product_id")).where("product_id < other_product_id"))
+
+
+def _pairs_in_blocks(baskets: DataFrame, large: DataFrame, rows: int) -> DataFrame:
+    """The pairs of the orders in ``large``, whose products are dealt out to their number of blocks."""
+    dealt = (baskets.join(large, "order_id").withColumn("own", F.pmod(F.xxhash64("product_id"), "blocks"))
              .withColumn("met", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("blocks") - 1))))
     left = dealt.select("order_id", F.col("own").alias("x"), F.col("met").alias("y"), "product_id")
-    right = dealt.select("order_id", F.col("met").alias("x"), F.col("own").alias("y"), F.col("product_id").alias("other_product_id"))
-    meeting = ["order_id", "x", "y"]
-    pairs = (spread(left, baskets.count(), *meeting).join(right, meeting).where("product_id < other_product_id")
-             .groupBy("product_id", "other_product_id").agg(F.count("*").alias("orders_together")))
+    right = dealt.select("order_id", F.col("met").alias("x"), F.col("own").alias("y"), "product_id")
+    return _pairs(spread(left, rows, "order_id", "x", "y"), right, "order_id", "x", "y")
+
+
+def orders_together(baskets: DataFrame, block: int = BLOCK, sizes: Row | None = None) -> DataFrame:
+    """(product_id, other_product_id, orders_together) for every ordered pair of products in a common order.
+
+    ``baskets`` has distinct (order_id, product_id) rows, ``sizes`` is their
+    :func:`order_sizes` if known.  Products are moved to their order once and
+    paired there.  Those of an order of more than ``block`` are dealt out to
+    blocks of about that size, and every two blocks meet in a group of their
+    own, so an order of very many products is paired by many tasks.  Pairs are
+    counted before they are shuffled, by tasks that get a bounded number of
+    products each.
+    """
+    sizes = order_sizes(baskets) if sizes is None else sizes
+    by_order = spread(baskets, sizes.rows, "order_id")
+    if sizes.largest <= block:
+        found = _pairs_of_orders(by_order)
+    else:
+        large = (baskets.groupBy("order_id").agg(F.ceil(F.count("*") / block).alias("blocks"))
+                 .where("blocks > 1").checkpoint())
+        small = by_order.join(large, "order_id", "left_anti")
+        found = _pairs_of_orders(small).unionByName(_pairs_in_blocks(baskets, large, sizes.rows))
+    pairs = found.groupBy("product_id", "other_product_id").agg(F.count("*").alias("orders_together"))
     return pairs.unionByName(pairs.select(F.col("other_product_id").alias("product_id"),
                                           F.col("product_id").alias("other_product_id"), "orders_together"))
 
@@ -43,15 +77,15 @@ def bought_together(lines: DataFrame, products: DataFrame, most: int = 10) -> Da
     """
     known = lines.select("order_id", "product_id").join(products.select("product_id"), "product_id", "left_semi")
     baskets = spread(known, lines.count(), "order_id", "product_id").distinct().checkpoint()
-    all_orders = baskets.agg(F.countDistinct("order_id")).first()[0]
+    sizes = order_sizes(baskets)
     counts = baskets.groupBy("product_id").agg(F.count("*").alias("orders"))
     best = Window.partitionBy("product_id").orderBy(F.desc("orders_together"), "other_product_id")
-    top = orders_together(baskets).withColumn("position", F.row_number().over(best)).where(F.col("position") <= most)
+    top = orders_together(baskets, sizes=sizes).withColumn("position", F.row_number().over(best)).where(F.col("position") <= most)
     others = counts.select(F.col("product_id").alias("other_product_id"), F.col("orders").alias("other_orders"))
     share = F.col("orders_together") / F.col("orders")
     return (top.join(counts, "product_id").join(others, "other_product_id")
             .select("product_id", "position", "other_product_id", "orders_together", share.alias("share"),
-                    (share / (F.col("other_orders") / F.lit(all_orders))).alias("lift")))
+                    (share / (F.col("other_orders") / F.lit(sizes.orders))).alias("lift")))
 
 
 def products_bought_together(spark: SparkSession, root: str) -> DataFrame:

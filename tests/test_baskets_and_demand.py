@@ -38,6 +38,23 @@ def test_products_of_many_orders_are_paired_in_many_tasks(spark, monkeypatch, ca
     assert {tuple(r) for r in together.collect()} == {(*pair, 1000) for pair in permutations(range(3), 2)}
 
 
+def test_products_are_moved_to_their_order_once(spark, monkeypatch):
+    monkeypatch.setattr(joins, "ROWS_PER_TASK", 100)
+    rows = spark.createDataFrame([(None, 1), (None, 2), *((o, p) for o in range(100) for p in (o % 3, 3, 4))],
+                                 "order_id long, product_id long").checkpoint()
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        together = baskets.orders_together(rows)
+        found = {tuple(r)[:2]: r.orders_together for r in together.collect()}
+        plan = together._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    moved = [line for line in plan.splitlines() if "Exchange hashpartitioning(order_id" in line and "Reused" not in line]
+    assert len(moved) == 1
+    assert found == Counter(pair for o in range(100) for pair in permutations((o % 3, 3, 4), 2))
+
+
 def test_top_partners_shares_and_ties(spark):
     # orders 1-4; product 9 is unknown
     lines = spark.createDataFrame([(1, 1), (1, 2), (1, 2), (1, 3), (2, 1), (2, 3), (3, 1), (3, 2), (4, 9), (4, 1)],
